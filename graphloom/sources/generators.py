@@ -46,7 +46,7 @@ def rmat_pair(seed: Column, draw: Column, n: Column) -> Column:
         u = _unit(seed, draw, lv)
         src_bit = ((u >= a) & (u < a + b)) | (u >= a + b + c)
         dst_bit = u >= a + b
-        weight = F.shiftleft(F.lit(1).cast("bigint"), levels - 1 - lv)
+        weight = F.pow(F.lit(2.0), levels - 1 - lv).cast("bigint")
         return F.struct(
             (acc["src"] + F.when(src_bit, weight).otherwise(F.lit(0).cast("bigint"))).alias("src"),
             (acc["dst"] + F.when(dst_bit, weight).otherwise(F.lit(0).cast("bigint"))).alias("dst"),
@@ -88,7 +88,7 @@ def _draws(runs: DataFrame, start: str, stop: str) -> DataFrame:
 
 def power_of_two(n: Column) -> Column:
     """``n`` rounded up to a power of two (at least 2)."""
-    return F.shiftleft(F.lit(1).cast("bigint"), F.ceil(F.log2(F.greatest(n, F.lit(2)))).cast("int"))
+    return F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(n, F.lit(2))))).cast("bigint")
 
 
 def generate_edges(runs: DataFrame, model: str = "rmat", max_rounds: int = 20) -> DataFrame:
