@@ -91,8 +91,18 @@ def components_by_join_rounds(
         return prep["vertices"].select(*by, "id", "label", F.col("label").alias("prev"))
 
     def step(state: DataFrame, k: int, prep: dict) -> DataFrame:
-        best = min_messages(neighbor_labels(state, prep["mirrored"], by), by)
-        return lower_labels(state.select(*by, "id", "label"), best, by)
+        current = state.select(*by, "id", "label")
+        if k == 1:
+            best = min_messages(neighbor_labels(current, prep["mirrored"], by), by)
+            return lower_labels(current, best, by)
+        # After round 1 every held vertex has a held neighbour, so nothing is
+        # dropped any more, and a neighbour whose label did not change offers
+        # nothing new: only vertices changed last round send offers.
+        senders = state.where(F.col("label") != F.col("prev")).select(*by, "id", "label")
+        best = min_messages(neighbor_labels(senders, prep["mirrored"], by), by)
+        return current.join(best, [*by, "id"], "left").select(
+            *by, "id", F.least("label", "msg").alias("label"), F.col("label").alias("prev")
+        )
 
     def metrics(k: int) -> dict:
         return {
@@ -170,21 +180,17 @@ def _small_star(pairs: DataFrame, by: list[str]) -> DataFrame:
     return linked.where(F.col("hi") != F.col("lo"))
 
 
-def _flag_stars(pairs: DataFrame, by: list[str]) -> DataFrame:
-    """Mark pairs that keep the edge set from being a forest of stars: a leaf
-    with two centres, or a leaf that is also some pair's centre."""
-    per_leaf = pairs.groupBy(*by, "hi").agg(F.count(F.lit(1)).alias("n_centres"))
-    centres = pairs.select(*by, F.col("lo").alias("hi")).distinct().withColumn("is_centre", F.lit(True))
-    return (
-        pairs.join(per_leaf, [*by, "hi"])
-        .join(centres, [*by, "hi"], "left")
-        .select(
-            *by,
-            "hi",
-            "lo",
-            ((F.col("n_centres") > 1) | F.col("is_centre").isNotNull()).alias("unsettled"),
-        )
+def is_star_forest(pairs: DataFrame, by: Keys = ()) -> bool:
+    """Exact convergence test: no vertex is both a leaf (``hi``) and a centre
+    (``lo``), and no leaf has two centres. Then each leaf's centre is the
+    smallest id of its component."""
+    by = list(by)
+    roles = pairs.select(*by, F.col("hi").alias("v"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
+        pairs.select(*by, F.col("lo").alias("v"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
     )
+    per_vertex = roles.groupBy(*by, "v").agg(F.sum("leaf").alias("leaf"), F.sum("centre").alias("centre"))
+    bad = per_vertex.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0)))
+    return bad.limit(1).count() == 0
 
 
 def contraction_rounds(
@@ -194,37 +200,52 @@ def contraction_rounds(
     max_iterations: int = 200,
     job: str = "components-star",
 ) -> RoundResult:
-    """Alternate large-star and small-star until the edge set is a set of stars.
-
-    State: distinct pairs ``(hi, lo)`` with ``hi > lo``. It is converged when
-    no vertex is both a leaf (``hi``) and a centre (``lo``) and every leaf has
-    one centre; then each leaf's ``lo`` is the smallest id of its component.
-    The test is folded into the round itself (``unsettled`` flags), so the
-    write that commits a round also counts what is left to settle.
+    """Alternate large-star and small-star until the edge set stops changing.
+
+    State: distinct pairs ``(hi, lo)`` with ``hi > lo``. Each round's write
+    also computes the pair count and an order-free checksum of the pairs; a
+    round that leaves both unchanged is confirmed with the exact star test
+    (:func:`is_star_forest`) before the loop ends, so the answer never rests
+    on the checksum alone. A round is five shuffles: two min-aggregations, two
+    joins and one distinct.
     """
     by = list(by)
     e0 = edges.select(*by, "src", "dst")
     key = fingerprint(plan_key(e0), by)
 
     def initial(prep: dict) -> DataFrame:
-        pairs = (
+        return (
             e0.where(F.col("src") != F.col("dst"))
             .select(*by, F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
             .distinct()
         )
-        return _flag_stars(pairs, by)
 
     def step(state: DataFrame, k: int, prep: dict) -> DataFrame:
-        pairs = state.select(*by, "hi", "lo")
-        return _flag_stars(_small_star(_large_star(pairs, by).distinct(), by).distinct(), by)
+        return _small_star(_large_star(state, by), by).distinct()
 
     def metrics(k: int) -> dict:
-        return {"n_pairs": F.count(F.lit(1)), "n_unsettled": F.count_if("unsettled")}
+        return {
+            "n_pairs": F.count(F.lit(1)),
+            "checksum": F.coalesce(F.sum(F.xxhash64(*by, "hi", "lo").cast("decimal(38,0)")), F.lit(0)).cast("string"),
+        }
 
     def stop(trace: list[dict], k: int) -> bool:
-        return trace[-1]["n_unsettled"] == 0
+        if k == 0:
+            return trace[-1]["n_pairs"] == 0
+        cur, prev = trace[-1], trace[-2]
+        return cur["n_pairs"] == prev["n_pairs"] and cur["checksum"] == prev["checksum"]
 
-    return run_rounds(spark, job, key, initial, step, metrics, stop, max_rounds=max_iterations)
+    return run_rounds(
+        spark,
+        job,
+        key,
+        initial,
+        step,
+        metrics,
+        stop,
+        max_rounds=max_iterations,
+        confirm=lambda state: is_star_forest(state, by),
+    )
 
 
 def connected_components(

@@ -1,7 +1,8 @@
 """Message passing over a graph (Pregel-style supersteps) as DataFrame rounds.
 
 ``propagate`` is the general operator: given vertex values, it evaluates the
-edge triplets touching a vertex that changed in the previous superstep, sends
+edge triplets touching a vertex that received a message in the previous
+superstep, sends
 messages built from Column expressions, merges them per vertex with an
 aggregate, and updates the receivers. It stops when a superstep sends nothing.
 
@@ -78,9 +79,20 @@ def propagate(
         return prep["vertices"].withColumn("active", F.lit(True))
 
     def step(state: DataFrame, k: int, prep: dict) -> DataFrame:
-        vs = state.select(*by, F.col("id").alias("src"), F.col("label").alias("sv"), F.col("active").alias("sa"))
-        vd = state.select(*by, F.col("id").alias("dst"), F.col("label").alias("dv"), F.col("active").alias("da"))
-        trip = prep["edges"].join(vs, [*by, "src"]).join(vd, [*by, "dst"]).where(F.col("sa") | F.col("da"))
+        vs = state.select(*by, F.col("id").alias("src"), F.col("label").alias("sv"))
+        vd = state.select(*by, F.col("id").alias("dst"), F.col("label").alias("dv"))
+        edges = prep["edges"]
+        if k > 1:
+            # only edges touching a vertex that received a message last superstep
+            active = state.where("active").select(*by, "id")
+            edges = edges.join(
+                active.withColumnRenamed("id", "src"), [*by, "src"], "left_semi"
+            ).unionByName(
+                edges.join(active.withColumnRenamed("id", "dst"), [*by, "dst"], "left_semi").join(
+                    active.withColumnRenamed("id", "src"), [*by, "src"], "left_anti"
+                )
+            )
+        trip = edges.join(vs, [*by, "src"]).join(vd, [*by, "dst"])
         parts = []
         if to_dst is not None:
             parts.append(trip.select(*by, F.col("dst").alias("id"), to_dst(F.col("sv"), F.col("dv")).alias("msg")))

@@ -22,55 +22,66 @@ from pyspark.sql import functions as F
 # R-MAT quadrant probabilities a, b, c, d (top-left, top-right, bottom-left, bottom-right).
 RMAT_PROBABILITIES = (0.45, 0.15, 0.15, 0.25)
 
-CHUNK = 1 << 20  # draws per generator row
+CHUNK = 1 << 16  # draws per generator row
 BUCKET = 1 << 20  # draws per bucket when trimming to exactly m pairs
 TWO32 = float(1 << 32)
 
 
-def _unit(*cols: Column) -> Column:
-    """A uniform number in [0, 1) hashed from the columns."""
-    return F.pmod(F.xxhash64(*cols), F.lit(1 << 32)).cast("double") / F.lit(TWO32)
-
-
 def _levels(n: Column) -> Column:
     """Bit levels below the fixed top bit: log2(N) - 1, N a power of two."""
     return (F.log2(n).cast("int") - 1).cast("int")
 
 
-def rmat_pair(seed: Column, draw: Column, n: Column) -> Column:
-    """Struct ``(src, dst)`` of one R-MAT draw for a graph of ``n`` (power of two) ids."""
+def _thresholds() -> tuple[int, int, int]:
+    """Quadrant boundaries on a 32-bit uniform draw: a, a+b, a+b+c."""
     a, b, c, _ = RMAT_PROBABILITIES
-    levels = _levels(n)
-
-    def level(acc: Column, lv: Column) -> Column:
-        u = _unit(seed, draw, lv)
-        src_bit = ((u >= a) & (u < a + b)) | (u >= a + b + c)
-        dst_bit = u >= a + b
-        weight = F.pow(F.lit(2.0), levels - 1 - lv).cast("bigint")
-        return F.struct(
-            (acc["src"] + F.when(src_bit, weight).otherwise(F.lit(0).cast("bigint"))).alias("src"),
-            (acc["dst"] + F.when(dst_bit, weight).otherwise(F.lit(0).cast("bigint"))).alias("dst"),
-        )
+    return int(a * TWO32), int((a + b) * TWO32), int((a + b + c) * TWO32)
 
-    start = F.struct(F.lit(0).cast("bigint").alias("src"), F.lit(0).cast("bigint").alias("dst"))
-    bits = F.aggregate(F.sequence(F.lit(0), levels - 1), start, level)
-    half = (n / 2).cast("bigint")
-    return F.struct((bits["src"] + half).alias("src"), (bits["dst"] + half).alias("dst"))
 
+def with_rmat_pairs(draws: DataFrame, max_levels: int) -> DataFrame:
+    """Add ``src`` and ``dst`` of each R-MAT draw (columns ``seed``, ``draw``, ``N``).
 
-def uniform_pair(seed: Column, draw: Column, n: Column) -> Column:
-    """Struct ``(src, dst)`` drawn uniformly from ``[n/2, n)``."""
-    half = (n / 2).cast("bigint")
+    Two projections: first one 32-bit hash per bit level, then the bit sums,
+    so every hash is computed once and both steps stay code-generated. Levels
+    beyond a graph's own count (``max_levels`` is the largest among the
+    graphs drawn together) add nothing.
+    """
+    ta, tb, tc = _thresholds()
+    hashed = draws.select(
+        "*",
+        _levels(F.col("N")).alias("_levels"),
+        *[
+            F.pmod(F.xxhash64("seed", "draw", F.lit(lv)), F.lit(1 << 32)).alias(f"_u{lv}")
+            for lv in range(max_levels)
+        ],
+    )
+    zero = F.lit(0).cast("bigint")
+    src, dst = zero, zero
+    for lv in range(max_levels):
+        u = F.col(f"_u{lv}")
+        used = F.lit(lv) < F.col("_levels")
+        weight = F.expr(f"shiftleft(1L, _levels - {lv + 1})")
+        src = src + F.when(used & (((u >= ta) & (u < tb)) | (u >= tc)), weight).otherwise(zero)
+        dst = dst + F.when(used & (u >= tb), weight).otherwise(zero)
+    half = F.expr("shiftleft(1L, _levels)")
+    kept = [c for c in draws.columns]
+    return hashed.select(*kept, (src + half).alias("src"), (dst + half).alias("dst"))
+
+
+def with_uniform_pairs(draws: DataFrame, max_levels: int) -> DataFrame:
+    """Add ``src`` and ``dst`` drawn uniformly from ``[N/2, N)``."""
+    half = (F.col("N") / 2).cast("bigint")
 
     def pick(salt: str) -> Column:
-        return F.pmod(F.xxhash64(seed, draw, F.lit(salt)), half) + half
+        return F.pmod(F.xxhash64("seed", "draw", F.lit(salt)), half) + half
 
-    return F.struct(pick("src").alias("src"), pick("dst").alias("dst"))
+    return draws.select("*", pick("src").alias("src"), pick("dst").alias("dst"))
 
 
-def _draws(runs: DataFrame, start: str, stop: str) -> DataFrame:
+def _draws(runs: DataFrame, start: str, stop: str, n_chunks: int) -> DataFrame:
     """Rows ``(run_id, ..., draw)`` for draws ``[start, stop)`` of every run, in
-    chunks of at most CHUNK draws per generator row."""
+    chunks of at most CHUNK draws per generator row; the ``n_chunks`` chunk
+    rows are spread evenly over as many tasks before they are expanded."""
     chunks = runs.select(
         "*",
         F.explode(
@@ -80,7 +91,7 @@ def _draws(runs: DataFrame, start: str, stop: str) -> DataFrame:
             )
         ).alias("chunk"),
     ).where(F.col(stop) > F.col(start))
-    spread = chunks.repartition("run_id", "chunk")
+    spread = chunks.repartition(max(1, n_chunks))
     lo = F.greatest(F.col("chunk") * CHUNK, F.col(start))
     hi = F.least((F.col("chunk") + 1) * CHUNK, F.col(stop)) - 1
     return spread.select("*", F.explode(F.sequence(lo, hi)).alias("draw")).drop("chunk")
@@ -100,14 +111,16 @@ def generate_edges(runs: DataFrame, model: str = "rmat", max_rounds: int = 20) -
     to the driver. The pairs kept are those with the earliest first draw,
     selected per bucket of draws so no task ranks more than BUCKET pairs.
     """
-    pair = rmat_pair if model == "rmat" else uniform_pair
+    with_pairs = with_rmat_pairs if model == "rmat" else with_uniform_pairs
     spec = runs.select(
         "run_id", power_of_two(F.col("n")).alias("N"), F.col("m").cast("bigint").alias("m"), "seed"
     ).cache()
     too_many = spec.where(F.col("m") > (F.col("N") / 2) * (F.col("N") / 2)).limit(1).collect()
     if too_many:
         raise ValueError(f"run {too_many[0]['run_id']}: more edges than distinct pairs")
-    plan = {r["run_id"]: (0, int(r["m"] + r["m"] // 10 + 1000)) for r in spec.collect()}
+    runs_info = spec.collect()
+    plan = {r["run_id"]: (0, int(r["m"] + r["m"] // 10 + 1000)) for r in runs_info}
+    max_levels = max((int(r["N"]).bit_length() - 2 for r in runs_info), default=1)
     pieces: list[DataFrame] = []
     spark = runs.sparkSession
     for _ in range(max_rounds):
@@ -115,16 +128,17 @@ def generate_edges(runs: DataFrame, model: str = "rmat", max_rounds: int = 20) -
             [(rid, lo, hi) for rid, (lo, hi) in plan.items() if hi > lo],
             "run_id int, lo bigint, hi bigint",
         )
-        draws = _draws(spec.join(F.broadcast(ranges), "run_id"), "lo", "hi")
-        pieces.append(draws.select("run_id", "draw", pair(F.col("seed"), F.col("draw"), F.col("N")).alias("p")))
+        n_chunks = sum((hi - 1) // CHUNK - lo // CHUNK + 1 for lo, hi in plan.values() if hi > lo)
+        draws = _draws(spec.join(F.broadcast(ranges), "run_id"), "lo", "hi", n_chunks)
+        pieces.append(with_pairs(draws.select("run_id", "seed", "N", "draw"), max_levels).select("run_id", "draw", "src", "dst"))
         all_draws = pieces[0]
         for p in pieces[1:]:
             all_draws = all_draws.unionByName(p)
-        firsts = all_draws.groupBy("run_id", F.col("p.src").alias("src"), F.col("p.dst").alias("dst")).agg(
+        firsts = all_draws.groupBy("run_id", "src", "dst").agg(
             F.min("draw").alias("first")
         ).cache()
         have = {r["run_id"]: r["n"] for r in firsts.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-        short = {rid: m for rid, m in ((r["run_id"], r["m"]) for r in spec.collect()) if have.get(rid, 0) < m}
+        short = {r["run_id"]: r["m"] for r in runs_info if have.get(r["run_id"], 0) < r["m"]}
         if not short:
             return _first_m(firsts, spec)
         firsts.unpersist()

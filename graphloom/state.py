@@ -4,10 +4,10 @@ Every loop in this library (PageRank rounds, label propagation, message
 supersteps, star contraction) writes each round's state as a parquet folder in
 the shared checkpoint folder that the cluster names in ``spark.checkpoint.dir``.
 Reading the round back cuts the lineage, so plans stay one round deep, and it
-resets the optimizer's size estimates. A small progress table, appended after
-each round commits, records the per-round statistics; a job that is stopped
-and started again with the same input and parameters resumes from the last
-committed round instead of starting over.
+resets the optimizer's size estimates. Round statistics are gathered by an
+``Observation`` during the write itself. A job that is stopped and started
+again with the same input and parameters finds its committed rounds and
+resumes from the last one instead of starting over.
 """
 
 from __future__ import annotations
@@ -91,8 +91,12 @@ class RoundResult:
 class RoundStore:
     """Persists the rounds of one loop under ``<checkpoint>/graphloom-state/<job>/<key>``.
 
-    Attempts: a loop that finished is never resumed; running it again starts a
-    new attempt folder. A loop that stopped part-way resumes from its last
+    Layout: ``rounds/attempt=<a>/round=<k>`` holds each round's rows,
+    ``prepared/attempt=<a>/<name>`` the loop's fixed inputs and ``progress``
+    one row per finished attempt. A round counts as committed once its files
+    are visible, which Spark's output commit makes happen all at once.
+    An attempt that finished is never resumed: running the loop again starts
+    the next attempt. An attempt that stopped part-way resumes from its last
     committed round.
     """
 
@@ -101,53 +105,54 @@ class RoundStore:
         self.root = f"{checkpoint_base(spark)}/{STATE_FOLDER}/{job}/{key}"
         self.progress_path = f"{self.root}/progress"
         progress = try_read_parquet(spark, self.progress_path)
-        rows = [] if progress is None else progress.collect()
-        last_attempt = max((r["attempt"] for r in rows), default=-1)
-        attempt_rows = [r for r in rows if r["attempt"] == last_attempt]
-        finished = any(r["final"] for r in attempt_rows)
-        if last_attempt < 0 or finished:
-            self.attempt = last_attempt + 1
-            self.completed: list[dict] = []
-        else:
-            self.attempt = last_attempt
-            by_round: dict[int, dict] = {}
-            for r in attempt_rows:
-                by_round[r["round"]] = json.loads(r["stats"])
-            self.completed = [dict(by_round[k], round=k) for k in sorted(by_round)]
-            # only a gap-free prefix of rounds counts as committed
-            prefix = []
-            for i, row in enumerate(self.completed):
-                if row["round"] != i:
-                    break
-                prefix.append(row)
-            self.completed = prefix
+        finished = [] if progress is None else [r["attempt"] for r in progress.select("attempt").collect()]
+        self.attempt = max(finished, default=-1) + 1
+        self.committed = self._committed_rounds()
         self.token = uuid.uuid4().hex[:8]
 
+    def _committed_rounds(self) -> list[int]:
+        """Rounds of this attempt whose output committed, as a gap-free prefix."""
+        attempt_dir = f"{self.root}/rounds/attempt={self.attempt}"
+        listing = try_read_parquet(self.spark, attempt_dir)
+        if listing is None:
+            return []
+        found = set()
+        for path in listing.inputFiles():
+            for part in path.split("/"):
+                if part.startswith("round="):
+                    found.add(int(part[len("round="):]))
+        rounds = []
+        while len(rounds) in found:
+            rounds.append(len(rounds))
+        return rounds
+
     def round_path(self, k: int) -> str:
-        return f"{self.root}/attempt={self.attempt}/round={k}"
+        return f"{self.root}/rounds/attempt={self.attempt}/round={k}"
+
+    def prepared_path(self, name: str) -> str:
+        return f"{self.root}/prepared/attempt={self.attempt}/{name}"
 
-    def read_round(self, k: int) -> DataFrame:
-        return self.spark.read.parquet(self.round_path(k))
+    def read_round(self, k: int, schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.round_path(k))
 
     def write_round(self, k: int, df: DataFrame, metrics: Mapping[str, Column]) -> dict:
         """Write one round, collecting its statistics in the same pass."""
-        stats: dict = {}
-        if metrics:
-            obs = Observation(f"round_{self.token}_{k}")
-            df = df.observe(obs, *[c.alias(n) for n, c in metrics.items()])
-            df.write.mode("overwrite").parquet(self.round_path(k))
-            stats = {n: _plain(v) for n, v in obs.get.items()}
-        else:
-            df.write.mode("overwrite").parquet(self.round_path(k))
-        return stats
-
-    def commit(self, k: int, stats: dict, final: bool = False) -> None:
-        """Append one progress row; it is visible only once the append commits."""
+        obs = Observation(f"round_{self.token}_{k}")
+        observed = df.observe(obs, *[c.alias(n) for n, c in metrics.items()])
+        observed.write.mode("overwrite").parquet(self.round_path(k))
+        return {n: _plain(v) for n, v in obs.get.items()}
+
+    def restat(self, k: int, metrics: Mapping[str, Column]) -> dict:
+        """Statistics of a committed round, recomputed from its rows (used on resume)."""
+        row = self.read_round(k).agg(*[c.alias(n) for n, c in metrics.items()]).first()
+        return {n: _plain(row[n]) for n in metrics}
+
+    def finish(self, trace: list[dict]) -> None:
+        """Record that this attempt finished; a later run starts a new attempt."""
         row = self.spark.range(1).select(
             F.lit(self.attempt).cast("int").alias("attempt"),
-            F.lit(k).cast("int").alias("round"),
-            F.lit(bool(final)).alias("final"),
-            F.lit(json.dumps(stats)).alias("stats"),
+            F.lit(json.dumps(trace)).alias("trace"),
         )
         row.coalesce(1).write.mode("append").parquet(self.progress_path)
 
@@ -169,6 +174,7 @@ def run_rounds(
     max_rounds: int,
     prepare: Mapping[str, Callable[[], DataFrame]] | None = None,
     fail_at_limit: bool = True,
+    confirm: Callable[[DataFrame], bool] | None = None,
 ) -> RoundResult:
     """Run ``step`` until ``stop`` holds, one committed parquet round at a time.
 
@@ -178,15 +184,16 @@ def run_rounds(
     from round ``k - 1``; ``metrics(k)`` names aggregate columns evaluated while
     round ``k`` is written (no extra pass over the data). ``stop(trace, k)``
     decides after each committed round, seeing the statistics of every round so
-    far. Raises when ``max_rounds`` is reached without stopping, unless
-    ``fail_at_limit`` is false.
+    far; when given, ``confirm(state)`` must also hold before the loop ends (an
+    exact check run only when ``stop`` says yes). Raises when ``max_rounds`` is
+    reached without stopping, unless ``fail_at_limit`` is false.
     """
     store = RoundStore(spark, job, key)
-    trace = list(store.completed)
+    trace = [dict(store.restat(k, metrics(k)), round=k) for k in store.committed]
     resumed_from = trace[-1]["round"] if trace else None
     prepared: dict[str, DataFrame] = {}
     for name, build in (prepare or {}).items():
-        path = f"{store.root}/attempt={store.attempt}/prepared/{name}"
+        path = store.prepared_path(name)
         df = try_read_parquet(spark, path) if trace else None
         if df is None:
             build().write.mode("overwrite").parquet(path)
@@ -194,21 +201,20 @@ def run_rounds(
         prepared[name] = df
     if not trace:
         stats = store.write_round(0, initial(prepared), metrics(0))
-        store.commit(0, stats)
         trace.append(dict(stats, round=0))
     k = trace[-1]["round"]
     state = store.read_round(k)
-    while not stop(trace, k):
+    schema = state.schema
+    while not (stop(trace, k) and (confirm is None or confirm(state))):
         if k >= max_rounds:
             if fail_at_limit:
                 raise RuntimeError(f"{job}: no convergence after {max_rounds} rounds")
             break
         k += 1
         stats = store.write_round(k, step(state, k, prepared), metrics(k))
-        store.commit(k, stats)
         trace.append(dict(stats, round=k))
-        state = store.read_round(k)
-    store.commit(k, trace[-1], final=True)
+        state = store.read_round(k, schema)
+    store.finish(trace)
     return RoundResult(
         state=state, trace=trace, rounds=k, resumed_from=resumed_from, folder=store.root
     )
