@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators import compare as K
+from graphloom.operators import components as C
 from graphloom.operators import graph as G
 from graphloom.operators import messages as M
-from graphloom.plans.friends import _all_vertices, _edges, friend_components
+from graphloom.plans.friends import _all_vertices, _edges, current_friend_graph, friend_components
 from graphloom.sources.sinks import output_path, write_table
 from graphloom.sources.tables import snapshot_labels, table
 from graphloom.state import try_read_parquet
@@ -147,7 +148,11 @@ def component_merges(spark: SparkSession, root: str, run_a: int = 1, run_b: int
 
 
 def publish_component_labels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Daily job: label the current graph and append the labels as a new run.
+    """Daily job: apply the friendship events, label the current graph and
+    append the labels as a new run.
+
+    The events are upserted into the current friendship table (published under
+    ``out``), and the labels are computed from that table.
 
     The label table starts as the given snapshots and lives at ``out``; new
     runs are appended as their own ``run_id`` partition, so earlier runs are
@@ -165,7 +170,11 @@ def publish_component_labels(spark: SparkSession, root: str, out: str | None = N
         done = appended.where(F.col("run_id") == new_run).limit(1).count() > 0
         if done:
             return appended.where(F.col("run_id") == new_run).select("vertex_id", "label", "run_id")
-    labels = friend_components(spark, root)
+    friendships = current_friend_graph(spark, root, out=f"{out}/friendships")
+    accounts = table(spark, root, "accounts").select(F.col("account_id").alias("id"))
+    labels = C.connected_components(
+        spark, G.pairs_as_edges(friendships), accounts, job="publish-components"
+    )
     rows = labels.select(
         F.col("id").alias("vertex_id"), "label", F.lit(new_run).cast("int").alias("run_id")
     )
