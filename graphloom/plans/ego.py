@@ -19,13 +19,25 @@ from graphloom.operators import graph as G
 from graphloom.sources import lines as L
 from graphloom.sources.sinks import output_path, publish_table, write_table
 from graphloom.sources.tables import table
+from graphloom.state import plan_key
 
 
-def _lines(spark: SparkSession, root: str, files: Iterable[str] | None = None) -> DataFrame:
+def _lines(spark: SparkSession, root: str, files: Iterable[str] | DataFrame | None = None) -> DataFrame:
+    """The line table, limited to ``files`` (names, or a frame with a ``file`` column)."""
     df = table(spark, root, "edge_lines")
-    if files is not None:
-        df = df.where(F.col("file").isin(list(files)))
-    return df
+    if files is None:
+        return df
+    if isinstance(files, DataFrame):
+        return df.join(files.select("file").distinct(), "file", "left_semi")
+    return df.where(F.col("file").isin(list(files)))
+
+
+def _files_key(files: Iterable[str] | DataFrame | None) -> str:
+    if files is None:
+        return "all"
+    if isinstance(files, DataFrame):
+        return plan_key(files)
+    return ",".join(sorted(files))
 
 
 def parse_edge_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -74,10 +86,9 @@ def edge_file_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def readable_edge_files(spark: SparkSession, root: str) -> list[str]:
-    """Names of the files without bad lines (one short list per folder)."""
-    audit = edge_file_audit(spark, root).where("readable").select("file")
-    return sorted(r["file"] for r in audit.collect())
+def readable_edge_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files without bad lines, as a one-column frame ``file``."""
+    return edge_file_audit(spark, root).where("readable").select("file")
 
 
 def components_from_edges(
@@ -102,7 +113,7 @@ def components_from_edges(
 def components_edge_file(
     spark: SparkSession,
     root: str,
-    files: Iterable[str] | None = None,
+    files: Iterable[str] | DataFrame | None = None,
     verify: bool = True,
     out: str | None = None,
 ) -> DataFrame:
@@ -115,7 +126,7 @@ def components_edge_file(
     """
     edges = L.strict_edges(_lines(spark, root, files))
     labels, report = components_from_edges(spark, edges, verify)
-    out = out or output_path(spark, "edge_file_components", f"{root}|{sorted(files) if files else None}")
+    out = out or output_path(spark, "edge_file_components", f"{root}|{_files_key(files)}")
     target = publish_table(labels, f"{out}/labels")
     if report is not None:
         write_table(spark.createDataFrame([report]), f"{out}/audit")

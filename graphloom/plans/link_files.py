@@ -12,13 +12,25 @@ from graphloom.operators import pagerank as P
 from graphloom.sources import lines as L
 from graphloom.sources.sinks import output_path, publish_table, write_text
 from graphloom.sources.tables import table
+from graphloom.state import plan_key
 
 
-def _lines(spark: SparkSession, root: str, files: Iterable[str] | None = None) -> DataFrame:
+def _lines(spark: SparkSession, root: str, files: Iterable[str] | DataFrame | None = None) -> DataFrame:
+    """The line table, limited to ``files`` (names, or a frame with a ``file`` column)."""
     df = table(spark, root, "link_lines")
-    if files is not None:
-        df = df.where(F.col("file").isin(list(files)))
-    return df
+    if files is None:
+        return df
+    if isinstance(files, DataFrame):
+        return df.join(files.select("file").distinct(), "file", "left_semi")
+    return df.where(F.col("file").isin(list(files)))
+
+
+def _files_key(files: Iterable[str] | DataFrame | None) -> str:
+    if files is None:
+        return "all"
+    if isinstance(files, DataFrame):
+        return plan_key(files)
+    return ",".join(sorted(files))
 
 
 def parse_link_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -62,16 +74,15 @@ def link_file_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def readable_link_files(spark: SparkSession, root: str) -> list[str]:
-    """Names of the files the rank job can read (one short list per folder)."""
-    audit = link_file_audit(spark, root).where("readable").select("file")
-    return sorted(r["file"] for r in audit.collect())
+def readable_link_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files the rank job can read, as a one-column frame ``file``."""
+    return link_file_audit(spark, root).where("readable").select("file")
 
 
 def pagerank_link_file(
     spark: SparkSession,
     root: str,
-    files: Iterable[str] | None = None,
+    files: Iterable[str] | DataFrame | None = None,
     rounds: int = 10,
     out: str | None = None,
 ) -> DataFrame:
@@ -82,7 +93,7 @@ def pagerank_link_file(
     """
     links = L.strict_links(_lines(spark, root, files))
     ranks = P.pagerank(spark, links, rounds, job="link-file-pagerank")
-    out = out or output_path(spark, "link_file_ranks", f"{root}|{sorted(files) if files else None}|{rounds}")
+    out = out or output_path(spark, "link_file_ranks", f"{root}|{_files_key(files)}|{rounds}")
     target = publish_table(ranks, f"{out}/ranks")
     published = spark.read.parquet(target)
     write_text(published.select(report_line("id", "rank").alias("line")), f"{out}/report")
@@ -90,5 +101,6 @@ def pagerank_link_file(
 
 
 def pagerank_readable_link_files(spark: SparkSession, root: str, rounds: int = 10) -> DataFrame:
-    """Rank the files that pass :func:`link_file_audit`."""
+    """Rank the files that pass :func:`link_file_audit` (chosen by a semi-join,
+    so the list of files never passes through the driver)."""
     return pagerank_link_file(spark, root, readable_link_files(spark, root), rounds)

@@ -70,22 +70,34 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+class UnusableLine(ValueError):
+    """A strict job was given a line it cannot parse."""
+
+
+def _require_all_valid(lines: DataFrame, line: str, valid: Column, what: str) -> None:
+    """Fail when any of the given lines is unusable.
+
+    A separate count over the chosen lines, so the check cannot be moved by
+    the optimizer onto lines that a later join or filter leaves out, and the
+    job fails before anything is computed or written.
+    """
+    bad = lines.where(~valid).select(F.col(line)).limit(1).collect()
+    if bad:
+        raise UnusableLine(f"{what}: {bad[0][0]!r}")
+
+
 def strict_links(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Parsed ``(src, dst)`` links; the job fails on any line with fewer than two tokens."""
+    """Parsed ``(src, dst)`` links; fails on any line with fewer than two tokens."""
     src, dst, valid = parse_link_column(F.col(line))
-    checked = F.when(valid, F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("link line has fewer than two tokens: "), F.col(line)))
-    )
-    return lines.where(checked).select(src.alias("src"), dst.alias("dst"))
+    _require_all_valid(lines, line, valid, "link line has fewer than two tokens")
+    return lines.select(src.alias("src"), dst.alias("dst"))
 
 
 def strict_edges(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Parsed ``(src, dst)`` 64-bit edges; the job fails on any unparsable line."""
+    """Parsed ``(src, dst)`` 64-bit edges; fails on any unparsable line."""
     src, dst, valid = parse_edge_column(F.col(line))
-    checked = F.when(valid, F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("unparsable edge line: "), F.col(line)))
-    )
-    return lines.where(checked).select(src.alias("src"), dst.alias("dst"))
+    _require_all_valid(lines, line, valid, "unparsable edge line")
+    return lines.select(src.alias("src"), dst.alias("dst"))
 
 
 def good_edges(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
