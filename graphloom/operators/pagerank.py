@@ -81,6 +81,7 @@ def pagerank_rounds(
     tolerance: float | None = None,
     max_iterations: int = 200,
     job: str = "pagerank",
+    compact_ids: bool = False,
 ) -> RoundResult:
     """Run the rounds and return the final ranks plus per-round statistics.
 
@@ -89,6 +90,12 @@ def pagerank_rounds(
     round's and where every page moved by at most ``tolerance * rank``, or
     after ``max_iterations``.
 
+    With ``compact_ids``, string ids (URLs) are replaced by their 64-bit
+    ``xxhash64`` for the rounds, after one exact check that no two distinct
+    ids share a hash (otherwise the strings are kept); each round then
+    shuffles 8-byte keys instead of URLs, and the final ranks are joined back
+    to the ids once.
+
     The final state has columns ``by..., id, rank, deg`` (deg null for pages
     without out-links). Trace rows hold ``n_ranked``, ``total_rank`` and
     ``sink_rank`` (rank held by pages without out-links) for every round.
@@ -96,6 +103,14 @@ def pagerank_rounds(
     by = list(by)
     track = tolerance is not None
     src_edges = edges.select(*by, "src", "dst")
+    ids = None
+    if compact_ids and _hash_keys_are_unique(src_edges):
+        ids = (
+            src_edges.select(*by, F.explode(F.array("src", "dst")).alias("id"))
+            .distinct()
+            .select(*by, "id", F.xxhash64("id").alias("key"))
+        )
+        src_edges = src_edges.select(*by, F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst"))
     key = fingerprint(plan_key(src_edges), iterations, damping, by, tolerance, max_iterations)
     one_minus, d = F.lit(1.0 - damping), F.lit(damping)
     cached: dict[str, DataFrame] = {}
@@ -157,7 +172,7 @@ def pagerank_rounds(
         return out_degrees(src_edges, by).withColumnRenamed("out_degree", "deg")
 
     try:
-        return run_rounds(
+        result = run_rounds(
             spark,
             job,
             key,
@@ -172,6 +187,20 @@ def pagerank_rounds(
     finally:
         for df in cached.values():
             df.unpersist()
+    if ids is not None:
+        keyed = result.state.withColumnRenamed("id", "key")
+        result.state = keyed.join(ids, [*by, "key"]).drop("key")
+    return result
+
+
+def _hash_keys_are_unique(edges: DataFrame) -> bool:
+    """True when no two distinct endpoint ids share a 64-bit hash (one
+    aggregation over the distinct ids)."""
+    ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    row = ids.agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct(F.xxhash64("id")).alias("keys")
+    ).first()
+    return row["n"] == row["keys"]
 
 
 def pagerank(
@@ -181,7 +210,8 @@ def pagerank(
     damping: float = 0.85,
     by: Keys = (),
     job: str = "pagerank",
+    compact_ids: bool = False,
 ) -> DataFrame:
     """Ranks after a fixed number of rounds: ``(by..., id, rank)``."""
-    result = pagerank_rounds(spark, edges, iterations, damping, by, job=job)
+    result = pagerank_rounds(spark, edges, iterations, damping, by, job=job, compact_ids=compact_ids)
     return result.state.select(*by, "id", "rank")

@@ -103,7 +103,9 @@ def crawl_pagerank(
     spark: SparkSession, root: str, rounds: int = 10, damping: float = 0.85
 ) -> DataFrame:
     """Fixed-round PageRank of all crawled pages: ``(id, rank)``."""
-    return P.pagerank(spark, crawl_edges(spark, root), rounds, damping, job="crawl-pagerank")
+    return P.pagerank(
+        spark, crawl_edges(spark, root), rounds, damping, job="crawl-pagerank", compact_ids=True
+    )
 
 
 def pagerank_until_stable(
@@ -118,6 +120,7 @@ def pagerank_until_stable(
         tolerance=tolerance,
         max_iterations=max_rounds,
         job="crawl-pagerank-stable",
+        compact_ids=True,
     )
     return result.state.select("id", "rank", F.lit(result.rounds).cast("int").alias("rounds"))
 
@@ -140,7 +143,7 @@ def crawl_rank_publish(spark: SparkSession, root: str, out: str | None = None) -
     clean, quarantine = clean_links(links)
     write_table(quarantine, f"{out}/quarantine")
     edges = clean.select(F.col("src_url").alias("src"), F.col("dst_url").alias("dst"))
-    ranks = P.pagerank(spark, edges, 10, job="crawl-rank-publish")
+    ranks = P.pagerank(spark, edges, 10, job="crawl-rank-publish", compact_ids=True)
     target = publish_table(ranks, f"{out}/ranks")
     published = spark.read.parquet(target)
     write_text(published.select(report_line("id", "rank").alias("line")), f"{out}/report")
@@ -174,7 +177,7 @@ def pagerank_per_crawl(
     edges = links.where(F.col("dst_url").isNotNull() & (F.col("dst_url") != "")).select(
         "crawl_id", F.col("src_url").alias("src"), F.col("dst_url").alias("dst")
     )
-    return P.pagerank(spark, edges, rounds, by=["crawl_id"], job="pagerank-per-crawl")
+    return P.pagerank(spark, edges, rounds, by=["crawl_id"], job="pagerank-per-crawl", compact_ids=True)
 
 
 def rank_change_between_crawls(
@@ -191,7 +194,9 @@ def rank_change_between_crawls(
 
 def pagerank_round_trace(spark: SparkSession, root: str, rounds: int = 10) -> DataFrame:
     """Per round: pages ranked, total rank, and the share held by sinks."""
-    result = P.pagerank_rounds(spark, crawl_edges(spark, root), rounds, job="crawl-pagerank-trace")
+    result = P.pagerank_rounds(
+        spark, crawl_edges(spark, root), rounds, job="crawl-pagerank-trace", compact_ids=True
+    )
     rows = [
         (
             int(t["round"]),

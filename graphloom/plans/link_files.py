@@ -92,7 +92,7 @@ def pagerank_link_file(
     written, so nothing is returned or written for an unreadable file.
     """
     links = L.strict_links(_lines(spark, root, files))
-    ranks = P.pagerank(spark, links, rounds, job="link-file-pagerank")
+    ranks = P.pagerank(spark, links, rounds, job="link-file-pagerank", compact_ids=True)
     out = out or output_path(spark, "link_file_ranks", f"{root}|{_files_key(files)}|{rounds}")
     target = publish_table(ranks, f"{out}/ranks")
     published = spark.read.parquet(target)
