@@ -78,10 +78,12 @@ def components_by_join_rounds(
     by: Keys = (),
     max_iterations: int = 1000,
     job: str = "components-join",
+    keep_rounds: str = "last",
 ) -> RoundResult:
     """Run the join method until no label changes; the state holds the
     vertices still held (``id, label, prev``). Trace rows carry ``n_vertices``
-    and ``n_changed`` per round."""
+    and ``n_changed`` per round (every round with ``keep_rounds='all'``,
+    also after a restart)."""
     by = list(by)
     v0 = vertices.select(*by, "id", "label")
     e0 = edges.select(*by, "src", "dst")
@@ -126,6 +128,7 @@ def components_by_join_rounds(
             "vertices": lambda: v0.groupBy(*by, "id").agg(F.min("label").alias("label")),
             "mirrored": lambda: symmetrize(e0, by),
         },
+        keep_rounds=keep_rounds,
     )
 
 

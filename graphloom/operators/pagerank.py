@@ -82,6 +82,7 @@ def pagerank_rounds(
     max_iterations: int = 200,
     job: str = "pagerank",
     compact_ids: bool = False,
+    keep_rounds: str = "last",
 ) -> RoundResult:
     """Run the rounds and return the final ranks plus per-round statistics.
 
@@ -183,6 +184,7 @@ def pagerank_rounds(
             max_rounds=iterations if not track else max_iterations,
             prepare={"links": prepare_links, "degrees": prepare_degrees},
             fail_at_limit=False,
+            keep_rounds=keep_rounds,
         )
     finally:
         for df in cached.values():

@@ -195,7 +195,12 @@ def rank_change_between_crawls(
 def pagerank_round_trace(spark: SparkSession, root: str, rounds: int = 10) -> DataFrame:
     """Per round: pages ranked, total rank, and the share held by sinks."""
     result = P.pagerank_rounds(
-        spark, crawl_edges(spark, root), rounds, job="crawl-pagerank-trace", compact_ids=True
+        spark,
+        crawl_edges(spark, root),
+        rounds,
+        job="crawl-pagerank-trace",
+        compact_ids=True,
+        keep_rounds="all",
     )
     rows = [
         (

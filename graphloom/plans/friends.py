@@ -76,7 +76,7 @@ def components_by_join(
 def join_round_trace(spark: SparkSession, root: str) -> DataFrame:
     """Per join-method round: vertices held and labels changed."""
     result = C.components_by_join_rounds(
-        spark, account_vertices(spark, root), _edges(spark, root), job="friends-join"
+        spark, account_vertices(spark, root), _edges(spark, root), job="friends-join-trace", keep_rounds="all"
     )
     rows = [
         (int(t["round"]), int(t["n_vertices"]), int(t["n_changed"]))

@@ -57,6 +57,19 @@ def output_base(spark: SparkSession) -> str:
     return f"{checkpoint_base(spark)}/{OUTPUT_FOLDER}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder this run wrote (a finished loop round), through the
+    cluster's file system. Returns False when the session gives no access to
+    it (the folder is then simply left in place)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.delete(hadoop_path, True))
+    except Exception:
+        return False
+
+
 def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a parquet folder, or None when it does not exist or never committed."""
     try:
@@ -111,7 +124,8 @@ class RoundStore:
         self.token = uuid.uuid4().hex[:8]
 
     def _committed_rounds(self) -> list[int]:
-        """Rounds of this attempt whose output committed, as a gap-free prefix."""
+        """Rounds of this attempt still on disk whose output committed: the
+        newest one and the unbroken run of rounds before it."""
         attempt_dir = f"{self.root}/rounds/attempt={self.attempt}"
         listing = try_read_parquet(self.spark, attempt_dir)
         if listing is None:
@@ -121,9 +135,12 @@ class RoundStore:
             for part in path.split("/"):
                 if part.startswith("round="):
                     found.add(int(part[len("round="):]))
-        rounds = []
-        while len(rounds) in found:
-            rounds.append(len(rounds))
+        if not found:
+            return []
+        newest = max(found)
+        rounds = [newest]
+        while rounds[0] - 1 in found:
+            rounds.insert(0, rounds[0] - 1)
         return rounds
 
     def round_path(self, k: int) -> str:
@@ -175,6 +192,7 @@ def run_rounds(
     prepare: Mapping[str, Callable[[], DataFrame]] | None = None,
     fail_at_limit: bool = True,
     confirm: Callable[[DataFrame], bool] | None = None,
+    keep_rounds: str = "last",
 ) -> RoundResult:
     """Run ``step`` until ``stop`` holds, one committed parquet round at a time.
 
@@ -187,6 +205,12 @@ def run_rounds(
     far; when given, ``confirm(state)`` must also hold before the loop ends (an
     exact check run only when ``stop`` says yes). Raises when ``max_rounds`` is
     reached without stopping, unless ``fail_at_limit`` is false.
+
+    With ``keep_rounds='last'`` (the default) each round this run wrote is
+    deleted once two newer ones have committed, so storage stays at about
+    three rounds whatever the round count; a restart then recomputes the
+    statistics of the rounds still present (enough for every stop test here).
+    ``'all'`` keeps every round, for callers that report the whole trace.
     """
     store = RoundStore(spark, job, key)
     trace = [dict(store.restat(k, metrics(k)), round=k) for k in store.committed]
@@ -203,6 +227,7 @@ def run_rounds(
         stats = store.write_round(0, initial(prepared), metrics(0))
         trace.append(dict(stats, round=0))
     k = trace[-1]["round"]
+    first_own = k if resumed_from is None else k + 1
     state = store.read_round(k)
     schema = state.schema
     while not (stop(trace, k) and (confirm is None or confirm(state))):
@@ -214,6 +239,10 @@ def run_rounds(
         stats = store.write_round(k, step(state, k, prepared), metrics(k))
         trace.append(dict(stats, round=k))
         state = store.read_round(k, schema)
+        if k - 2 >= first_own and keep_rounds == "last":
+            # round k is committed: this run's round k - 2 is needed neither by
+            # the next step nor by a restart (which restats the last two)
+            remove_own_folder(spark, store.round_path(k - 2))
     store.finish(trace)
     return RoundResult(
         state=state, trace=trace, rounds=k, resumed_from=resumed_from, folder=store.root
