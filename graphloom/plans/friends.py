@@ -17,6 +17,7 @@ from graphloom.functions.columns import utc_date
 from graphloom.operators.sketches import top_k
 from graphloom.sources.sinks import output_path, publish_table
 from graphloom.sources.tables import account_vertices, current_friendships, friend_graph, table
+from graphloom.state import run_concurrently
 
 MAX_ID = 9223372036854775807  # 2^63 - 1, the seed of vertices completed without a declaration
 
@@ -126,9 +127,11 @@ def compare_methods(spark: SparkSession, root: str) -> DataFrame:
     on one completed graph (undeclared endpoints seeded with 2^63 - 1)."""
     edges = _edges(spark, root)
     completed = complete_vertices(account_vertices(spark, root), edges, MAX_ID)
-    join = C.components_by_join(spark, completed, edges, job="compare-join")
-    msgs = M.components_by_messages(spark, completed, edges, job="compare-messages")
-    builtin = C.connected_components(spark, edges, completed, job="compare-star")
+    join, msgs, builtin = run_concurrently(
+        lambda: C.components_by_join(spark, completed, edges, job="compare-join"),
+        lambda: M.components_by_messages(spark, completed, edges, job="compare-messages"),
+        lambda: C.connected_components(spark, edges, completed, job="compare-star"),
+    )
 
     def summary(name: str, labels: DataFrame) -> DataFrame:
         return labels.agg(

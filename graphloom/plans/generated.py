@@ -19,6 +19,7 @@ from graphloom.operators import graph as G
 from graphloom.operators import messages as M
 from graphloom.sources.generators import generate_edges
 from graphloom.sources.tables import table
+from graphloom.state import materialize, run_concurrently
 
 
 def _runs(spark: SparkSession, root: str, runs: Iterable[int] | None) -> DataFrame:
@@ -38,25 +39,28 @@ def components_generated(spark: SparkSession, root: str, runs: Iterable[int] | N
     """Per run: generate its R-MAT graph, label it by the run's method, audit
     against star contraction, and summarise."""
     spec = _runs(spark, root, runs)
-    edges = generate_edges(spec).join(spec.select("run_id", "method"), "run_id")
+    edges = materialize(spark, generate_edges(spec).join(spec.select("run_id", "method"), "run_id"), "sweep", "edges")
     by = ["run_id"]
     vertices = G.vertices_from_edges(edges, by)
     methods = [r["method"] for r in spec.select("method").distinct().collect()]
     unknown = set(methods) - {"joins", "messages"}
     if unknown:
         raise ValueError(f"unknown methods: {sorted(unknown)}")
-    labelled = []
-    for method in sorted(methods):
+    def label_with(method: str):
         e = edges.where(F.col("method") == method).select(*by, "src", "dst")
         v = vertices.join(spec.where(F.col("method") == method).select("run_id"), "run_id")
         if method == "joins":
-            labelled.append(C.components_by_join(spark, v, e, by=by, job="sweep-joins"))
-        else:
-            labelled.append(M.components_by_messages(spark, v, e, by=by, job="sweep-messages"))
+            return lambda: C.components_by_join(spark, v, e, by=by, job="sweep-joins")
+        return lambda: M.components_by_messages(spark, v, e, by=by, job="sweep-messages")
+
+    def independent():
+        return C.connected_components(spark, edges.select(*by, "src", "dst"), by=by, job="sweep-check")
+
+    # the methods' loops and the independent check share nothing: run them side by side
+    *labelled, expected = run_concurrently(*[label_with(m) for m in sorted(methods)], independent)
     labels = labelled[0]
     for extra in labelled[1:]:
         labels = labels.unionByName(extra)
-    expected = C.connected_components(spark, edges.select(*by, "src", "dst"), by=by, job="sweep-check")
     got = labels.select(*by, "id", F.col("label").alias("got"))
     want = expected.select(*by, "id", F.col("label").alias("want"))
     audit = got.join(want, [*by, "id"], "full").groupBy(*by).agg(

@@ -249,6 +249,20 @@ def run_rounds(
     )
 
 
+def run_concurrently(*jobs: Callable[[], object]) -> list:
+    """Run independent driver-side job sequences (for example several loops)
+    at the same time, so their Spark jobs overlap instead of queueing one
+    loop behind another. Returns the results in order; re-raises the first
+    failure."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
+
+
 def materialize(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataFrame:
     """Write an intermediate table once to the shared checkpoint folder and read it back.
 
