@@ -16,7 +16,7 @@ from graphloom.operators.graph import complete_vertices, endpoints, pairs_as_edg
 from graphloom.functions.columns import utc_date
 from graphloom.operators.sketches import top_k
 from graphloom.sources.sinks import output_path, publish_table
-from graphloom.sources.tables import account_vertices, current_friendships, friend_graph, table
+from graphloom.sources.tables import account_vertices, friend_graph, table
 from graphloom.state import run_concurrently
 
 MAX_ID = 9223372036854775807  # 2^63 - 1, the seed of vertices completed without a declaration
@@ -240,5 +240,3 @@ def daily_component_counts(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("largest", F.lit(0)).cast("bigint").alias("largest"),
     )
 
-
-__all__ = ["current_friendships"]

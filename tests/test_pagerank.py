@@ -100,3 +100,15 @@ def test_round_plan_has_no_python_udf(spark):
     edges = spark.createDataFrame(FOUR_PAGES, "src string, dst string")
     plan = P.pagerank(spark, edges, 2).select(F.col("rank") * 2)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_round_plans_stay_shallow(spark):
+    """Each round starts from files, so the final plan does not grow with the round count."""
+    edges = spark.createDataFrame(FOUR_PAGES, "src string, dst string")
+    short = P.pagerank_rounds(spark, edges, 2).state
+    long = P.pagerank_rounds(spark, edges, 12).state
+
+    def depth(df):
+        return df._jdf.queryExecution().optimizedPlan().treeString().count("\n")
+
+    assert depth(long) == depth(short)
