@@ -239,7 +239,8 @@ def reciprocal_links(spark: SparkSession, root: str) -> DataFrame:
 
 def sink_pages(spark: SparkSession, root: str) -> DataFrame:
     """Linked pages that never appear as a source: ``(id, in_sources)``."""
-    sources = table(spark, root, "crawl_links").select(F.col("src_url").alias("id"))
+    # distinct first: combined map-side, so a page seen in many rows is shuffled once per task
+    sources = table(spark, root, "crawl_links").select(F.col("src_url").alias("id")).distinct()
     deg = in_degrees(crawl_edges(spark, root))
     return deg.join(sources, "id", "left_anti").select("id", F.col("in_degree").alias("in_sources"))
 
@@ -278,3 +279,28 @@ def approx_degree_quantiles(
     """Quantiles of the pages' out-degree with rank error below 0.001: ``(q, out_degree)``."""
     deg = P.out_degrees(crawl_edges(spark, root))
     return quantiles(deg, "out_degree", probs).select("q", F.col("value").alias("out_degree"))
+
+
+def crawl_link_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per weekly crawl: distinct usable links, and how many are new or gone
+    against the previous crawl: ``(crawl_id, n_links, n_new, n_gone)``.
+
+    One full outer join of each crawl's distinct links with the previous
+    crawl's (shifted by one crawl id), keyed by the whole link, so the work is
+    spread over links rather than over crawls.
+    """
+    links = table(spark, root, "crawl_links").where(
+        F.col("dst_url").isNotNull() & (F.col("dst_url") != "")
+    )
+    pairs = links.select("crawl_id", "src_url", "dst_url").distinct()
+    cur = pairs.withColumn("in_cur", F.lit(True))
+    prev = pairs.select(
+        (F.col("crawl_id") + 1).alias("crawl_id"), "src_url", "dst_url", F.lit(True).alias("in_prev")
+    )
+    crawls = links.select("crawl_id").distinct()
+    both = cur.join(prev, ["crawl_id", "src_url", "dst_url"], "full").join(crawls, "crawl_id", "left_semi")
+    return both.groupBy("crawl_id").agg(
+        F.count_if(F.col("in_cur").isNotNull()).alias("n_links"),
+        F.count_if(F.col("in_cur").isNotNull() & F.col("in_prev").isNull()).alias("n_new"),
+        F.count_if(F.col("in_cur").isNull() & F.col("in_prev").isNotNull()).alias("n_gone"),
+    )

@@ -240,3 +240,22 @@ def daily_component_counts(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("largest", F.lit(0)).cast("bigint").alias("largest"),
     )
 
+
+
+def component_account_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per component of the current friendship graph: its size, its accounts
+    by status, and its members without an account.
+
+    Returns ``(label, size, n_active, n_suspended, n_deactivated, n_unknown)``;
+    a component of suspended or unknown members only is a moderation lead.
+    """
+    labels = friend_components(spark, root)
+    accounts = table(spark, root, "accounts").select(F.col("account_id").alias("id"), "status")
+    joined = labels.join(accounts, "id", "left")
+    return joined.groupBy("label").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.count_if(F.col("status") == "active").alias("n_active"),
+        F.count_if(F.col("status") == "suspended").alias("n_suspended"),
+        F.count_if(F.col("status") == "deactivated").alias("n_deactivated"),
+        F.count_if(F.col("status").isNull()).alias("n_unknown"),
+    )

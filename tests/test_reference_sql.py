@@ -19,6 +19,7 @@ JOBS = {
     "compare_runs_with_methods": friends.compare_runs_with_methods,
     "complete_vertices": labels.complete_vertices,
     "component_counts": labels.component_counts,
+    "component_account_status": friends.component_account_status,
     "component_members": friends.component_members,
     "component_merges": labels.component_merges,
     "component_size_histogram": friends.component_size_histogram,
@@ -27,6 +28,7 @@ JOBS = {
     "components_clean_edge_lines": ego.components_clean_edge_lines,
     "components_edge_file": ego.components_readable_edge_files,
     "connected_components": friends.connected_components,
+    "crawl_link_churn": crawl.crawl_link_churn,
     "crawl_pagerank": crawl.crawl_pagerank,
     "crawl_rank_publish": crawl.crawl_rank_publish,
     "current_friend_graph": friends.current_friend_graph,
