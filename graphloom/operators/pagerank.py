@@ -10,8 +10,9 @@ Plan shape per round: the rank table (vertex sized) carries each page's
 out-degree, so a round is one join of the prepared distinct links with the
 senders, one partially aggregated ``sum`` per target (a hot target is combined
 map-side before the shuffle), and one join back to the degree table. The
-distinct links are prepared once and cached hash-partitioned by source, so a
-round shuffles only vertex-sized data. Rounds are written to the shared
+distinct links are prepared once and cached hash-partitioned by source, the
+degrees cached hash-partitioned by page, so a round shuffles only the
+vertex-sized senders and sums. Rounds are written to the shared
 checkpoint folder, which cuts the lineage and lets a stopped job resume.
 """
 
@@ -123,6 +124,14 @@ def pagerank_rounds(
             )
         return cached["links"]
 
+    def degrees(prep: dict) -> DataFrame:
+        # partitioned like the per-target sums, so joining them needs no shuffle of this side
+        if "degrees" not in cached:
+            cached["degrees"] = (
+                prep["degrees"].repartition(*by, "id").persist(StorageLevel.MEMORY_AND_DISK)
+            )
+        return cached["degrees"]
+
     def initial(prep: dict) -> DataFrame:
         start = prep["degrees"].select(*by, "id", F.lit(1.0).alias("rank"), "deg")
         return start.withColumn("prev", F.lit(None).cast("double")) if track else start
@@ -138,7 +147,7 @@ def pagerank_rounds(
             .agg(F.sum("share").alias("s"))
         )
         ranked = sums.select(*by, "id", (one_minus + d * F.col("s")).alias("rank")).join(
-            prep["degrees"], [*by, "id"], "left"
+            degrees(prep), [*by, "id"], "left"
         )
         if track:
             prev = state.select(*by, "id", F.col("rank").alias("prev"))
