@@ -7,7 +7,7 @@ accounts plus every endpoint of a current friendship; edges are undirected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphloom.operators import components as C
@@ -15,6 +15,7 @@ from graphloom.operators import messages as M
 from graphloom.operators.graph import complete_vertices, endpoints, pairs_as_edges, symmetrize
 from graphloom.functions.columns import utc_date
 from graphloom.operators.sketches import top_k
+from graphloom.operators.timeline import EXPAND_LIMIT, components_over_time
 from graphloom.sources.sinks import output_path, publish_table
 from graphloom.sources.tables import account_vertices, friend_graph, table
 from graphloom.state import run_concurrently
@@ -182,13 +183,18 @@ def isolated_accounts(spark: SparkSession, root: str) -> DataFrame:
     return accounts.join(ends, accounts["account_id"] == ends["id"], "left_anti")
 
 
-def daily_component_counts(spark: SparkSession, root: str) -> DataFrame:
+def daily_component_counts(
+    spark: SparkSession, root: str, expand_limit: int = EXPAND_LIMIT
+) -> DataFrame:
     """Components of the graph as of the end of every day of the event span.
 
     Each pair's state changes only on the days it has events, so the pair's
-    events are turned into intervals of days during which it is current; the
-    intervals are expanded to one edge row per (day, pair), and all days are
-    labelled by one star-contraction job keyed by ``day``.
+    events are turned into intervals of days during which it is current (the
+    last event of a day decides that day). The intervals go to
+    :func:`graphloom.operators.timeline.components_over_time`, which labels
+    all days together: by copying each friendship into its days while that
+    makes at most ``expand_limit`` rows, otherwise by a segment tree of days
+    that stores each interval only O(log days) times.
     """
     ev = table(spark, root, "friend_edges").select("src", "dst", "action", "event_time", "event_id")
     per_day = ev.groupBy(
@@ -199,8 +205,12 @@ def daily_component_counts(spark: SparkSession, root: str) -> DataFrame:
     span = ev.agg(
         utc_date(F.min("event_time")).alias("first"), utc_date(F.max("event_time")).alias("last")
     ).first()
-    from pyspark.sql import Window
-
+    if span["first"] is None:
+        return spark.createDataFrame(
+            [], "day date, n_vertices bigint, n_pairs bigint, n_components bigint, largest bigint"
+        )
+    first = F.lit(span["first"])
+    n_days = (span["last"] - span["first"]).days + 1
     w = Window.partitionBy("a", "b").orderBy("day")
     changes = per_day.select(
         "a",
@@ -209,37 +219,22 @@ def daily_component_counts(spark: SparkSession, root: str) -> DataFrame:
         (F.col("d.action") == "add").alias("on"),
         F.lead("day").over(w).alias("next_day"),
     )
-    last = F.lit(span["last"])
     intervals = changes.where("on").select(
         "a",
         "b",
-        F.explode(
-            F.sequence(
-                F.col("day"),
-                F.coalesce(F.date_sub(F.col("next_day"), 1), last),
-            )
-        ).alias("day"),
+        F.datediff("day", first).alias("start"),
+        F.coalesce(F.datediff("next_day", first) - 1, F.lit(n_days - 1)).alias("stop"),
     )
-    edges = intervals.select("day", F.col("a").alias("src"), F.col("b").alias("dst"))
-    labels = C.connected_components(spark, edges, by=["day"], job="daily-components")
-    comp = labels.groupBy("day", "label").agg(F.count(F.lit(1)).alias("size"))
-    per_day_comp = comp.groupBy("day").agg(
-        F.sum("size").alias("n_vertices"),
-        F.count(F.lit(1)).alias("n_components"),
-        F.max("size").alias("largest"),
+    counts = components_over_time(
+        spark, intervals, n_days, job="daily-components", expand_limit=expand_limit
     )
-    pairs = intervals.groupBy("day").agg(F.count(F.lit(1)).alias("n_pairs"))
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(span["first"]), last)).alias("day")
+    return counts.select(
+        F.date_add(first, F.col("step").cast("int")).alias("day"),
+        "n_vertices",
+        "n_pairs",
+        "n_components",
+        "largest",
     )
-    return days.join(per_day_comp, "day", "left").join(pairs, "day", "left").select(
-        "day",
-        F.coalesce("n_vertices", F.lit(0)).cast("bigint").alias("n_vertices"),
-        F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"),
-        F.coalesce("n_components", F.lit(0)).cast("bigint").alias("n_components"),
-        F.coalesce("largest", F.lit(0)).cast("bigint").alias("largest"),
-    )
-
 
 
 def component_account_status(spark: SparkSession, root: str) -> DataFrame:

@@ -57,21 +57,42 @@ def output_base(spark: SparkSession) -> str:
     return f"{checkpoint_base(spark)}/{OUTPUT_FOLDER}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The cluster file system holding ``path`` and the path object for it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> bool:
     """Delete a folder this run wrote (a finished loop round), through the
     cluster's file system. Returns False when the session gives no access to
     it (the folder is then simply left in place)."""
     try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs, hadoop_path = _file_system(spark, path)
         return bool(fs.delete(hadoop_path, True))
     except Exception:
         return False
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system (True when that
+    cannot be asked, so the caller's read decides)."""
+    try:
+        fs, hadoop_path = _file_system(spark, path)
+        return bool(fs.exists(hadoop_path))
+    except Exception:
+        return True
+
+
 def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a parquet folder, or None when it does not exist or never committed."""
+    """Read a parquet folder, or None when it does not exist or never committed.
+
+    Existence is asked of the file system first, so a loop's first run does
+    not start (and log) a failing read for every folder it looks for.
+    """
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:

@@ -44,7 +44,8 @@ def _components(pairs):
     return len(parent), len(sizes), max(sizes.values(), default=0)
 
 
-def test_daily_component_counts(spark, root):
+@pytest.mark.parametrize("expand_limit", [None, 0], ids=["default", "segment_tree"])
+def test_daily_component_counts(spark, root, expand_limit):
     ev = _events(root)
     days = pd.date_range(ev["t"].dt.floor("D").min(), ev["t"].dt.floor("D").max(), freq="D")
     expected = {}
@@ -55,7 +56,11 @@ def test_daily_component_counts(spark, root):
         expected[day.date()] = (n_vertices, len(cur), n_components, largest)
     got = {
         r["day"]: (r["n_vertices"], r["n_pairs"], r["n_components"], r["largest"])
-        for r in friends.daily_component_counts(spark, root).collect()
+        for r in (
+            friends.daily_component_counts(spark, root)
+            if expand_limit is None
+            else friends.daily_component_counts(spark, root, expand_limit=expand_limit)
+        ).collect()
     }
     assert got == expected
 
