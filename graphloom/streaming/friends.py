@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from graphloom.functions.columns import utc_hour_start
 from graphloom.operators import components as C
 from graphloom.sources.sinks import output_path
+from graphloom.state import remove_own_folder
 from graphloom.streaming.common import batch_log_writer, read_log, run_available, table_stream
 
 HOUR = 3_600_000_000  # microseconds
@@ -59,7 +60,8 @@ def stream_components(
     of that small label graph are found by star contraction, and every vertex
     whose label merged takes the smallest label of its merged group. Each
     batch writes the full label table under its batch id; the published
-    labels are those of the newest batch.
+    labels are those of the newest batch. A run keeps at most the last two
+    label tables it wrote, so storage does not grow with the batch count.
     """
     out = out or output_path(spark, "stream_components", root)
     labels_path = f"{out}/labels"
@@ -69,6 +71,8 @@ def stream_components(
         .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
     )
 
+    written: list[int] = []
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         log = read_log(session, labels_path)
@@ -101,6 +105,12 @@ def stream_components(
         )
         relabelled.write.mode("overwrite").parquet(f"{labels_path}/batch_id={batch_id}")
         pairs.unpersist()
+        # only the newest batch is read, and a replay of this batch would read
+        # the one before it: older batches this run wrote are no longer needed
+        for old in [b for b in written if b <= batch_id - 2]:
+            remove_own_folder(session, f"{labels_path}/batch_id={old}")
+            written.remove(old)
+        written.append(batch_id)
 
     run_available(adds, out, on_batch)
     log = read_log(spark, labels_path)

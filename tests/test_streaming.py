@@ -55,8 +55,10 @@ def test_friend_streams_over_batches_and_restart(spark, source, tmp_path):
     assert diff(merged.collect(), con.execute(reference_sql("friend_graph_stream_merge")).fetchall()) is None
     assert diff(comps.collect(), con.execute(reference_sql("stream_components")).fetchall()) is None
     assert diff(hourly.collect(), con.execute(reference_sql("stream_hourly_friendships")).fetchall()) is None
-    batches = spark.read.parquet(f"{out['components']}/labels").select("batch_id").distinct().count()
-    assert batches == 6
+    # six batches ran (ids 0-5); each run keeps only the last two label
+    # tables it wrote and leaves the other run's tables alone
+    kept = {r["batch_id"] for r in spark.read.parquet(f"{out['components']}/labels").select("batch_id").distinct().collect()}
+    assert kept == {1, 2, 4, 5}
     # a third run with nothing new changes nothing
     again = friend_streams.stream_components(spark, root, out=out["components"], max_files_per_trigger=1)
     assert diff(again.collect(), comps.collect()) is None
