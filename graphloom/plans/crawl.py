@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphloom.functions.columns import report_line, url_host
@@ -285,20 +285,27 @@ def crawl_link_churn(spark: SparkSession, root: str) -> DataFrame:
     """Per weekly crawl: distinct usable links, and how many are new or gone
     against the previous crawl: ``(crawl_id, n_links, n_new, n_gone)``.
 
-    One full outer join of each crawl's distinct links with the previous
-    crawl's (shifted by one crawl id), keyed by the whole link, so the work is
-    spread over links rather than over crawls.
+    The previous crawl is the nearest smaller crawl id with usable links, so
+    gaps in the numbering are skipped; the first crawl has no previous one
+    and counts every link as new. One full outer join of each crawl's
+    distinct links with the previous crawl's (moved to the next crawl's id
+    through a one-row-per-crawl table), keyed by the whole link, so the work
+    is spread over links rather than over crawls.
     """
     links = table(spark, root, "crawl_links").where(
         F.col("dst_url").isNotNull() & (F.col("dst_url") != "")
     )
     pairs = links.select("crawl_id", "src_url", "dst_url").distinct()
+    crawls = pairs.select("crawl_id").distinct()
+    # one row per crawl: the window's single partition holds only the crawl ids
+    following = crawls.select(
+        "crawl_id", F.lead("crawl_id").over(Window.orderBy("crawl_id")).alias("next_crawl")
+    ).where(F.col("next_crawl").isNotNull())
     cur = pairs.withColumn("in_cur", F.lit(True))
-    prev = pairs.select(
-        (F.col("crawl_id") + 1).alias("crawl_id"), "src_url", "dst_url", F.lit(True).alias("in_prev")
+    prev = pairs.join(following, "crawl_id").select(
+        F.col("next_crawl").alias("crawl_id"), "src_url", "dst_url", F.lit(True).alias("in_prev")
     )
-    crawls = links.select("crawl_id").distinct()
-    both = cur.join(prev, ["crawl_id", "src_url", "dst_url"], "full").join(crawls, "crawl_id", "left_semi")
+    both = cur.join(prev, ["crawl_id", "src_url", "dst_url"], "full")
     return both.groupBy("crawl_id").agg(
         F.count_if(F.col("in_cur").isNotNull()).alias("n_links"),
         F.count_if(F.col("in_cur").isNotNull() & F.col("in_prev").isNull()).alias("n_new"),

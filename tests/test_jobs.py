@@ -2,11 +2,14 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from compare import diff, duckdb_views
 from graphloom.operators.compare import ComponentMismatch, audit_labels, check_audit
 from graphloom.plans import crawl, ego, generated, labels, link_files
+from graphloom.plans.reference import reference_sql
 from graphloom.sources.generators import generate_edges, rmat_edges
 
 
@@ -122,3 +125,28 @@ def test_approximations_within_bounds(spark, root):
         at_most = sum(v <= r["out_degree"] for v in values)
         assert below <= (r["q"] + 0.001) * len(values)
         assert at_most >= (r["q"] - 0.001) * len(values)
+
+
+def test_crawl_link_churn_skips_gaps_in_crawl_ids(spark, tmp_path):
+    # made-up crawl rows: crawls 3, 4 and 7 (5 and 6 missing), a repeated
+    # link, an unusable empty target and a crawl whose only row is unusable
+    rows = pd.DataFrame(
+        [
+            (1, 3, "a", "b"),
+            (2, 3, "a", "c"),
+            (3, 3, "a", "b"),
+            (4, 4, "a", "b"),
+            (5, 4, "b", "c"),
+            (6, 4, "b", ""),
+            (7, 7, "b", "c"),
+            (8, 7, "c", "a"),
+            (9, 9, "c", None),
+        ],
+        columns=["link_id", "crawl_id", "src_url", "dst_url"],
+    )
+    rows["fetched_at"] = pd.Timestamp("2026-01-01", tz="UTC")
+    rows.to_parquet(tmp_path / "crawl_links.parquet", index=False)
+    got = sorted(tuple(r) for r in crawl.crawl_link_churn(spark, str(tmp_path)).collect())
+    assert got == [(3, 2, 2, 0), (4, 2, 1, 1), (7, 2, 1, 1)]
+    expected = duckdb_views(str(tmp_path)).execute(reference_sql("crawl_link_churn")).fetchall()
+    assert diff(got, expected) is None
