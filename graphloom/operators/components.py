@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +89,16 @@ def components_by_join_rounds(
     v0 = vertices.select(*by, "id", "label")
     e0 = edges.select(*by, "src", "dst")
     key = fingerprint(plan_key(v0), plan_key(e0), by)
+    cached: dict[str, DataFrame] = {}
+
+    def mirrored(prep: dict) -> DataFrame:
+        # the edge list is the biggest input and is read every round: keep it
+        # hash-partitioned by sender, so a round shuffles only the senders
+        if "mirrored" not in cached:
+            cached["mirrored"] = (
+                prep["mirrored"].repartition(*by, "src").persist(StorageLevel.MEMORY_AND_DISK)
+            )
+        return cached["mirrored"]
 
     def initial(prep: dict) -> DataFrame:
         return prep["vertices"].select(*by, "id", "label", F.col("label").alias("prev"))
@@ -95,13 +106,13 @@ def components_by_join_rounds(
     def step(state: DataFrame, k: int, prep: dict) -> DataFrame:
         current = state.select(*by, "id", "label")
         if k == 1:
-            best = min_messages(neighbor_labels(current, prep["mirrored"], by), by)
+            best = min_messages(neighbor_labels(current, mirrored(prep), by), by)
             return lower_labels(current, best, by)
         # After round 1 every held vertex has a held neighbour, so nothing is
         # dropped any more, and a neighbour whose label did not change offers
         # nothing new: only vertices changed last round send offers.
         senders = state.where(F.col("label") != F.col("prev")).select(*by, "id", "label")
-        best = min_messages(neighbor_labels(senders, prep["mirrored"], by), by)
+        best = min_messages(neighbor_labels(senders, mirrored(prep), by), by)
         return current.join(best, [*by, "id"], "left").select(
             *by, "id", F.least("label", "msg").alias("label"), F.col("label").alias("prev")
         )
@@ -115,21 +126,25 @@ def components_by_join_rounds(
     def stop(trace: list[dict], k: int) -> bool:
         return k >= 1 and trace[-1]["n_changed"] == 0
 
-    return run_rounds(
-        spark,
-        job,
-        key,
-        initial,
-        step,
-        metrics,
-        stop,
-        max_rounds=max_iterations,
-        prepare={
-            "vertices": lambda: v0.groupBy(*by, "id").agg(F.min("label").alias("label")),
-            "mirrored": lambda: symmetrize(e0, by),
-        },
-        keep_rounds=keep_rounds,
-    )
+    try:
+        return run_rounds(
+            spark,
+            job,
+            key,
+            initial,
+            step,
+            metrics,
+            stop,
+            max_rounds=max_iterations,
+            prepare={
+                "vertices": lambda: v0.groupBy(*by, "id").agg(F.min("label").alias("label")),
+                "mirrored": lambda: symmetrize(e0, by),
+            },
+            keep_rounds=keep_rounds,
+        )
+    finally:
+        for df in cached.values():
+            df.unpersist()
 
 
 def components_by_join(
