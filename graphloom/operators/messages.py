@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +75,14 @@ def propagate(
     v0 = vertices.select(*by, "id", "label")
     e0 = edges.select(*by, "src", "dst")
     key = fingerprint(plan_key(v0), plan_key(e0), by, job)
+    cached: dict[str, DataFrame] = {}
+
+    def edges_by(prep: dict, end: str) -> DataFrame:
+        # the edge list is read every superstep: keep one copy hash-partitioned
+        # by each end, so finding the active edges shuffles only the active set
+        if end not in cached:
+            cached[end] = prep["edges"].repartition(*by, end).persist(StorageLevel.MEMORY_AND_DISK)
+        return cached[end]
 
     def initial(prep: dict) -> DataFrame:
         return prep["vertices"].withColumn("active", F.lit(True))
@@ -81,16 +90,16 @@ def propagate(
     def step(state: DataFrame, k: int, prep: dict) -> DataFrame:
         vs = state.select(*by, F.col("id").alias("src"), F.col("label").alias("sv"))
         vd = state.select(*by, F.col("id").alias("dst"), F.col("label").alias("dv"))
-        edges = prep["edges"]
+        edges = edges_by(prep, "src")
         if k > 1:
             # only edges touching a vertex that received a message last superstep
             active = state.where("active").select(*by, "id")
             edges = edges.join(
                 active.withColumnRenamed("id", "src"), [*by, "src"], "left_semi"
             ).unionByName(
-                edges.join(active.withColumnRenamed("id", "dst"), [*by, "dst"], "left_semi").join(
-                    active.withColumnRenamed("id", "src"), [*by, "src"], "left_anti"
-                )
+                edges_by(prep, "dst")
+                .join(active.withColumnRenamed("id", "dst"), [*by, "dst"], "left_semi")
+                .join(active.withColumnRenamed("id", "src"), [*by, "src"], "left_anti")
             )
         trip = edges.join(vs, [*by, "src"]).join(vd, [*by, "dst"])
         parts = []
@@ -115,20 +124,24 @@ def propagate(
     def stop(trace: list[dict], k: int) -> bool:
         return k >= 1 and trace[-1]["n_active"] == 0
 
-    return run_rounds(
-        spark,
-        job,
-        key,
-        initial,
-        step,
-        metrics,
-        stop,
-        max_rounds=max_iterations,
-        prepare={
-            "vertices": lambda: v0.groupBy(*by, "id").agg(F.min("label").alias("label")),
-            "edges": lambda: e0,
-        },
-    )
+    try:
+        return run_rounds(
+            spark,
+            job,
+            key,
+            initial,
+            step,
+            metrics,
+            stop,
+            max_rounds=max_iterations,
+            prepare={
+                "vertices": lambda: v0.groupBy(*by, "id").agg(F.min("label").alias("label")),
+                "edges": lambda: e0,
+            },
+        )
+    finally:
+        for df in cached.values():
+            df.unpersist()
 
 
 def _smaller_to_larger(mine: Column, other: Column) -> Column:
