@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import complete_vertices, endpoints, symmetrize
+from graphloom.operators.skew import hot_senders, salt_count, salt_edges, salt_senders
 from graphloom.state import RoundResult, fingerprint, plan_key, run_rounds
 
 Keys = Sequence[str]
@@ -90,15 +91,22 @@ def components_by_join_rounds(
     e0 = edges.select(*by, "src", "dst")
     key = fingerprint(plan_key(v0), plan_key(e0), by)
     cached: dict[str, DataFrame] = {}
+    n_salts = salt_count(spark)
+    hot: dict[str, DataFrame | None] = {}
 
-    def mirrored(prep: dict) -> DataFrame:
+    def offers(senders: DataFrame, prep: dict) -> DataFrame:
         # the edge list is the biggest input and is read every round: keep it
-        # hash-partitioned by sender, so a round shuffles only the senders
+        # hash-partitioned by sender (hot senders salted), so a round
+        # shuffles only the senders
         if "mirrored" not in cached:
-            cached["mirrored"] = (
-                prep["mirrored"].repartition(*by, "src").persist(StorageLevel.MEMORY_AND_DISK)
-            )
-        return cached["mirrored"]
+            hot["src"] = hot_senders(prep["mirrored"], by, "src", n_salts)
+            salted = salt_edges(prep["mirrored"], hot["src"], by, "src", "dst", n_salts)
+            cached["mirrored"] = salted.repartition(*by, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+        v = salt_senders(
+            senders.select(*by, F.col("id").alias("src"), "label"), hot["src"], by, "src", n_salts
+        )
+        sent = cached["mirrored"].join(v, [*by, "src", "salt"])
+        return min_messages(sent.select(*by, F.col("dst").alias("id"), F.col("label").alias("msg")), by)
 
     def initial(prep: dict) -> DataFrame:
         return prep["vertices"].select(*by, "id", "label", F.col("label").alias("prev"))
@@ -106,13 +114,12 @@ def components_by_join_rounds(
     def step(state: DataFrame, k: int, prep: dict) -> DataFrame:
         current = state.select(*by, "id", "label")
         if k == 1:
-            best = min_messages(neighbor_labels(current, mirrored(prep), by), by)
-            return lower_labels(current, best, by)
+            return lower_labels(current, offers(current, prep), by)
         # After round 1 every held vertex has a held neighbour, so nothing is
         # dropped any more, and a neighbour whose label did not change offers
         # nothing new: only vertices changed last round send offers.
         senders = state.where(F.col("label") != F.col("prev")).select(*by, "id", "label")
-        best = min_messages(neighbor_labels(senders, mirrored(prep), by), by)
+        best = offers(senders, prep)
         return current.join(best, [*by, "id"], "left").select(
             *by, "id", F.least("label", "msg").alias("label"), F.col("label").alias("prev")
         )

@@ -12,7 +12,9 @@ senders, one partially aggregated ``sum`` per target (a hot target is combined
 map-side before the shuffle), and one join back to the degree table. The
 distinct links are prepared once and cached hash-partitioned by source, the
 degrees cached hash-partitioned by page, so a round shuffles only the
-vertex-sized senders and sums. Rounds are written to the shared
+vertex-sized senders and sums. A source holding more links than an average
+partition is spread over all partitions by salting (see
+:mod:`graphloom.operators.skew`). Rounds are written to the shared
 checkpoint folder, which cuts the lineage and lets a stopped job resume.
 """
 
@@ -24,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphloom.operators.skew import hot_senders, salt_count, salt_edges, salt_senders
 from graphloom.state import RoundResult, fingerprint, plan_key, run_rounds
 
 Keys = Sequence[str]
@@ -117,11 +120,14 @@ def pagerank_rounds(
     one_minus, d = F.lit(1.0 - damping), F.lit(damping)
     cached: dict[str, DataFrame] = {}
 
+    n_salts = salt_count(spark)
+    hot: dict[str, DataFrame | None] = {}
+
     def links(prep: dict) -> DataFrame:
         if "links" not in cached:
-            cached["links"] = (
-                prep["links"].repartition(*by, "src").persist(StorageLevel.MEMORY_AND_DISK)
-            )
+            hot["src"] = hot_senders(prep["links"], by, "src", n_salts)
+            salted = salt_edges(prep["links"], hot["src"], by, "src", "dst", n_salts)
+            cached["links"] = salted.repartition(*by, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
         return cached["links"]
 
     def degrees(prep: dict) -> DataFrame:
@@ -137,12 +143,14 @@ def pagerank_rounds(
         return start.withColumn("prev", F.lit(None).cast("double")) if track else start
 
     def step(state: DataFrame, k: int, prep: dict) -> DataFrame:
+        prepared_links = links(prep)
         senders = state.where(F.col("deg").isNotNull()).select(
             *by, F.col("id").alias("src"), (F.col("rank") / F.col("deg")).alias("share")
         )
+        senders = salt_senders(senders, hot["src"], by, "src", n_salts)
         sums = (
-            links(prep)
-            .join(senders, [*by, "src"])
+            prepared_links
+            .join(senders, [*by, "src", "salt"])
             .groupBy(*by, F.col("dst").alias("id"))
             .agg(F.sum("share").alias("s"))
         )
