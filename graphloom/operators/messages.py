@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import triplets
+from graphloom.operators.skew import hot_senders, salt_count, salt_edges, salt_senders
 from graphloom.state import RoundResult, fingerprint, plan_key, run_rounds
 
 Keys = Sequence[str]
@@ -76,30 +77,41 @@ def propagate(
     e0 = edges.select(*by, "src", "dst")
     key = fingerprint(plan_key(v0), plan_key(e0), by, job)
     cached: dict[str, DataFrame] = {}
+    n_salts = salt_count(spark)
+    hot: dict[str, DataFrame | None] = {}
 
     def edges_by(prep: dict, end: str) -> DataFrame:
         # the edge list is read every superstep: keep one copy hash-partitioned
-        # by each end, so finding the active edges shuffles only the active set
+        # by each end (hot ends salted), so finding the active edges shuffles
+        # only the active set
         if end not in cached:
-            cached[end] = prep["edges"].repartition(*by, end).persist(StorageLevel.MEMORY_AND_DISK)
+            other = "dst" if end == "src" else "src"
+            hot[end] = hot_senders(prep["edges"], by, end, n_salts)
+            salted = salt_edges(prep["edges"], hot[end], by, end, other, n_salts)
+            cached[end] = salted.repartition(*by, end, "salt").persist(StorageLevel.MEMORY_AND_DISK)
         return cached[end]
 
+    def touching(prep: dict, vertices: DataFrame, end: str) -> DataFrame:
+        """Edges whose ``end`` is one of ``vertices`` (by..., id)."""
+        edges = edges_by(prep, end)
+        keys = salt_senders(vertices.withColumnRenamed("id", end), hot[end], by, end, n_salts)
+        return edges.join(keys, [*by, end, "salt"], "left_semi").drop("salt")
+
     def initial(prep: dict) -> DataFrame:
         return prep["vertices"].withColumn("active", F.lit(True))
 
     def step(state: DataFrame, k: int, prep: dict) -> DataFrame:
         vs = state.select(*by, F.col("id").alias("src"), F.col("label").alias("sv"))
         vd = state.select(*by, F.col("id").alias("dst"), F.col("label").alias("dv"))
-        edges = edges_by(prep, "src")
-        if k > 1:
+        if k == 1:
+            edges = edges_by(prep, "src").drop("salt")
+        else:
             # only edges touching a vertex that received a message last superstep
             active = state.where("active").select(*by, "id")
-            edges = edges.join(
-                active.withColumnRenamed("id", "src"), [*by, "src"], "left_semi"
-            ).unionByName(
-                edges_by(prep, "dst")
-                .join(active.withColumnRenamed("id", "dst"), [*by, "dst"], "left_semi")
-                .join(active.withColumnRenamed("id", "src"), [*by, "src"], "left_anti")
+            edges = touching(prep, active, "src").unionByName(
+                touching(prep, active, "dst").join(
+                    active.withColumnRenamed("id", "src"), [*by, "src"], "left_anti"
+                )
             )
         trip = edges.join(vs, [*by, "src"]).join(vd, [*by, "dst"])
         parts = []

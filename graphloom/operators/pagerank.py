@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.operators.skew import hot_senders, salt_count, salt_edges, salt_senders
+from graphloom.operators.skew import hot_keys, salt_count, salt_edges, salt_senders
 from graphloom.state import RoundResult, fingerprint, plan_key, run_rounds
 
 Keys = Sequence[str]
@@ -125,7 +125,9 @@ def pagerank_rounds(
 
     def links(prep: dict) -> DataFrame:
         if "links" not in cached:
-            hot["src"] = hot_senders(prep["links"], by, "src", n_salts)
+            # out-degrees count each source's distinct links: no second pass over the links
+            per_source = prep["degrees"].select(*by, F.col("id").alias("src"), F.col("deg").alias("n"))
+            hot["src"] = hot_keys(per_source, by, "src", n_salts)
             salted = salt_edges(prep["links"], hot["src"], by, "src", "dst", n_salts)
             cached["links"] = salted.repartition(*by, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
         return cached["links"]

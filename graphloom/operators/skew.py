@@ -35,8 +35,14 @@ def salt_count(spark) -> int:
 def hot_senders(edges: DataFrame, by: Keys, key: str, n_salts: int) -> DataFrame | None:
     """Senders ``(by..., key)`` with more than ``1 / n_salts`` of all edges, as a
     small local table, or None when there is none (one aggregation decides)."""
-    by = list(by)
     per_key = edges.groupBy(*by, key).agg(F.count(F.lit(1)).alias("n"))
+    return hot_keys(per_key, by, key, n_salts)
+
+
+def hot_keys(per_key: DataFrame, by: Keys, key: str, n_salts: int) -> DataFrame | None:
+    """Like :func:`hot_senders`, from edge counts per sender already at hand
+    (``by..., key, n``)."""
+    by = list(by)
     stats = per_key.agg(F.sum("n").alias("total"), F.max("n").alias("top")).first()
     total, top = stats["total"] or 0, stats["top"] or 0
     if n_salts <= 1 or top * n_salts <= total:
@@ -44,7 +50,7 @@ def hot_senders(edges: DataFrame, by: Keys, key: str, n_salts: int) -> DataFrame
     # at most n_salts rows: each holds more than total / n_salts edges
     rows = per_key.where(F.col("n") * n_salts > total).select(*by, key).collect()
     schema = per_key.select(*by, key).schema
-    return edges.sparkSession.createDataFrame(rows, schema)
+    return per_key.sparkSession.createDataFrame(rows, schema)
 
 
 def _flag(df: DataFrame, hot: DataFrame, by: Keys, key: str) -> DataFrame:

@@ -2,6 +2,7 @@
 results stay those of the plain round rules."""
 
 from graphloom.operators import components as C
+from graphloom.operators import messages as M
 from graphloom.operators import pagerank as P
 from graphloom.operators.skew import hot_senders, salt_count
 
@@ -55,3 +56,18 @@ def test_join_method_with_hot_vertex(spark):
     got = {r["id"]: r["label"] for r in C.components_by_join(spark, vertices, edges, job="skew-join").collect()}
     want = {v: 400 if v in (400, 401) else 500 if v in (500, 501) else 0 for v in ids}
     assert got == want
+
+
+def test_message_passing_with_hot_vertex(spark):
+    links = _hub_links()
+    edges = spark.createDataFrame(links, "src long, dst long")
+    ids = sorted({v for e in links for v in e})
+    # seeds: every vertex its own id, except the hub's far member 300 seeded lowest
+    seeds = spark.createDataFrame([(v, -1 if v == 300 else v) for v in ids], "id long, label long")
+    got = {r["id"]: r["label"] for r in M.components_by_messages(spark, seeds, edges, job="skew-messages").collect()}
+    want = {v: 400 if v in (400, 401) else 500 if v in (500, 501) else -1 for v in ids}
+    assert got == want
+    # the reversed graph makes the hub a hot receiver instead
+    reversed_edges = edges.select(edges["dst"].alias("src"), edges["src"].alias("dst"))
+    got = {r["id"]: r["label"] for r in M.components_by_messages(spark, seeds, reversed_edges, job="skew-messages-rev").collect()}
+    assert got == want
