@@ -18,6 +18,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -117,28 +118,37 @@ class WaveletMatrix:
 class Encoder:
     """Encodes texts with a vocabulary file of the ``tokenizers`` library.
 
-    The vocabulary splits at white space before anything else, so a text's
-    ids are those of its space-separated parts one after another. Each
-    distinct part is encoded once and remembered.
+    The vocabulary splits at white space before anything else, and between a
+    letter and the punctuation behind it. So a text's ids are those of its
+    words one after another, and each distinct word is encoded once and
+    remembered, as the bytes of its ids.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
-        self.known: dict[str, int] = {}
-        self.parts: list[np.ndarray] = []
-
-    def encode(self, text: str | None) -> np.ndarray:
-        words = (text or "").replace("\n", " ").split(" ")
-        if len(self.known) > self.remembered:
-            self.known, self.parts = {}, []
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = len(self.parts)
-            self.parts.append(np.array(found.ids, np.uint32))
-        parts = self.parts
-        return np.concatenate([parts[k] for k in map(self.known.__getitem__, words)])
+        self.known: dict[str, bytes] = {}
+
+    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of each word. What is remembered are words without the
+        punctuation behind them."""
+        bare = {w: b if (b := w.rstrip(".,;:!?"))[-1:].isalpha() else w for w in words}
+        parts = {*bare.values(), "", *(w[len(b) :] for w, b in bare.items())}
+        if len(self.known) > self.remembered:  # frequent words are among the present ones
+            self.known = {p: self.known[p] for p in parts.intersection(self.known)}
+        new = list(parts.difference(self.known))
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(new, encoded, strict=True))
+        return {w: self.known[b] + self.known[w[len(b) :]] for w, b in bare.items()}
+
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        for k in range(0, len(texts), 1000):
+            split = [(text or "").replace("\n", " ").split(" ") for text in texts[k : k + 1000]]
+            ids = self._encode_words(set(chain.from_iterable(split)))
+            for words in split:
+                yield np.frombuffer(b"".join(map(ids.__getitem__, words)), np.uint32)
 
 
 @lru_cache(maxsize=1)
@@ -181,9 +191,10 @@ def write_shards(
         encoder, end = _encoder(vocabulary), np.array([end_id], np.uint32)
         seq, size, doc_ids, parts = 0, 0, [], []
         for batch in batches:
-            for own, words in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
+            texts = batch["text"].where(batch["text"].notna(), None).tolist()
+            for own, ids in zip(batch["doc_id"].astype(object), encoder.encode(texts), strict=True):
                 doc_ids.append(None if pd.isna(own) else int(own))
-                parts.append(np.concatenate([encoder.encode(words), end]))
+                parts.append(np.concatenate([ids, end]))
                 size += len(parts[-1])
                 if size >= shard_ids:
                     yield pack(seq, doc_ids, parts)

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from graphloom.llm.token_shards import VOCABULARY, Encoder, WaveletMatrix, read_shards, write_shards
+from tests.llm.conftest import prose
 
 
 def test_wavelet_matrix_answers_like_a_list():
@@ -45,5 +46,5 @@ def test_files_hold_what_the_vocabulary_gives(spark, make_docs, odd_texts, tmp_p
 def test_forgetting_parts_changes_nothing():
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     small, large = Encoder(path, remembered=2), Encoder(path)
-    for text in ("one two three", "four two one", "", "one"):
-        assert small.encode(text).tolist() == large.encode(text).tolist()
+    for texts in (["one two three", None], ["four two one", ""], ["one"]):
+        assert [i.tolist() for i in small.encode(texts)] == [i.tolist() for i in large.encode(texts)]
