@@ -129,6 +129,22 @@ class Encoder:
 
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
         self.known: dict[str, bytes] = {}
+        words = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(words.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in words.items() if token.endswith("</w>")]] = True
+
+    def _encode_parts(self, parts: list[str]) -> Iterator[bytes]:
+        """The ids of each part. Plain words are encoded as one text, whose
+        ids tell where words end: that takes half the time."""
+        if all(map(str.isalpha, parts)):
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(parts):  # some letters fall apart in lower case
+                raw, at = ids.tobytes(), [0, *(4 * ends).tolist()]
+                yield from (raw[a:b] for a, b in zip(at, at[1:]))
+                return
+        for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False):
+            yield np.array(found.ids, np.uint32).tobytes()
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
         """The ids of each word. What is remembered are words without the
@@ -137,9 +153,10 @@ class Encoder:
         parts = {*bare.values(), "", *(w[len(b) :] for w, b in bare.items())}
         if len(self.known) > self.remembered:  # frequent words are among the present ones
             self.known = {p: self.known[p] for p in parts.intersection(self.known)}
-        new = list(parts.difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(new, encoded, strict=True))
+        new = sorted(parts.difference(self.known), key=str.isalpha)
+        other = sum(not p.isalpha() for p in new)
+        for a, b in [(0, other), *((k, k + 2000) for k in range(other, len(new), 2000))]:
+            self.known.update(zip(new[a:b], self._encode_parts(new[a:b]), strict=True))
         return {w: self.known[b] + self.known[w[len(b) :]] for w, b in bare.items()}
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
