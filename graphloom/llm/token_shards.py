@@ -129,6 +129,7 @@ class Encoder:
 
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         words = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(words.values(), default=0) + 1, bool)
         self.ends_word[[i for token, i in words.items() if token.endswith("</w>")]] = True
@@ -146,26 +147,33 @@ class Encoder:
         for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False):
             yield np.array(found.ids, np.uint32).tobytes()
 
-    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of each word. What is remembered are words without the
-        punctuation behind them."""
-        bare = {w: b if (b := w.rstrip(".,;:!?"))[-1:].isalpha() else w for w in words}
-        parts = {*bare.values(), "", *(w[len(b) :] for w, b in bare.items())}
+    def _learn(self, words: set[str]) -> None:
+        """Make sure that all ``words`` are known. Their parts are remembered
+        too: words without the punctuation behind them, and the punctuation."""
         if len(self.known) > self.remembered:  # frequent words are among the present ones
-            self.known = {p: self.known[p] for p in parts.intersection(self.known)}
-        new = sorted(parts.difference(self.known), key=str.isalpha)
+            self.known = {w: self.known[w] for w in words.intersection(self.known)}
+        missing = words.difference(self.known)
+        bare = {w: b for w in missing if (b := w.rstrip(".,;:!?")) != w and b[-1:].isalpha()}
+        parts = missing.difference(bare).union(bare.values(), (w[len(b) :] for w, b in bare.items()))
+        if len(self.parts) > self.remembered:
+            self.parts = {}
+        new = sorted((p for p in parts if p not in self.parts and p not in self.known), key=str.isalpha)
         other = sum(not p.isalpha() for p in new)
         for a, b in [(0, other), *((k, k + 2000) for k in range(other, len(new), 2000))]:
-            self.known.update(zip(new[a:b], self._encode_parts(new[a:b]), strict=True))
-        return {w: self.known[b] + self.known[w[len(b) :]] for w, b in bare.items()}
+            self.parts.update(zip(new[a:b], self._encode_parts(new[a:b]), strict=True))
+
+        def ids(part: str) -> bytes:
+            return self.parts[part] if part in self.parts else self.known[part]
+
+        self.known |= {w: ids(bare[w]) + ids(w[len(bare[w]) :]) if w in bare else ids(w) for w in missing}
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         for k in range(0, len(texts), 1000):
             split = [(text or "").replace("\n", " ").split(" ") for text in texts[k : k + 1000]]
-            ids = self._encode_words(set(chain.from_iterable(split)))
+            self._learn(set(chain.from_iterable(split)))
             for words in split:
-                yield np.frombuffer(b"".join(map(ids.__getitem__, words)), np.uint32)
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
 
 
 @lru_cache(maxsize=1)
