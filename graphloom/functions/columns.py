@@ -34,7 +34,7 @@ def edge_tokens(line: str | Column) -> Column:
 
 def is_long_token(token: Column) -> Column:
     """True when the token is an optionally signed decimal 64-bit integer."""
-    return token.rlike("^[+-]?[0-9]+$") & token.try_cast("bigint").isNotNull()
+    return token.rlike(r"^[+-]?[0-9]+\z") & token.try_cast("bigint").isNotNull()
 
 
 def parse_long(token: Column) -> Column:

@@ -78,7 +78,7 @@ def components_by_join_rounds(
     vertices: DataFrame,
     edges: DataFrame,
     by: Keys = (),
-    max_iterations: int = 1000,
+    max_iterations: int | None = None,
     job: str = "components-join",
     keep_rounds: str = "last",
 ) -> RoundResult:
@@ -160,7 +160,7 @@ def components_by_join(
     edges: DataFrame,
     missing_label: int | None = MISSING_LABEL,
     by: Keys = (),
-    max_iterations: int = 1000,
+    max_iterations: int | None = None,
     job: str = "components-join",
 ) -> DataFrame:
     """Label components with the join method: ``(by..., id, label)``.
@@ -177,23 +177,24 @@ def components_by_join(
 # --- star contraction ------------------------------------------------------------------------
 
 
-def _large_star(pairs: DataFrame, by: list[str]) -> DataFrame:
+def _with_minimum(pairs: DataFrame, end: str, hot: DataFrame | None, by: list[str], n_salts: int) -> DataFrame:
+    """``pairs`` plus ``m``, the smallest ``lo`` that the vertex at ``end`` is
+    the ``hi`` of (null if none). The pairs of a hot vertex are spread by salt."""
+    other = "hi" if end == "lo" else "lo"
+    mins = pairs.groupBy(*by, F.col("hi").alias(end)).agg(F.min("lo").alias("m"))
+    salted = salt_edges(pairs, hot, by, end, other, n_salts)
+    return salted.join(salt_senders(mins, hot, by, end, n_salts), [*by, end, "salt"], "left").drop("salt")
+
+
+def _large_star(pairs: DataFrame, by: list[str], hot: DataFrame | None, n_salts: int) -> DataFrame:
     """Link every larger neighbour of ``u`` to the minimum of ``u`` and its neighbours."""
-    nbrs = pairs.select(*by, F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
-        pairs.select(*by, F.col("lo").alias("u"), F.col("hi").alias("v"))
-    )
-    mins = nbrs.groupBy(*by, "u").agg(F.min("v").alias("m"))
-    return (
-        nbrs.where(F.col("v") > F.col("u"))
-        .join(mins, [*by, "u"])
-        .select(*by, F.col("v").alias("hi"), F.least("m", "u").alias("lo"))
-    )
+    known = _with_minimum(pairs, "lo", hot, by, n_salts)
+    return known.select(*by, "hi", F.coalesce("m", "lo").alias("lo"))
 
 
-def _small_star(pairs: DataFrame, by: list[str]) -> DataFrame:
+def _small_star(pairs: DataFrame, by: list[str], hot: DataFrame | None, n_salts: int) -> DataFrame:
     """Link ``u`` and its smaller neighbours to the smallest of them."""
-    mins = pairs.groupBy(*by, "hi").agg(F.min("lo").alias("m"))
-    linked = pairs.join(mins, [*by, "hi"]).select(
+    linked = _with_minimum(pairs, "hi", hot, by, n_salts).select(
         *by,
         F.inline(
             F.array(
@@ -222,7 +223,7 @@ def contraction_rounds(
     spark: SparkSession,
     edges: DataFrame,
     by: Keys = (),
-    max_iterations: int = 200,
+    max_iterations: int | None = None,
     job: str = "components-star",
 ) -> RoundResult:
     """Alternate large-star and small-star until the edge set stops changing.
@@ -231,10 +232,11 @@ def contraction_rounds(
     also computes the pair count and an order-free checksum of the pairs; a
     round that leaves both unchanged is confirmed with the exact star test
     (:func:`is_star_forest`) before the loop ends, so the answer never rests
-    on the checksum alone. A round is five shuffles: two min-aggregations, two
-    joins and one distinct.
+    on the checksum alone. As a component contracts, its pairs gather on its
+    smallest id; such hubs are salted over all tasks.
     """
     by = list(by)
+    n_salts = salt_count(spark)
     e0 = edges.select(*by, "src", "dst")
     key = fingerprint(plan_key(e0), by)
 
@@ -246,7 +248,9 @@ def contraction_rounds(
         )
 
     def step(state: DataFrame, k: int, prep: dict) -> DataFrame:
-        return _small_star(_large_star(state, by), by).distinct()
+        # the large star keeps each pair's ``hi``, so its hot ones are known from the state
+        hot = {end: hot_senders(state, by, end, n_salts) for end in ("lo", "hi")}
+        return _small_star(_large_star(state, by, hot["lo"], n_salts), by, hot["hi"], n_salts).distinct()
 
     def metrics(k: int) -> dict:
         return {
@@ -278,7 +282,7 @@ def connected_components(
     edges: DataFrame,
     vertices: DataFrame | None = None,
     by: Keys = (),
-    max_iterations: int = 200,
+    max_iterations: int | None = None,
     job: str = "components-star",
 ) -> DataFrame:
     """Label every vertex with the smallest id in its connected component.

@@ -60,7 +60,7 @@ def propagate(
     merge: Callable[[Column], Column],
     update: Callable[[Column, Column], Column],
     by: Keys = (),
-    max_iterations: int = 1000,
+    max_iterations: int | None = None,
     job: str = "propagate",
 ) -> RoundResult:
     """Spread values along edges until a superstep sends no message.
@@ -166,7 +166,7 @@ def components_by_messages(
     vertices: DataFrame,
     edges: DataFrame,
     by: Keys = (),
-    max_iterations: int = 1000,
+    max_iterations: int | None = None,
     job: str = "components-messages",
 ) -> DataFrame:
     """Every vertex gets the smallest seed label in its component: ``(id, label)``.
@@ -195,7 +195,7 @@ def propagate_max_label(
     vertices: DataFrame,
     edges: DataFrame,
     by: Keys = (),
-    max_iterations: int = 1000,
+    max_iterations: int | None = None,
     job: str = "propagate-max",
 ) -> DataFrame:
     """Every vertex gets the largest label in its component, spread with

@@ -74,7 +74,9 @@ def salt_senders(
 ) -> DataFrame:
     """``senders`` plus ``salt``: hot senders once per salt, the rest with 0."""
     if hot is None:
-        return senders.withColumn("salt", F.lit(0))
+        # always 0, but no literal: the optimizer would take a literal out of the
+        # join keys, and edges kept partitioned by key and salt would be shuffled again
+        return senders.withColumn("salt", F.pmod(F.hash(key), F.lit(1)))
     every = F.sequence(F.lit(0), F.lit(n_salts - 1))
     return _flag(senders, hot, by, key).select(
         *senders.columns,

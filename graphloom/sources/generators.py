@@ -99,10 +99,12 @@ def _draws(runs: DataFrame, start: str, stop: str, n_chunks: int) -> DataFrame:
 
 def power_of_two(n: Column) -> Column:
     """``n`` rounded up to a power of two (at least 2)."""
-    return F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(n, F.lit(2))))).cast("bigint")
+    # the binary digits of n - 1 tell the power exactly, which a logarithm would not
+    digits = F.length(F.bin(F.greatest(n, F.lit(2)) - 1))
+    return F.pow(F.lit(2.0), digits).cast("bigint")
 
 
-def generate_edges(runs: DataFrame, model: str = "rmat", max_rounds: int = 20) -> DataFrame:
+def generate_edges(runs: DataFrame, model: str = "rmat") -> DataFrame:
     """Exactly ``m`` distinct directed pairs per run.
 
     ``runs`` has ``run_id``, ``n`` (requested vertices), ``m`` (edges) and
@@ -123,7 +125,7 @@ def generate_edges(runs: DataFrame, model: str = "rmat", max_rounds: int = 20) -
     max_levels = max((int(r["N"]).bit_length() - 2 for r in runs_info), default=1)
     pieces: list[DataFrame] = []
     spark = runs.sparkSession
-    for _ in range(max_rounds):
+    while True:
         ranges = spark.createDataFrame(
             [(rid, lo, hi) for rid, (lo, hi) in plan.items() if hi > lo],
             "run_id int, lo bigint, hi bigint",
@@ -145,7 +147,6 @@ def generate_edges(runs: DataFrame, model: str = "rmat", max_rounds: int = 20) -
         plan = {
             rid: (plan[rid][1], plan[rid][1] + 2 * (m - have.get(rid, 0)) + 1000) for rid, m in short.items()
         }
-    raise RuntimeError("could not draw enough distinct pairs")
 
 
 def _first_m(firsts: DataFrame, spec: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -106,8 +107,30 @@ def fingerprint(*parts: object) -> str:
 
 
 def plan_key(df: DataFrame) -> str:
-    """Identifies a DataFrame's logical plan (same query over the same source)."""
-    return str(df.semanticHash())
+    """Identifies what a DataFrame computes and from which input.
+
+    The key of a query over files is made of its logical plan and each file's
+    path, size and modification time, so it is the same after a restart and
+    another one once the input changes. Data that is not in files (rows handed
+    over by the program) is only known within the session.
+    """
+    spark = df.sparkSession
+    fields = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(fields, None)
+    spark.conf.set(fields, "100000")
+    try:
+        plan = df._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.unset(fields) if before is None else spark.conf.set(fields, before)
+    files = sorted(df.inputFiles())
+    if not files or re.search(r"LocalRelation|LogicalRDD|LogicalQueryStage", plan):
+        return str(df.semanticHash())
+    versions = []
+    for path in files:
+        fs, hadoop_path = _file_system(spark, path)
+        status = fs.getFileStatus(hadoop_path)
+        versions.append((path, status.getLen(), status.getModificationTime()))
+    return fingerprint(re.sub(r"#\d+L?", "", plan), versions)
 
 
 @dataclass
@@ -127,8 +150,8 @@ class RoundStore:
 
     Layout: ``rounds/attempt=<a>/round=<k>`` holds each round's rows,
     ``prepared/attempt=<a>/<name>`` the loop's fixed inputs and ``progress``
-    one row per finished attempt. A round counts as committed once its files
-    are visible, which Spark's output commit makes happen all at once.
+    one row per finished attempt. A round counts as committed once Spark's
+    output commit has left its ``_SUCCESS`` file.
     An attempt that finished is never resumed: running the loop again starts
     the next attempt. An attempt that stopped part-way resumes from its last
     committed round.
@@ -156,6 +179,7 @@ class RoundStore:
             for part in path.split("/"):
                 if part.startswith("round="):
                     found.add(int(part[len("round="):]))
+        found = {k for k in found if path_exists(self.spark, f"{self.round_path(k)}/_SUCCESS")}
         if not found:
             return []
         newest = max(found)
@@ -209,7 +233,7 @@ def run_rounds(
     step: Callable[[DataFrame, int, dict], DataFrame],
     metrics: Callable[[int], Mapping[str, Column]],
     stop: Callable[[list[dict], int], bool],
-    max_rounds: int,
+    max_rounds: int | None,
     prepare: Mapping[str, Callable[[], DataFrame]] | None = None,
     fail_at_limit: bool = True,
     confirm: Callable[[DataFrame], bool] | None = None,
@@ -237,11 +261,13 @@ def run_rounds(
     trace = [dict(store.restat(k, metrics(k)), round=k) for k in store.committed]
     resumed_from = trace[-1]["round"] if trace else None
     prepared: dict[str, DataFrame] = {}
+    own: list[str] = []
     for name, build in (prepare or {}).items():
         path = store.prepared_path(name)
-        df = try_read_parquet(spark, path) if trace else None
+        df = try_read_parquet(spark, path) if trace and path_exists(spark, f"{path}/_SUCCESS") else None
         if df is None:
             build().write.mode("overwrite").parquet(path)
+            own.append(path)
             df = spark.read.parquet(path)
         prepared[name] = df
     if not trace:
@@ -252,7 +278,7 @@ def run_rounds(
     state = store.read_round(k)
     schema = state.schema
     while not (stop(trace, k) and (confirm is None or confirm(state))):
-        if k >= max_rounds:
+        if max_rounds is not None and k >= max_rounds:
             if fail_at_limit:
                 raise RuntimeError(f"{job}: no convergence after {max_rounds} rounds")
             break
@@ -265,6 +291,8 @@ def run_rounds(
             # the next step nor by a restart (which restats the last two)
             remove_own_folder(spark, store.round_path(k - 2))
     store.finish(trace)
+    for path in own:  # only the loop itself reads them
+        remove_own_folder(spark, path)
     return RoundResult(
         state=state, trace=trace, rounds=k, resumed_from=resumed_from, folder=store.root
     )

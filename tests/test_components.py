@@ -5,9 +5,11 @@ import random
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from graphloom.operators import components as C
 from graphloom.operators import messages as M
+from graphloom.operators import skew
 from graphloom.operators.graph import complete_vertices, range_vertices
 
 MAX_ID = 2**63 - 1
@@ -115,7 +117,6 @@ def test_grouped_graphs_do_not_mix(spark):
 
 def test_resume_after_stop(spark):
     from graphloom.state import fingerprint, run_rounds
-    from pyspark.sql import functions as F
 
     key = fingerprint("resume-test", random.random())
     calls = []
@@ -140,3 +141,50 @@ def test_resume_after_stop(spark):
     assert {r["k"] for r in result.state.collect()} == {5}
     fresh = run_rounds(spark, "resume-test", key, initial, step, metrics, lambda t, k: k >= 5, 10)
     assert fresh.resumed_from is None
+
+
+def test_resume_in_another_process_and_with_changed_input(spark, tmp_path):
+    """The key of a loop over files survives a restart and follows the files."""
+    import subprocess
+    import sys
+
+    from graphloom.state import plan_key
+
+    path = str(tmp_path / "links")
+    spark.range(5).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")).write.parquet(path)
+    key = plan_key(spark.read.parquet(path).where("src > 1"))
+    code = (
+        "from pyspark.sql import SparkSession; from graphloom.state import plan_key;"
+        "s = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate();"
+        f"print('KEY', plan_key(s.read.parquet({path!r}).where('src > 1')))"
+    )
+    said = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300).stdout
+    assert f"KEY {key}" in said
+    spark.range(9).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")).write.mode("overwrite").parquet(path)
+    assert plan_key(spark.read.parquet(path).where("src > 1")) != key
+
+
+def test_half_written_round_is_ignored(spark):
+    import os
+
+    from graphloom.state import RoundStore
+
+    store = RoundStore(spark, "half-written", str(random.random()))
+    for k in (0, 1):
+        spark.range(4).write.parquet(store.round_path(k))
+    os.rename(f"{store.round_path(1)}/_SUCCESS", f"{store.round_path(1)}/_gone")
+    assert store._committed_rounds() == [0]
+
+
+def test_hub_of_a_star_is_spread(spark):
+    """No task of a contraction round joins the whole star."""
+    n = 40_000
+    pairs = spark.range(1, n).select(F.col("id").alias("hi"), F.lit(0).cast("long").alias("lo"))
+    n_salts = skew.salt_count(spark)
+    hot = skew.hot_senders(pairs, [], "lo", n_salts)
+    known = C._with_minimum(pairs, "lo", hot, [], n_salts)
+    assert known.count() == n - 1
+    salted = skew.salt_edges(pairs, hot, [], "lo", "hi", n_salts).groupBy("salt").count().collect()
+    assert max(r["count"] for r in salted) < 2 * n / n_salts
+    labels = C.connected_components(spark, pairs.select(F.col("hi").alias("src"), F.col("lo").alias("dst")))
+    assert labels.where("label <> 0").count() == 0

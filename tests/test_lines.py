@@ -84,3 +84,16 @@ def test_text_files_round_trip(spark, tmp_path):
     edges.write_text("236 186\n122 285\n186 236\n")
     got = sorted(tuple(r) for r in L.read_edges(spark, str(edges)).collect())
     assert got == [(122, 285), (186, 236), (236, 186)]
+
+
+def test_integers_and_powers_of_two(spark):
+    from pyspark.sql import functions as F
+
+    from graphloom.functions.columns import is_long_token
+    from graphloom.sources.generators import power_of_two
+
+    tokens = spark.createDataFrame([("12",), ("-3",), ("2\r",), ("2\n",), ("",)], "t string")
+    assert [r[0] for r in tokens.select(is_long_token(F.col("t"))).collect()] == [True, True, False, False, False]
+    sizes = [1, 2, 3, 4, 5, 2**29, 2**29 + 1, 2**31, 2**39, 2**47]
+    found = spark.createDataFrame([(n,) for n in sizes], "n long").select(power_of_two(F.col("n"))).collect()
+    assert [r[0] for r in found] == [2, 2, 4, 4, 8, 2**29, 2**30, 2**31, 2**39, 2**47]
