@@ -31,6 +31,8 @@ END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 #: A shard is closed once it holds this many ids.
 SHARD_IDS = 2_000_000
+#: What may follow a word directly and is encoded apart from it.
+PUNCTUATION = ".,;:!?%#&$*)]}"
 SHARD = "first_doc long, seq int, n_ids long, doc_ids array<long>, lengths array<long>, planes binary, ones binary"
 
 
@@ -45,10 +47,11 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         n, levels = len(ids), max(1, int(ids.max(initial=0)).bit_length())
+        ids = ids.astype(np.uint16 if levels <= 16 else np.uint32)
         words = n // 64 + 1
         planes, ones = np.zeros((levels, words * 8), np.uint8), np.zeros((levels, words + 1), np.uint32)
         for level in range(levels):
-            bit = (ids >> (levels - 1 - level)) & 1 == 1
+            bit = (ids & (1 << (levels - 1 - level))).astype(bool)
             packed = np.packbits(bit, bitorder="little")
             planes[level, : len(packed)] = packed
             np.cumsum(np.bitwise_count(planes[level].view(np.uint64)), out=ones[level, 1:])
@@ -105,14 +108,15 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, from the last plane back to the first."""
-        values = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        values = np.zeros(self.n, kind)
         for level in reversed(range(len(self.planes))):
             bit = np.unpackbits(self.planes[level], count=self.n, bitorder="little").view(bool)
             previous = np.empty_like(values)
             previous[~bit] = values[: self.zeros[level]]
-            previous[bit] = values[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            previous[bit] = values[self.zeros[level] :] | kind(1 << (len(self.planes) - 1 - level))
             values = previous
-        return values
+        return values.astype(np.uint32)
 
 
 class Encoder:
@@ -153,7 +157,8 @@ class Encoder:
         if len(self.known) > self.remembered:  # frequent words are among the present ones
             self.known = {w: self.known[w] for w in words.intersection(self.known)}
         missing = words.difference(self.known)
-        bare = {w: b for w in missing if (b := w.rstrip(".,;:!?")) != w and b[-1:].isalpha()}
+        # a last letter like the dotted capital I ends in a mark once in lower case, which joins the punctuation
+        bare = {w: b for w in missing if (b := w.rstrip(PUNCTUATION)) != w and b[-1:].lower()[-1:].isalpha()}
         parts = missing.difference(bare).union(bare.values(), (w[len(b) :] for w, b in bare.items()))
         if len(self.parts) > self.remembered:
             self.parts = {}

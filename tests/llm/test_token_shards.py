@@ -43,6 +43,15 @@ def test_files_hold_what_the_vocabulary_gives(spark, make_docs, odd_texts, tmp_p
     assert [r["start"] for r in sorted(read_shards(spark, str(tmp_path / "c")).collect(), key=lambda r: r["start"])] == [0, 2, 4]
 
 
+def test_words_split_where_the_vocabulary_splits_them():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    texts = ["aİ! İ, Aß#", "well%%% (really)] it's) <|endoftext|>. x'", "क़* ΑΣ; 3) é&", "plain Words, only"]
+    expected = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+    assert [i.tolist() for i in Encoder(path).encode(texts)] == expected
+
+
 def test_forgetting_parts_changes_nothing():
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     small, large = Encoder(path, remembered=2), Encoder(path)
