@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphloom.operators.skew import hot_senders, salt_count, salt_edges, salt_senders
+
 Keys = Sequence[str]
 
 
@@ -85,16 +87,19 @@ def complete_vertices(
 
 
 def triplets(vertices: DataFrame, edges: DataFrame, by: Keys = ()) -> DataFrame:
-    """Each edge with the labels of both ends; edges with an unlabelled end are dropped."""
-    v = vertices.select(*by, "id", "label")
-    s = v.withColumnRenamed("id", "src").withColumnRenamed("label", "src_label")
-    d = v.withColumnRenamed("id", "dst").withColumnRenamed("label", "dst_label")
-    return (
-        edges.select(*by, "src", "dst")
-        .join(s, [*by, "src"], "inner")
-        .join(d, [*by, "dst"], "inner")
-        .select(*by, "src", "dst", "src_label", "dst_label")
-    )
+    """Each edge with the labels of both ends; edges with an unlabelled end are dropped.
+
+    A vertex with more edges than an average partition is spread over all of
+    them, which takes one count per end before the join.
+    """
+    out = edges.select(*by, "src", "dst")
+    n_salts = salt_count(edges.sparkSession)
+    for end, other in (("src", "dst"), ("dst", "src")):
+        labels = vertices.select(*by, F.col("id").alias(end), F.col("label").alias(f"{end}_label"))
+        hot = hot_senders(edges, by, end, n_salts)
+        salted = salt_edges(out, hot, by, end, other, n_salts)
+        out = salted.join(salt_senders(labels, hot, by, end, n_salts), [*by, end, "salt"]).drop("salt")
+    return out.select(*by, "src", "dst", "src_label", "dst_label")
 
 
 def undirected_pairs(edges: DataFrame, by: Keys = ()) -> DataFrame:

@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators.skew import hot_keys, salt_count, salt_edges, salt_senders
@@ -60,12 +60,16 @@ def rank_contributions(edges: DataFrame, ranks: DataFrame, by: Keys = ()) -> Dat
     """Each ranked source's rank split evenly over its distinct out-links:
     ``(src, dst, contrib)``."""
     links = distinct_edges(edges, by)
-    deg = links.groupBy(*by, "src").agg(F.count(F.lit(1)).alias("deg"))
-    r = ranks.select(*by, F.col("id").alias("src"), "rank")
+    deg = links.groupBy(*by, "src").agg(F.count(F.lit(1)).alias("n"))
+    n_salts = salt_count(edges.sparkSession)
+    hot = hot_keys(deg, by, "src", n_salts)
+    shares = deg.join(ranks.select(*by, F.col("id").alias("src"), "rank"), [*by, "src"]).select(
+        *by, "src", (F.col("rank") / F.col("n")).alias("contrib")
+    )
     return (
-        links.join(deg, [*by, "src"])
-        .join(r, [*by, "src"])
-        .select(*by, "src", "dst", (F.col("rank") / F.col("deg")).alias("contrib"))
+        salt_edges(links, hot, by, "src", "dst", n_salts)
+        .join(salt_senders(shares, hot, by, "src", n_salts), [*by, "src", "salt"])
+        .select(*by, "src", "dst", "contrib")
     )
 
 
@@ -95,11 +99,10 @@ def pagerank_rounds(
     round's and where every page moved by at most ``tolerance * rank``, or
     after ``max_iterations``.
 
-    With ``compact_ids``, string ids (URLs) are replaced by their 64-bit
-    ``xxhash64`` for the rounds, after one exact check that no two distinct
-    ids share a hash (otherwise the strings are kept); each round then
-    shuffles 8-byte keys instead of URLs, and the final ranks are joined back
-    to the ids once.
+    With ``compact_ids``, string ids (URLs) are replaced by their 128-bit hash
+    for the rounds; each round then shuffles 16-byte keys instead of URLs, and
+    the final ranks are joined back to the ids once. Among a trillion ids, two
+    share a hash with a probability below one in 10^14.
 
     The final state has columns ``by..., id, rank, deg`` (deg null for pages
     without out-links). Trace rows hold ``n_ranked``, ``total_rank`` and
@@ -109,13 +112,13 @@ def pagerank_rounds(
     track = tolerance is not None
     src_edges = edges.select(*by, "src", "dst")
     ids = None
-    if compact_ids and _hash_keys_are_unique(src_edges):
+    if compact_ids:
         ids = (
             src_edges.select(*by, F.explode(F.array("src", "dst")).alias("id"))
             .distinct()
-            .select(*by, "id", F.xxhash64("id").alias("key"))
+            .select(*by, "id", _short_key("id").alias("key"))
         )
-        src_edges = src_edges.select(*by, F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst"))
+        src_edges = src_edges.select(*by, _short_key("src").alias("src"), _short_key("dst").alias("dst"))
     key = fingerprint(plan_key(src_edges), iterations, damping, by, tolerance, max_iterations)
     one_minus, d = F.lit(1.0 - damping), F.lit(damping)
     cached: dict[str, DataFrame] = {}
@@ -214,14 +217,9 @@ def pagerank_rounds(
     return result
 
 
-def _hash_keys_are_unique(edges: DataFrame) -> bool:
-    """True when no two distinct endpoint ids share a 64-bit hash (one
-    aggregation over the distinct ids)."""
-    ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    row = ids.agg(
-        F.count(F.lit(1)).alias("n"), F.countDistinct(F.xxhash64("id")).alias("keys")
-    ).first()
-    return row["n"] == row["keys"]
+def _short_key(name: str) -> Column:
+    """The 16 bytes of a string's MD5 hash."""
+    return F.unhex(F.md5(F.col(name)))
 
 
 def pagerank(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphloom.operators import components as C
@@ -86,7 +86,7 @@ def generated_graph_profile(spark: SparkSession, root: str, runs: Iterable[int]
 
     Returns per run and model: vertices, edges, mean, p99 and maximum degree,
     and ``top1_share``, the share of edge ends held by the 1% of vertices
-    with the highest degree (ties broken by id).
+    with the highest degree.
     """
     spec = _runs(spark, root, runs)
     graphs = generate_edges(spec, "rmat").withColumn("model", F.lit("rmat")).unionByName(
@@ -94,22 +94,26 @@ def generated_graph_profile(spark: SparkSession, root: str, runs: Iterable[int]
     )
     ends = graphs.select("run_id", "model", F.explode(F.array("src", "dst")).alias("id"))
     deg = ends.groupBy("run_id", "model", "id").agg(F.count(F.lit(1)).alias("degree"))
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("run_id", "model").orderBy(F.col("degree").desc(), F.col("id"))
-    ranked = deg.withColumn("pos", F.row_number().over(w))
-    per = ranked.groupBy("run_id", "model").agg(
+    per = deg.groupBy("run_id", "model").agg(
         F.count(F.lit(1)).alias("n_vertices"),
         (F.sum("degree") / 2).cast("bigint").alias("n_edges"),
         F.avg("degree").alias("mean_degree"),
         F.percentile_approx("degree", 0.99, 10000).alias("p99_degree"),
         F.max("degree").alias("max_degree"),
         F.sum("degree").alias("ends"),
-        F.max("pos").alias("n"),
     )
-    top = ranked.join(per.select("run_id", "model", "n"), ["run_id", "model"]).where(
-        F.col("pos") <= F.greatest(F.lit(1), F.ceil(F.col("n") * 0.01))
-    ).groupBy("run_id", "model").agg(F.sum("degree").alias("top_ends"))
+    # the best connected hundredth, from the number of vertices of each degree
+    by_degree = deg.groupBy("run_id", "model", "degree").agg(F.count(F.lit(1)).alias("n"))
+    through = F.sum("n").over(Window.partitionBy("run_id", "model").orderBy(F.col("degree").desc()))
+    wanted = F.greatest(F.lit(1), F.ceil(F.col("n_vertices") * 0.01))
+    taken = F.least(F.col("n"), wanted - (F.col("through") - F.col("n")))
+    top = (
+        by_degree.withColumn("through", through)
+        .join(per.select("run_id", "model", "n_vertices"), ["run_id", "model"])
+        .where(taken > 0)
+        .groupBy("run_id", "model")
+        .agg(F.sum(F.col("degree") * taken).alias("top_ends"))
+    )
     return per.join(top, ["run_id", "model"]).select(
         "run_id",
         "model",

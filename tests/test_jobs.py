@@ -1,6 +1,7 @@
 """Job behaviour that reference SQL cannot show: failures, audits, publishing, reruns."""
 
 import os
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -150,3 +151,23 @@ def test_crawl_link_churn_skips_gaps_in_crawl_ids(spark, tmp_path):
     assert got == [(3, 2, 2, 0), (4, 2, 1, 1), (7, 2, 1, 1)]
     expected = duckdb_views(str(tmp_path)).execute(reference_sql("crawl_link_churn")).fetchall()
     assert diff(got, expected) is None
+
+
+def test_degree_profile_of_generated_graphs(spark, tmp_path):
+    runs = spark.createDataFrame(
+        [(1, 512, 3000, "joins", 1, 5), (2, 64, 40, "messages", 1, 6)],
+        "run_id int, requested_vertices long, requested_edges long, method string, executors int, seed long",
+    )
+    runs.write.parquet(str(tmp_path / "sweep_runs.parquet"))
+    got = {(r["run_id"], r["model"]): r for r in generated.generated_graph_profile(spark, str(tmp_path)).collect()}
+    assert len(got) == 4
+    for model in ("rmat", "uniform"):
+        spec = runs.selectExpr("run_id", "requested_vertices n", "requested_edges m", "seed")
+        edges = generate_edges(spec, model).collect()
+        for run in (1, 2):
+            degrees = Counter(v for e in edges if e["run_id"] == run for v in (e["src"], e["dst"]))
+            highest = sorted(degrees.values(), reverse=True)
+            row = got[run, model]
+            assert (row["n_vertices"], row["max_degree"]) == (len(highest), highest[0])
+            top = sum(highest[: max(1, -(-len(highest) // 100))])
+            assert row["top1_share"] == top / sum(highest)

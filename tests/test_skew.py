@@ -1,7 +1,10 @@
 """A sender holding most of the edges is salted over all partitions, and the
 results stay those of the plain round rules."""
 
+from collections import Counter
+
 from graphloom.operators import components as C
+from graphloom.operators import graph as G
 from graphloom.operators import messages as M
 from graphloom.operators import pagerank as P
 from graphloom.operators.skew import hot_senders, salt_count
@@ -71,3 +74,17 @@ def test_message_passing_with_hot_vertex(spark):
     reversed_edges = edges.select(edges["dst"].alias("src"), edges["src"].alias("dst"))
     got = {r["id"]: r["label"] for r in M.components_by_messages(spark, seeds, reversed_edges, job="skew-messages-rev").collect()}
     assert got == want
+
+
+def test_single_steps_with_hot_vertex(spark):
+    links = _hub_links()
+    edges = spark.createDataFrame([*links, (0, 1)], "src long, dst long")
+    # member 300 has no label: its link is dropped
+    ids = sorted({v for e in links for v in e} - {300})
+    vertices = spark.createDataFrame([(v, v * 10) for v in ids], "id long, label long")
+    got = sorted(tuple(r) for r in G.triplets(vertices, edges).collect())
+    assert got == sorted((s, t, s * 10, t * 10) for s, t in [*links, (0, 1)] if t != 300)
+    degree = Counter(s for s, _ in set(links))
+    ranks = spark.createDataFrame([(v, 2.0) for v in ids if v != 500], "id long, rank double")
+    got = sorted(tuple(r) for r in P.rank_contributions(edges, ranks).collect())
+    assert got == sorted((s, t, 2.0 / degree[s]) for s, t in set(links) if s != 500)
