@@ -15,7 +15,7 @@ from graphloom.operators import messages as M
 from graphloom.operators.graph import complete_vertices, endpoints, pairs_as_edges, symmetrize
 from graphloom.functions.columns import utc_date
 from graphloom.operators.sketches import top_k
-from graphloom.operators.timeline import EXPAND_LIMIT, components_over_time
+from graphloom.operators.timeline import components_over_time
 from graphloom.sources.sinks import output_path, publish_table
 from graphloom.sources.tables import account_vertices, friend_graph, table
 from graphloom.state import run_concurrently
@@ -183,18 +183,15 @@ def isolated_accounts(spark: SparkSession, root: str) -> DataFrame:
     return accounts.join(ends, accounts["account_id"] == ends["id"], "left_anti")
 
 
-def daily_component_counts(
-    spark: SparkSession, root: str, expand_limit: int = EXPAND_LIMIT
-) -> DataFrame:
+def daily_component_counts(spark: SparkSession, root: str) -> DataFrame:
     """Components of the graph as of the end of every day of the event span.
 
     Each pair's state changes only on the days it has events, so the pair's
     events are turned into intervals of days during which it is current (the
     last event of a day decides that day). The intervals go to
     :func:`graphloom.operators.timeline.components_over_time`, which labels
-    all days together: by copying each friendship into its days while that
-    makes at most ``expand_limit`` rows, otherwise by a segment tree of days
-    that stores each interval only O(log days) times.
+    all days together over a segment tree of days that stores each interval
+    only O(log days) times.
     """
     ev = table(spark, root, "friend_edges").select("src", "dst", "action", "event_time", "event_id")
     per_day = ev.groupBy(
@@ -225,9 +222,7 @@ def daily_component_counts(
         F.datediff("day", first).alias("start"),
         F.coalesce(F.datediff("next_day", first) - 1, F.lit(n_days - 1)).alias("stop"),
     )
-    counts = components_over_time(
-        spark, intervals, n_days, job="daily-components", expand_limit=expand_limit
-    )
+    counts = components_over_time(spark, intervals, n_days, job="daily-components")
     return counts.select(
         F.date_add(first, F.col("step").cast("int")).alias("day"),
         "n_vertices",
