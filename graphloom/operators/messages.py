@@ -62,6 +62,7 @@ def propagate(
     by: Keys = (),
     max_iterations: int | None = None,
     job: str = "propagate",
+    keep_rounds: str = "last",
 ) -> RoundResult:
     """Spread values along edges until a superstep sends no message.
 
@@ -150,6 +151,7 @@ def propagate(
                 "vertices": lambda: v0.groupBy(*by, "id").agg(F.min("label").alias("label")),
                 "edges": lambda: e0,
             },
+            keep_rounds=keep_rounds,
         )
     finally:
         for df in cached.values():
@@ -161,6 +163,32 @@ def _smaller_to_larger(mine: Column, other: Column) -> Column:
     return F.when(mine < other, mine)
 
 
+def components_by_messages_rounds(
+    spark: SparkSession,
+    vertices: DataFrame,
+    edges: DataFrame,
+    by: Keys = (),
+    max_iterations: int | None = None,
+    job: str = "components-messages",
+    keep_rounds: str = "last",
+) -> RoundResult:
+    """Like :func:`components_by_messages`, with the trace of its supersteps:
+    ``n_vertices`` and ``n_active``, the vertices that received a message."""
+    return propagate(
+        spark,
+        vertices,
+        edges,
+        to_dst=lambda sv, dv: _smaller_to_larger(sv, dv),
+        to_src=lambda sv, dv: _smaller_to_larger(dv, sv),
+        merge=F.min,
+        update=F.least,
+        by=by,
+        max_iterations=max_iterations,
+        job=job,
+        keep_rounds=keep_rounds,
+    )
+
+
 def components_by_messages(
     spark: SparkSession,
     vertices: DataFrame,
@@ -175,19 +203,31 @@ def components_by_messages(
     :func:`graphloom.operators.graph.complete_vertices`); edges to unknown
     vertices carry no messages.
     """
+    result = components_by_messages_rounds(spark, vertices, edges, by, max_iterations, job)
+    return result.state.select(*by, "id", "label")
+
+
+def hops_from(
+    spark: SparkSession, vertices: DataFrame, edges: DataFrame, start: int, job: str = "hops"
+) -> DataFrame:
+    """Fewest edges on any path from ``start`` to every vertex: ``(id, hops)``,
+    null where there is no path. Edges are undirected."""
+
+    def further(mine: Column, other: Column) -> Column:
+        return F.when(other.isNull() | (mine + 1 < other), mine + 1)
+
+    seeds = vertices.select("id", F.when(F.col("id") == start, F.lit(0)).alias("label"))
     result = propagate(
         spark,
-        vertices,
+        seeds,
         edges,
-        to_dst=lambda sv, dv: _smaller_to_larger(sv, dv),
-        to_src=lambda sv, dv: _smaller_to_larger(dv, sv),
+        to_dst=lambda sv, dv: further(sv, dv),
+        to_src=lambda sv, dv: further(dv, sv),
         merge=F.min,
         update=F.least,
-        by=by,
-        max_iterations=max_iterations,
         job=job,
     )
-    return result.state.select(*by, "id", "label")
+    return result.state.select("id", F.col("label").alias("hops"))
 
 
 def propagate_max_label(
@@ -218,7 +258,9 @@ def propagate_max_label(
 __all__ = [
     "apply_messages",
     "components_by_messages",
+    "components_by_messages_rounds",
     "edge_messages",
+    "hops_from",
     "propagate",
     "propagate_max_label",
     "triplets",

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from graphloom.functions.columns import report_line, url_host
 from graphloom.operators import pagerank as P
 from graphloom.operators.graph import edges_from_table
-from graphloom.operators.sketches import approx_distinct, in_degrees, quantiles, top_k
-from graphloom.sources.sinks import output_path, publish_table, write_table, write_text
+from graphloom.operators.sketches import approx_distinct, frequent_values, in_degrees, quantiles, top_k
+from graphloom.sources.sinks import output_path, publish_table, read_published, write_table, write_text
 from graphloom.sources.tables import crawl_edges, table
+from graphloom.state import plan_key
+
+
+RANKED_COLUMNS = ["link_id", "crawl_id", "src_url", "dst_url", "fetched_at"]
 
 
 def links_from_table(spark: SparkSession, root: str) -> DataFrame:
@@ -59,9 +63,7 @@ def clean_links(links: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def load_crawl_links(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Validate and deduplicate raw crawl links; write the clean table and the quarantine."""
-    links = table(spark, root, "crawl_links").select(
-        "link_id", "crawl_id", "src_url", "dst_url", "fetched_at"
-    )
+    links = table(spark, root, "crawl_links").select(*RANKED_COLUMNS)
     clean, quarantine = clean_links(links)
     out = out or output_path(spark, "crawl_links_clean", root)
     write_table(quarantine, f"{out}/quarantine")
@@ -137,19 +139,63 @@ def crawl_rank_publish(spark: SparkSession, root: str, out: str | None = None) -
     """Weekly job: quarantine unusable rows, rank with 10 rounds, publish the rank
     table (replaced only when complete) and the report lines."""
     out = out or output_path(spark, "crawl_rank", root)
-    links = table(spark, root, "crawl_links").select(
-        "link_id", "crawl_id", "src_url", "dst_url", "fetched_at"
-    )
+    links = table(spark, root, "crawl_links").select(*RANKED_COLUMNS)
     clean, quarantine = clean_links(links)
     write_table(quarantine, f"{out}/quarantine")
-    edges = clean.select(F.col("src_url").alias("src"), F.col("dst_url").alias("dst"))
-    ranks = P.pagerank(spark, edges, 10, job="crawl-rank-publish", compact_ids=True)
-    target = publish_table(ranks, f"{out}/ranks")
-    published = spark.read.parquet(target)
+    source = plan_key(links)
+    published = read_published(spark, f"{out}/ranks", source)
+    if published is None:
+        edges = clean.select(F.col("src_url").alias("src"), F.col("dst_url").alias("dst"))
+        ranks = P.pagerank(spark, edges, 10, job="crawl-rank-publish", compact_ids=True)
+        published = spark.read.parquet(publish_table(ranks, f"{out}/ranks", source))
     write_text(published.select(report_line("id", "rank").alias("line")), f"{out}/report")
     return published
 
 
+def site_report(
+    spark: SparkSession, root: str, ranks_out: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Weekly report on every web host: known and fetched pages, other hosts
+    that link to it, total rank and a page with the highest rank.
+
+    Ranks are read from the current version of the table that
+    :func:`crawl_rank_publish` keeps under ``ranks_out``; that job runs first
+    where nothing is published for these links yet. URLs without a host are
+    left out. The report is published as a table.
+    """
+    ranks_out = ranks_out or output_path(spark, "crawl_rank", root)
+    raw = table(spark, root, "crawl_links")
+    ranks = read_published(spark, f"{ranks_out}/ranks", plan_key(raw.select(*RANKED_COLUMNS)))
+    if ranks is None:
+        ranks = crawl_rank_publish(spark, root, ranks_out)
+    links = raw.select(F.col("src_url").alias("src"), F.col("dst_url").alias("dst"))
+    ends = [F.struct(F.col(end).alias("id"), F.lit(fetched).alias("fetched")) for end, fetched in (("src", 1), ("dst", 0))]
+    pages = links.select(F.inline(F.array(*ends))).groupBy("id").agg(F.max("fetched").alias("fetched"))
+    per_host = (
+        pages.join(ranks, "id", "left")
+        .withColumn("host", url_host("id"))
+        .where(F.col("host").isNotNull())
+        .groupBy("host")
+        .agg(
+            F.count(F.lit(1)).alias("n_pages"),
+            F.sum("fetched").alias("n_fetched"),
+            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_rank"),
+            F.max_by("id", "rank").alias("top_page"),
+        )
+    )
+    between = links.select(url_host("src").alias("from"), url_host("dst").alias("host")).where("from != host")
+    linking = between.distinct().groupBy("host").agg(F.count(F.lit(1)).alias("n_linking_hosts"))
+    report = per_host.join(linking, "host", "left").select(
+        "host",
+        "n_pages",
+        "n_fetched",
+        F.coalesce("n_linking_hosts", F.lit(0)).alias("n_linking_hosts"),
+        "total_rank",
+        "top_page",
+    )
+    return spark.read.parquet(publish_table(report, out or output_path(spark, "site_report", root)))
+
+
 def top_pages(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` highest-ranked pages: ``(position, id, rank)``."""
     ranks = crawl_pagerank(spark, root)
@@ -255,22 +301,16 @@ def approx_distinct_pages(spark: SparkSession, root: str, rsd: float = 0.005) ->
 
 
 def approx_top_linked(spark: SparkSession, root: str, support: float = 0.001) -> DataFrame:
-    """Heavily linked targets: every URL holding at least ``support`` of all
-    distinct links is reported, with its link count.
+    """Heavily linked targets, estimated in one pass: every URL that holds at
+    least ``support`` of all distinct links, with its number of links.
 
-    Counts are exact (a distinct count per target, combined map-side), so the
-    error bounds hold with zero error; the report threshold sits at 95% of
-    ``support`` to stay clear of the no-report band below 90%.
+    The threshold sits at 95% of ``support``, half-way to the tenth below it
+    that an estimate may wrongly reach.
     """
-    links = table(spark, root, "crawl_links").where(
-        F.col("dst_url").isNotNull() & (F.col("dst_url") != "")
-    ).select("link_id", "dst_url")
-    per_url = links.groupBy(F.col("dst_url").alias("id")).agg(
-        F.countDistinct("link_id").alias("est_links")
-    )
-    n = links.agg(F.countDistinct("link_id")).first()[0]
-    threshold = 0.95 * support * n
-    return per_url.where(F.col("est_links") >= F.lit(threshold)).select("id", "est_links")
+    usable = table(spark, root, "crawl_links").where(F.col("dst_url").isNotNull() & (F.col("dst_url") != ""))
+    links = usable.select("link_id", F.col("dst_url").alias("id")).distinct()
+    found = frequent_values(links, "id", 0.95 * support)
+    return found.select("id", F.col("n").alias("est_links"))
 
 
 def approx_degree_quantiles(

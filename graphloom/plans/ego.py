@@ -16,33 +16,26 @@ from pyspark.sql import functions as F
 from graphloom.operators import compare as K
 from graphloom.operators import components as C
 from graphloom.operators import graph as G
+from graphloom.operators.triangles import triangles_per_vertex
 from graphloom.sources import lines as L
 from graphloom.sources.sinks import output_path, publish_table, write_table
 from graphloom.sources.tables import table
-from graphloom.state import plan_key
+from graphloom.state import materialize
 
 
-def _lines(spark: SparkSession, root: str, files: Iterable[str] | DataFrame | None = None) -> DataFrame:
-    """The line table, limited to ``files`` (names, or a frame with a ``file`` column)."""
+def _lines(spark: SparkSession, root: str, files: Iterable[str] | None = None) -> DataFrame:
+    """The line table, limited to the files of the given names."""
     df = table(spark, root, "edge_lines")
-    if files is None:
-        return df
-    if isinstance(files, DataFrame):
-        return df.join(files.select("file").distinct(), "file", "left_semi")
-    return df.where(F.col("file").isin(list(files)))
+    return df if files is None else df.where(F.col("file").isin(list(files)))
 
 
-def _files_key(files: Iterable[str] | DataFrame | None) -> str:
-    if files is None:
-        return "all"
-    if isinstance(files, DataFrame):
-        return plan_key(files)
-    return ",".join(sorted(files))
-
-
-def parse_edge_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line with its two parsed ids and a validity flag."""
-    return L.parse_edge_lines(_lines(spark, root))
+def parse_edge_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every line with its two parsed ids; lines without two are flagged
+    invalid and written to a quarantine."""
+    lines = _lines(spark, root)
+    *_, valid = L.parse_edge_column(F.col("line"))
+    L.quarantine(lines, valid, out or output_path(spark, "edge_line_quarantine", root))
+    return L.parse_edge_lines(lines)
 
 
 def edges_with_payload(spark: SparkSession, root: str, value: int = 123123) -> DataFrame:
@@ -86,11 +79,6 @@ def edge_file_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def readable_edge_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files without bad lines, as a one-column frame ``file``."""
-    return edge_file_audit(spark, root).where("readable").select("file")
-
-
 def components_from_edges(
     spark: SparkSession,
     edges: DataFrame,
@@ -113,20 +101,26 @@ def components_from_edges(
 def components_edge_file(
     spark: SparkSession,
     root: str,
-    files: Iterable[str] | DataFrame | None = None,
+    files: Iterable[str] | None = None,
     verify: bool = True,
     out: str | None = None,
 ) -> DataFrame:
     """Label every vertex of the chosen edge files by the join method.
 
-    Any unparsable line fails the job before anything is written. With
-    ``verify``, the labels are audited against independently computed
-    components; a mismatched or missing vertex fails the job, and the audit
-    (with both sides' component counts) is written beside the labels.
+    A chosen file with an unparsable line fails the job before anything is
+    written. By default all readable files are labelled, and the names of the
+    others are written beside the labels. With ``verify``, the labels are
+    audited against independently computed components; a mismatched or missing
+    vertex fails the job, and the audit (with both sides' component counts) is
+    written beside the labels.
     """
-    edges = L.strict_edges(_lines(spark, root, files))
-    labels, report = components_from_edges(spark, edges, verify)
-    out = out or output_path(spark, "edge_file_components", f"{root}|{_files_key(files)}")
+    chosen = None if files is None else sorted(files)
+    out = out or output_path(spark, "edge_file_components", f"{root}|{chosen}")
+    lines = _lines(spark, root, chosen)
+    if chosen is None:
+        *_, valid = L.parse_edge_column(F.col("line"))
+        lines = L.readable_lines(lines, valid, f"{out}/skipped_files")
+    labels, report = components_from_edges(spark, L.strict_edges(lines), verify)
     target = publish_table(labels, f"{out}/labels")
     if report is not None:
         write_table(spark.createDataFrame([report]), f"{out}/audit")
@@ -216,7 +210,45 @@ def circle_connectivity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def components_readable_edge_files(spark: SparkSession, root: str, verify: bool = True) -> DataFrame:
-    """Label the files that pass :func:`edge_file_audit` (the strict job fails
-    on any other file)."""
-    return components_edge_file(spark, root, readable_edge_files(spark, root), verify)
+def network_statistics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fact sheet of all ego networks together: size, largest component,
+    triangles and clustering.
+
+    Each vertex's pairs, triangles and clustering are published as a table.
+    Unusable lines are skipped; without usable ones every figure is 0.
+    """
+    good = materialize(spark, L.good_edges(_lines(spark, root)), "network-statistics", "edges")
+    ids = G.endpoints(good)
+    pairs = materialize(spark, G.undirected_pairs(good).where("a != b"), "network-statistics", "pairs")
+    degrees = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_pairs"))
+    possible = F.col("n_pairs") * (F.col("n_pairs") - 1) / 2
+    vertices = (
+        ids.join(degrees, "id", "left")
+        .join(triangles_per_vertex(pairs, degrees), "id", "left")
+        .na.fill(0, ["n_pairs", "n_triangles"])
+        .withColumn("clustering", F.when(F.col("n_pairs") < 2, 0.0).otherwise(F.col("n_triangles") / possible))
+    )
+    out = out or output_path(spark, "network_vertices", root)
+    vertices = spark.read.parquet(publish_table(vertices, out))
+    labels = C.connected_components(spark, G.pairs_as_edges(pairs), ids, job="network-components")
+    # a component has half as many pairs as its vertices have ends of pairs
+    largest = vertices.join(labels, "id").groupBy("label").agg(
+        F.struct(F.count(F.lit(1)).alias("vertices"), (F.sum("n_pairs") / 2).cast("bigint").alias("pairs")).alias("size")
+    ).agg(F.max("size").alias("largest"))
+    totals = vertices.agg(
+        F.count(F.lit(1)).alias("n_vertices"),
+        F.sum("n_pairs").alias("ends"),
+        F.sum("n_triangles").alias("corners"),
+        F.avg("clustering").alias("avg_clustering"),
+        F.sum(possible).alias("possible"),
+    )
+    facts = totals.crossJoin(largest).select(  # one row each
+        "n_vertices",
+        (F.col("ends") / 2).cast("bigint").alias("n_pairs"),
+        F.col("largest.vertices").alias("largest_vertices"),
+        F.col("largest.pairs").alias("largest_pairs"),
+        (F.col("corners") / 3).cast("bigint").alias("n_triangles"),
+        "avg_clustering",
+        F.when(F.col("possible") > 0, F.col("corners") / F.col("possible")).alias("closed_share"),
+    )
+    return facts.na.fill(0)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from graphloom.operators import compare as K
 from graphloom.operators import components as C
 from graphloom.operators import messages as M
 from graphloom.operators.graph import complete_vertices, endpoints, pairs_as_edges, symmetrize
@@ -18,7 +19,7 @@ from graphloom.operators.sketches import top_k
 from graphloom.operators.timeline import components_over_time
 from graphloom.sources.sinks import output_path, publish_table
 from graphloom.sources.tables import account_vertices, friend_graph, table
-from graphloom.state import run_concurrently
+from graphloom.state import materialize, plan_key, run_concurrently
 
 MAX_ID = 9223372036854775807  # 2^63 - 1, the seed of vertices completed without a declaration
 
@@ -40,8 +41,81 @@ def current_friend_graph(spark: SparkSession, root: str, out: str | None = None)
     is a max over each pair's events, which ignores repeats.
     """
     current = friend_graph(spark, root)
-    target = publish_table(current, out or output_path(spark, "current_friend_graph", root))
-    return spark.read.parquet(target)
+    out = out or output_path(spark, "current_friend_graph", root)
+    return spark.read.parquet(publish_table(current, out, plan_key(current)))
+
+
+def friendship_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the periods during which each pair were friends:
+    ``(a, b, valid_from, valid_to)``, ``valid_to`` null while they still are.
+
+    A pair's events count in the order of ``event_time`` (of several at one
+    time, the one with the largest ``event_id``), whenever they arrived: a
+    late event therefore corrects the periods published before.
+    """
+    ev = table(spark, root, "friend_edges")
+    pair = [F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")]
+    per_time = ev.groupBy(*pair, "event_time").agg(F.max(F.struct("event_id", "action")).alias("d"))
+    in_time = Window.partitionBy("a", "b").orderBy("event_time")
+    states = per_time.select("a", "b", "event_time", (F.col("d.action") == "add").alias("friends"))
+    # only events that change whether the pair are friends
+    changes = states.withColumn("before", F.lag("friends", 1, False).over(in_time)).where("friends != before")
+    periods = changes.withColumn("valid_to", F.lead("event_time").over(in_time)).where("friends")
+    history = periods.select("a", "b", F.col("event_time").alias("valid_from"), "valid_to")
+    out = out or output_path(spark, "friendship_history", root)
+    return spark.read.parquet(publish_table(history, out, plan_key(history)))
+
+
+def degrees_of_separation(spark: SparkSession, root: str, start: int | None = None) -> DataFrame:
+    """Fewest friendships between ``start`` and every account or endpoint:
+    ``(id, hops)``, null where no path leads. ``start`` is by default the
+    vertex with the most friends, of equals the smallest id."""
+    edges = materialize(spark, _edges(spark, root), "separation", "edges")
+    ids = _all_vertices(spark, root, edges)
+    if start is None:
+        friends = edges.where("src != dst").select(F.explode(F.array("src", "dst")).alias("id"))
+        degrees = friends.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+        degrees = ids.join(degrees, "id", "left").select("id", F.coalesce("n", F.lit(0)).alias("n"))
+        start = degrees.agg(F.max_by("id", F.struct("n", -F.col("id")))).first()[0]
+        if start is None:
+            return spark.createDataFrame([], "id bigint, hops int")
+    return M.hops_from(spark, ids, edges, start, job="separation")
+
+
+def suspension_impact(spark: SparkSession, root: str, status: str = "suspended") -> DataFrame:
+    """What taking out all accounts of one status does to each component that
+    holds any: ``(label, size, n_removed, n_pieces, largest_piece)``.
+
+    A piece is a component of the vertices that remain; ``n_pieces`` and
+    ``largest_piece`` are 0 where none does.
+    """
+    edges = materialize(spark, _edges(spark, root), "suspension", "edges")
+    accounts = table(spark, root, "accounts")
+    removed = accounts.where(F.col("status") == status).select(F.col("account_id").alias("id")).distinct()
+    ids = _all_vertices(spark, root, edges)
+    whole = C.connected_components(spark, edges, ids, job="suspension-whole")
+    marked = whole.join(removed.withColumn("removed", F.lit(True)), "id", "left")
+    sizes = marked.groupBy("label").agg(
+        F.count(F.lit(1)).alias("size"), F.count("removed").alias("n_removed")
+    ).where(F.col("n_removed") > 0)
+    kept = edges
+    for end in ("src", "dst"):
+        kept = kept.join(removed.withColumnRenamed("id", end), end, "left_anti")
+    rest = C.connected_components(
+        spark, kept.select("src", "dst"), ids.join(removed, "id", "left_anti"), job="suspension-rest"
+    )
+    # a piece is named by one of its vertices, which tells the component it was part of
+    pieces = rest.groupBy(F.col("label").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    per_label = pieces.join(whole, "id").groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_pieces"), F.max("n").alias("largest_piece")
+    )
+    return sizes.join(per_label, "label", "left").select(
+        "label",
+        "size",
+        "n_removed",
+        F.coalesce("n_pieces", F.lit(0)).cast("bigint").alias("n_pieces"),
+        F.coalesce("largest_piece", F.lit(0)).cast("bigint").alias("largest_piece"),
+    )
 
 
 def neighbor_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -88,6 +162,29 @@ def join_round_trace(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, n_vertices bigint, n_changed bigint")
 
 
+def expected_join_trace(spark: SparkSession, root: str) -> DataFrame:
+    """The trace that :func:`join_round_trace` must leave, found without it.
+
+    After ``r`` rounds a held account's label is the smallest account id within
+    ``r`` hops. Message passing among the accounts that have a declared friend
+    finds the same, so its receivers per superstep are the labels changed per
+    round. Fails when the join method's trace differs.
+    """
+    accounts = account_vertices(spark, root).distinct()
+    ids = accounts.select("id")
+    edges = _edges(spark, root)
+    for end in ("src", "dst"):
+        edges = edges.join(ids.withColumnRenamed("id", end), end, "left_semi")
+    edges = materialize(spark, edges.select("src", "dst"), "expected-join-trace", "edges")
+    held = endpoints(edges).select("id", F.col("id").alias("label"))
+    result = M.components_by_messages_rounds(spark, held, edges, job="expected-join-trace", keep_rounds="all")
+    rows = [(int(t["round"]), int(t["n_vertices"]), int(t["n_active"])) for t in result.trace if t["round"] >= 1]
+    traced = [tuple(r) for r in join_round_trace(spark, root).orderBy("round").collect()]
+    if traced != rows:
+        raise K.ComponentMismatch(f"join method's rounds {traced} differ from the expected {rows}")
+    return spark.createDataFrame(rows, "round int, n_vertices bigint, n_changed bigint")
+
+
 def friend_components(spark: SparkSession, root: str) -> DataFrame:
     """Smallest id per component over accounts and current endpoints."""
     edges = _edges(spark, root)
@@ -126,8 +223,11 @@ def propagate_max_label(spark: SparkSession, root: str) -> DataFrame:
 def compare_methods(spark: SparkSession, root: str) -> DataFrame:
     """Vertices and components found by the join, message and built-in methods
     on one completed graph (undeclared endpoints seeded with 2^63 - 1)."""
-    edges = _edges(spark, root)
-    completed = complete_vertices(account_vertices(spark, root), edges, MAX_ID)
+    # all three methods read the same written pairs and vertices
+    edges = materialize(spark, _edges(spark, root), "compare-methods", "edges")
+    completed = materialize(
+        spark, complete_vertices(account_vertices(spark, root), edges, MAX_ID), "compare-methods", "vertices"
+    )
     join, msgs, builtin = run_concurrently(
         lambda: C.components_by_join(spark, completed, edges, job="compare-join"),
         lambda: M.components_by_messages(spark, completed, edges, job="compare-messages"),

@@ -35,6 +35,12 @@ def _runs(spark: SparkSession, root: str, runs: Iterable[int] | None) -> DataFra
     )
 
 
+def generated_edges(spark: SparkSession, root: str, runs: Iterable[int] | None = None) -> DataFrame:
+    """The edges of every run's R-MAT graph: ``(run_id, src, dst)``. These are
+    the graphs that :func:`components_generated` labels."""
+    return generate_edges(_runs(spark, root, runs))
+
+
 def components_generated(spark: SparkSession, root: str, runs: Iterable[int] | None = None) -> DataFrame:
     """Per run: generate its R-MAT graph, label it by the run's method, audit
     against star contraction, and summarise."""

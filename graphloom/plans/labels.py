@@ -15,9 +15,9 @@ from graphloom.operators import components as C
 from graphloom.operators import graph as G
 from graphloom.operators import messages as M
 from graphloom.plans.friends import _all_vertices, _edges, current_friend_graph, friend_components
-from graphloom.sources.sinks import output_path, write_table
+from graphloom.sources.sinks import output_path, publish_table, write_table
 from graphloom.sources.tables import snapshot_labels, table
-from graphloom.state import try_read_parquet
+from graphloom.state import fingerprint, path_exists, plan_key, try_read_parquet
 
 
 def seed_from_snapshot(spark: SparkSession, root: str, run: int = 2) -> DataFrame:
@@ -66,20 +66,27 @@ def components_by_messages(spark: SparkSession, root: str, run: int = 2) -> Data
     return M.components_by_messages(spark, seeds, edges, job="friends-messages")
 
 
-def merge_label_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Apply runs in increasing order as upserts keyed by vertex: the newest
-    run containing a vertex decides its label. Applying a run twice changes
-    nothing (the merge is a max over ``run_id``)."""
+def message_superstep_trace(spark: SparkSession, root: str, run: int = 2) -> DataFrame:
+    """Per superstep of :func:`components_by_messages`: all vertices, and those
+    that received a message. The last superstep is the one in which none does."""
+    seeds, edges = _seeded(spark, root, run)
+    result = M.components_by_messages_rounds(spark, seeds, edges, job="friends-messages-trace", keep_rounds="all")
+    rows = [(int(t["round"]), int(t["n_vertices"]), int(t["n_active"])) for t in result.trace if t["round"] >= 1]
+    return spark.createDataFrame(rows, "superstep int, n_vertices bigint, n_received bigint")
+
+
+def merge_label_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the label table: every vertex ever labelled with its newest label.
+
+    Runs apply in increasing order as upserts keyed by vertex, so the newest
+    run that contains a vertex decides. All of them are merged by one ``max``
+    over ``run_id``, so applying a run twice changes nothing.
+    """
     snaps = table(spark, root, "label_snapshots").select("vertex_id", "label", "run_id", "computed_at")
-    newest = snaps.groupBy("vertex_id").agg(
-        F.max(F.struct("run_id", "label", "computed_at")).alias("n")
-    )
-    return newest.select(
-        "vertex_id",
-        F.col("n.label").alias("label"),
-        F.col("n.run_id").alias("run_id"),
-        F.col("n.computed_at").alias("computed_at"),
-    )
+    newest = snaps.groupBy("vertex_id").agg(F.max(F.struct("run_id", "label", "computed_at")).alias("n"))
+    labels = newest.select("vertex_id", "n.label", "n.run_id", "n.computed_at")
+    out = out or output_path(spark, "newest_labels", root)
+    return spark.read.parquet(publish_table(labels, out, plan_key(snaps)))
 
 
 def compare_labels(
@@ -149,41 +156,45 @@ def component_merges(spark: SparkSession, root: str, run_a: int = 1, run_b: int
 
 def publish_component_labels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Daily job: apply the friendship events, label the current graph and
-    append the labels as a new run.
-
-    The events are upserted into the current friendship table (published under
-    ``out``), and the labels are computed from that table.
-
-    The label table starts as the given snapshots and lives at ``out``; new
-    runs are appended as their own ``run_id`` partition, so earlier runs are
-    never touched. The run number is one more than the largest run so far.
-    The drift against the previous run is written beside it. If the run for
-    the current labels was already appended, a rerun appends nothing and
-    returns that run.
+    append the labels as a new run: ``(vertex_id, label, run_id)``.
+
+    The given snapshots are only read. New runs live under ``out``, one folder
+    a run, and continue the snapshots' run numbers. A log beside them names
+    each complete run and the version of the events and accounts it was made
+    from, so a rerun on the same input appends nothing and returns the last
+    run, and a run that stopped half-way is written again. The drift against
+    the run before is written beside the labels, also by a later rerun if a
+    stop has prevented it.
     """
     out = out or output_path(spark, "component_labels", root)
-    snaps = table(spark, root, "label_snapshots").select("vertex_id", "label", "run_id")
-    appended = try_read_parquet(spark, f"{out}/runs")
-    base_runs = snaps.agg(F.max("run_id")).first()[0] or 0
-    new_run = base_runs + 1
-    if appended is not None:
-        done = appended.where(F.col("run_id") == new_run).limit(1).count() > 0
-        if done:
-            return appended.where(F.col("run_id") == new_run).select("vertex_id", "label", "run_id")
-    friendships = current_friend_graph(spark, root, out=f"{out}/friendships")
-    accounts = table(spark, root, "accounts").select(F.col("account_id").alias("id"))
-    labels = C.connected_components(
-        spark, G.pairs_as_edges(friendships), accounts, job="publish-components"
-    )
-    rows = labels.select(
-        F.col("id").alias("vertex_id"), "label", F.lit(new_run).cast("int").alias("run_id")
-    )
-    rows.write.mode("append").partitionBy("run_id").parquet(f"{out}/runs")
-    result = spark.read.parquet(f"{out}/runs").where(F.col("run_id") == new_run)
-    prev = snapshot_labels(spark, root, new_run - 1)
-    drift = label_drift_counts(prev, result.select(F.col("vertex_id").alias("id"), "label"))
-    write_table(drift.withColumn("run_id", F.lit(new_run)), f"{out}/drift/run_id={new_run}")
-    return result.select("vertex_id", "label", "run_id")
+    events, accounts = table(spark, root, "friend_edges"), table(spark, root, "accounts")
+    source = fingerprint(plan_key(events), plan_key(accounts))
+    log = try_read_parquet(spark, f"{out}/log")
+    last = None if log is None else log.orderBy(F.col("run_id").desc()).first()
+    if last is not None and last["source"] == source:
+        run = last["run_id"]
+    else:
+        given = table(spark, root, "label_snapshots").agg(F.max("run_id")).first()[0] or 0
+        run = 1 + max(given, last["run_id"] if last is not None else 0)
+        friendships = current_friend_graph(spark, root, out=f"{out}/friendships")
+        ids = accounts.select(F.col("account_id").alias("id"))
+        labels = C.connected_components(spark, G.pairs_as_edges(friendships), ids, job="publish-components")
+        labels.select(F.col("id").alias("vertex_id"), "label").write.mode("overwrite").parquet(_run_path(out, run))
+        done = spark.range(1).select(F.lit(run).alias("run_id"), F.lit(source).alias("source"))
+        done.coalesce(1).write.mode("append").parquet(f"{out}/log")
+    rows = spark.read.parquet(_run_path(out, run))
+    drift = f"{out}/drift/run_id={run}"
+    if not path_exists(spark, f"{drift}/_SUCCESS"):
+        if path_exists(spark, f"{_run_path(out, run - 1)}/_SUCCESS"):
+            before = spark.read.parquet(_run_path(out, run - 1)).select(F.col("vertex_id").alias("id"), "label")
+        else:
+            before = snapshot_labels(spark, root, run - 1)
+        write_table(label_drift_counts(before, rows.select(F.col("vertex_id").alias("id"), "label")), drift)
+    return rows.select("vertex_id", "label", F.lit(run).cast("int").alias("run_id"))
+
+
+def _run_path(out: str, run: int) -> str:
+    return f"{out}/runs/run_id={run}"
 
 
 def label_drift_counts(previous: DataFrame, current: DataFrame) -> DataFrame:

@@ -12,30 +12,21 @@ from graphloom.operators import pagerank as P
 from graphloom.sources import lines as L
 from graphloom.sources.sinks import output_path, publish_table, write_text
 from graphloom.sources.tables import table
-from graphloom.state import plan_key
 
 
-def _lines(spark: SparkSession, root: str, files: Iterable[str] | DataFrame | None = None) -> DataFrame:
-    """The line table, limited to ``files`` (names, or a frame with a ``file`` column)."""
+def _lines(spark: SparkSession, root: str, files: Iterable[str] | None = None) -> DataFrame:
+    """The line table, limited to the files of the given names."""
     df = table(spark, root, "link_lines")
-    if files is None:
-        return df
-    if isinstance(files, DataFrame):
-        return df.join(files.select("file").distinct(), "file", "left_semi")
-    return df.where(F.col("file").isin(list(files)))
+    return df if files is None else df.where(F.col("file").isin(list(files)))
 
 
-def _files_key(files: Iterable[str] | DataFrame | None) -> str:
-    if files is None:
-        return "all"
-    if isinstance(files, DataFrame):
-        return plan_key(files)
-    return ",".join(sorted(files))
-
-
-def parse_link_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line with its parsed source and target; short lines flagged invalid."""
-    return L.parse_link_lines(_lines(spark, root))
+def parse_link_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every line with its parsed source and target; lines with fewer than two
+    tokens are flagged invalid and written to a quarantine."""
+    lines = _lines(spark, root)
+    *_, valid = L.parse_link_column(F.col("line"))
+    L.quarantine(lines, valid, out or output_path(spark, "link_line_quarantine", root))
+    return L.parse_link_lines(lines)
 
 
 def link_file_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -74,33 +65,27 @@ def link_file_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def readable_link_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files the rank job can read, as a one-column frame ``file``."""
-    return link_file_audit(spark, root).where("readable").select("file")
-
-
 def pagerank_link_file(
     spark: SparkSession,
     root: str,
-    files: Iterable[str] | DataFrame | None = None,
+    files: Iterable[str] | None = None,
     rounds: int = 10,
     out: str | None = None,
 ) -> DataFrame:
     """Rank the pages of the chosen link files and write the text report.
 
-    Any chosen line with fewer than two tokens fails the job before a round is
-    written, so nothing is returned or written for an unreadable file.
+    A chosen file with a line of fewer than two tokens fails the job before
+    anything is written. By default all readable files are ranked, and the
+    names of the others are written beside the ranks.
     """
-    links = L.strict_links(_lines(spark, root, files))
+    chosen = None if files is None else sorted(files)
+    out = out or output_path(spark, "link_file_ranks", f"{root}|{chosen}|{rounds}")
+    lines = _lines(spark, root, chosen)
+    if chosen is None:
+        *_, valid = L.parse_link_column(F.col("line"))
+        lines = L.readable_lines(lines, valid, f"{out}/skipped_files")
+    links = L.strict_links(lines)
     ranks = P.pagerank(spark, links, rounds, job="link-file-pagerank", compact_ids=True)
-    out = out or output_path(spark, "link_file_ranks", f"{root}|{_files_key(files)}|{rounds}")
-    target = publish_table(ranks, f"{out}/ranks")
-    published = spark.read.parquet(target)
+    published = spark.read.parquet(publish_table(ranks, f"{out}/ranks"))
     write_text(published.select(report_line("id", "rank").alias("line")), f"{out}/report")
     return published
-
-
-def pagerank_readable_link_files(spark: SparkSession, root: str, rounds: int = 10) -> DataFrame:
-    """Rank the files that pass :func:`link_file_audit` (chosen by a semi-join,
-    so the list of files never passes through the driver)."""
-    return pagerank_link_file(spark, root, readable_link_files(spark, root), rounds)

@@ -7,11 +7,12 @@ count rounded up to a power of two, ids are drawn from ``[N/2, N)`` (the top
 bit is fixed), self-loops are allowed, and exactly ``m`` distinct directed
 pairs are kept: the pairs whose first draw comes earliest.
 
-Every draw is a pure function of ``(seed, draw index, level)`` through
-``xxhash64``, so a run is reproducible and any task can compute any draw.
-Draws are split into chunks that are spread over the cluster; one chunk never
-holds more than ``CHUNK`` draws. Many runs are generated by one job, keyed by
-``run_id``.
+Every draw is a pure function of the seed, the draw's index and the bit level
+(R-MAT: the first 32 bits of the MD5 of ``<seed>:<draw>:<level>``, level 0
+being the highest bit, modulo 100), so a run is reproducible anywhere and any
+task can compute any draw. Draws are split into chunks that are spread over the
+cluster; one chunk never holds more than ``CHUNK`` draws. Many runs are
+generated by one job, keyed by ``run_id``.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# R-MAT quadrant probabilities a, b, c, d (top-left, top-right, bottom-left, bottom-right).
-RMAT_PROBABILITIES = (0.45, 0.15, 0.15, 0.25)
+from graphloom.state import materialize
+
+# R-MAT quadrant probabilities a, b, c, d in percent (top-left, top-right, bottom-left, bottom-right).
+RMAT_PERCENT = (45, 15, 15, 25)
 
 CHUNK = 1 << 16  # draws per generator row
 BUCKET = 1 << 20  # draws per bucket when trimming to exactly m pairs
-TWO32 = float(1 << 32)
 
 
 def _levels(n: Column) -> Column:
@@ -32,12 +34,6 @@ def _levels(n: Column) -> Column:
     return (F.log2(n).cast("int") - 1).cast("int")
 
 
-def _thresholds() -> tuple[int, int, int]:
-    """Quadrant boundaries on a 32-bit uniform draw: a, a+b, a+b+c."""
-    a, b, c, _ = RMAT_PROBABILITIES
-    return int(a * TWO32), int((a + b) * TWO32), int((a + b + c) * TWO32)
-
-
 def with_rmat_pairs(draws: DataFrame, max_levels: int) -> DataFrame:
     """Add ``src`` and ``dst`` of each R-MAT draw (columns ``seed``, ``draw``, ``N``).
 
@@ -46,12 +42,13 @@ def with_rmat_pairs(draws: DataFrame, max_levels: int) -> DataFrame:
     beyond a graph's own count (``max_levels`` is the largest among the
     graphs drawn together) add nothing.
     """
-    ta, tb, tc = _thresholds()
+    a, b, c, _ = RMAT_PERCENT
     hashed = draws.select(
         "*",
         _levels(F.col("N")).alias("_levels"),
         *[
-            F.pmod(F.xxhash64("seed", "draw", F.lit(lv)), F.lit(1 << 32)).alias(f"_u{lv}")
+            (F.conv(F.substring(F.md5(F.concat_ws(":", "seed", "draw", F.lit(lv))), 1, 8), 16, 10).cast("bigint") % 100)
+            .alias(f"_u{lv}")
             for lv in range(max_levels)
         ],
     )
@@ -61,8 +58,8 @@ def with_rmat_pairs(draws: DataFrame, max_levels: int) -> DataFrame:
         u = F.col(f"_u{lv}")
         used = F.lit(lv) < F.col("_levels")
         weight = F.expr(f"shiftleft(1L, _levels - {lv + 1})")
-        src = src + F.when(used & (((u >= ta) & (u < tb)) | (u >= tc)), weight).otherwise(zero)
-        dst = dst + F.when(used & (u >= tb), weight).otherwise(zero)
+        src = src + F.when(used & (((u >= a) & (u < a + b)) | (u >= a + b + c)), weight).otherwise(zero)
+        dst = dst + F.when(used & (u >= a + b), weight).otherwise(zero)
     half = F.expr("shiftleft(1L, _levels)")
     kept = [c for c in draws.columns]
     return hashed.select(*kept, (src + half).alias("src"), (dst + half).alias("dst"))
@@ -114,39 +111,33 @@ def generate_edges(runs: DataFrame, model: str = "rmat") -> DataFrame:
     selected per bucket of draws so no task ranks more than BUCKET pairs.
     """
     with_pairs = with_rmat_pairs if model == "rmat" else with_uniform_pairs
-    spec = runs.select(
-        "run_id", power_of_two(F.col("n")).alias("N"), F.col("m").cast("bigint").alias("m"), "seed"
-    ).cache()
-    too_many = spec.where(F.col("m") > (F.col("N") / 2) * (F.col("N") / 2)).limit(1).collect()
-    if too_many:
-        raise ValueError(f"run {too_many[0]['run_id']}: more edges than distinct pairs")
-    runs_info = spec.collect()
-    plan = {r["run_id"]: (0, int(r["m"] + r["m"] // 10 + 1000)) for r in runs_info}
-    max_levels = max((int(r["N"]).bit_length() - 2 for r in runs_info), default=1)
-    pieces: list[DataFrame] = []
     spark = runs.sparkSession
+    rows = runs.select(
+        "run_id", power_of_two(F.col("n")).alias("N"), F.col("m").cast("bigint").alias("m"), "seed"
+    ).collect()  # one row per run
+    for r in rows:
+        if r["m"] > (r["N"] // 2) ** 2:
+            raise ValueError(f"run {r['run_id']}: more edges than distinct pairs")
+    spec = spark.createDataFrame(rows, "run_id int, N bigint, m bigint, seed bigint")
+    plan = {r["run_id"]: (0, r["m"] + r["m"] // 10 + 1000) for r in rows}
+    max_levels = max((r["N"].bit_length() - 2 for r in rows), default=0)
+    firsts: DataFrame | None = None
     while True:
-        ranges = spark.createDataFrame(
-            [(rid, lo, hi) for rid, (lo, hi) in plan.items() if hi > lo],
-            "run_id int, lo bigint, hi bigint",
-        )
-        n_chunks = sum((hi - 1) // CHUNK - lo // CHUNK + 1 for lo, hi in plan.values() if hi > lo)
+        ranges = spark.createDataFrame([(k, lo, hi) for k, (lo, hi) in plan.items()], "run_id int, lo bigint, hi bigint")
+        n_chunks = sum((hi - 1) // CHUNK - lo // CHUNK + 1 for lo, hi in plan.values())
         draws = _draws(spec.join(F.broadcast(ranges), "run_id"), "lo", "hi", n_chunks)
-        pieces.append(with_pairs(draws.select("run_id", "seed", "N", "draw"), max_levels).select("run_id", "draw", "src", "dst"))
-        all_draws = pieces[0]
-        for p in pieces[1:]:
-            all_draws = all_draws.unionByName(p)
-        firsts = all_draws.groupBy("run_id", "src", "dst").agg(
-            F.min("draw").alias("first")
-        ).cache()
+        drawn = with_pairs(draws.select("run_id", "seed", "N", "draw"), max_levels).select(
+            "run_id", "src", "dst", F.col("draw").alias("first")
+        )
+        known = drawn if firsts is None else firsts.unionByName(drawn)
+        per_pair = known.groupBy("run_id", "src", "dst").agg(F.min("first").alias("first"))
+        firsts = materialize(spark, per_pair, "generated-edges", "first-draws")
         have = {r["run_id"]: r["n"] for r in firsts.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-        short = {r["run_id"]: r["m"] for r in runs_info if have.get(r["run_id"], 0) < r["m"]}
+        short = {r["run_id"]: r["m"] - have.get(r["run_id"], 0) for r in rows if have.get(r["run_id"], 0) < r["m"]}
         if not short:
             return _first_m(firsts, spec)
-        firsts.unpersist()
-        plan = {
-            rid: (plan[rid][1], plan[rid][1] + 2 * (m - have.get(rid, 0)) + 1000) for rid, m in short.items()
-        }
+        # twice as many draws each time, as the last pairs of a dense graph are rare
+        plan = {k: (plan[k][1], 2 * plan[k][1] + missing) for k, missing in short.items()}
 
 
 def _first_m(firsts: DataFrame, spec: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.columns import edge_tokens, is_long_token, link_tokens
+from graphloom.sources.sinks import write_table
 
 
 def parse_link_column(line: Column) -> tuple[Column, Column, Column]:
@@ -70,6 +71,18 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def quarantine(lines: DataFrame, valid: Column, out: str) -> None:
+    """Write the lines that are not ``valid``, as received, to ``out``."""
+    write_table(lines.where(~valid).select("line_id", "file", "line_no", "line"), out)
+
+
+def readable_lines(lines: DataFrame, valid: Column, out: str) -> DataFrame:
+    """The lines of files that only hold ``valid`` lines. The names of the
+    other files are written to ``out``."""
+    write_table(lines.where(~valid).select("file").distinct(), out)
+    return lines.join(lines.sparkSession.read.parquet(out), "file", "left_anti")
+
+
 class UnusableLine(ValueError):
     """A strict job was given a line it cannot parse."""
 

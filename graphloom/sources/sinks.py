@@ -28,10 +28,18 @@ def output_path(spark: SparkSession, name: str, scope: str | None = None) -> str
     return f"{output_base(spark)}/{name}/{fingerprint(scope)}"
 
 
-def publish_table(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new version of the table at ``path`` and make it current."""
+def publish_table(df: DataFrame, path: str, source: str | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``path`` and make it current.
+
+    ``source`` names the input version that ``df`` is computed from. When the
+    current version was already made from it, nothing is computed or written.
+    Returns the folder of the current version.
+    """
     spark = df.sparkSession
-    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    current = _current_version(spark, path)
+    if source is not None and current is not None and current.endswith(f"-{source}"):
+        return f"{path}/version={current}"
+    version = f"{int(time.time() * 1000):015d}-{source or uuid.uuid4().hex[:8]}"
     target = f"{path}/version={version}"
     df.write.mode("overwrite").parquet(target)
     spark.range(1).select(F.lit(version).alias("version")).coalesce(1).write.mode("append").parquet(
@@ -40,13 +48,18 @@ def publish_table(df: DataFrame, path: str) -> str:
     return target
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current version of a published table, or None when none was published."""
+def _current_version(spark: SparkSession, path: str) -> str | None:
     log = try_read_parquet(spark, f"{path}/_versions")
-    if log is None:
+    return None if log is None else log.agg(F.max("version")).first()[0]
+
+
+def read_published(spark: SparkSession, path: str, source: str | None = None) -> DataFrame | None:
+    """The current version of a published table, or None when there is none
+    (or, with ``source``, none made from that input version)."""
+    version = _current_version(spark, path)
+    if version is None or (source is not None and not version.endswith(f"-{source}")):
         return None
-    latest = log.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{path}/version={latest}")
+    return spark.read.parquet(f"{path}/version={version}")
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -86,6 +86,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none when it does not exist."""
+    fs, hadoop_path = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
 def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a parquet folder, or None when it does not exist or never committed.
 

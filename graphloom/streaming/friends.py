@@ -15,39 +15,39 @@ from graphloom.functions.columns import utc_hour_start
 from graphloom.operators import components as C
 from graphloom.sources.sinks import output_path
 from graphloom.state import remove_own_folder
-from graphloom.streaming.common import batch_log_writer, read_log, run_available, table_stream
+from graphloom.streaming.common import UpsertTable, read_log, run_available, table_stream
 
 HOUR = 3_600_000_000  # microseconds
 
 
-def _latest_per_pair(log: DataFrame) -> DataFrame:
-    """Current friendships from a log of per-pair deciding events."""
-    decided = log.groupBy("a", "b").agg(F.max("d").alias("d"))
-    return decided.where(F.col("d.action") == "add").select("a", "b", F.col("d.event_time").alias("since"))
+def friendship_table(out: str) -> UpsertTable:
+    """The deciding event of every pair, kept by :func:`friend_graph_stream_merge`
+    under ``out``. Other jobs may read it between batches."""
+    return UpsertTable(f"{out}/friendships", ["a", "b"], {"decided": F.max("decided")})
 
 
 def friend_graph_stream_merge(
     spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Maintain the current friendship table from the event stream.
-
-    A streaming aggregation keeps, per unordered pair, the deciding event (the
-    max of ``(event_time, event_id, action)``) in the query's state store;
-    each micro-batch emits the pairs it updated, which are written to a batch
-    log. The current table is the newest deciding event per pair over the
-    log, keeping pairs whose action is 'add'. Exact redeliveries leave the max
-    unchanged; a restarted query resumes from its checkpoint.
+    """Maintain the current friendship table from the event stream: ``(a, b, since)``.
+
+    Each micro-batch upserts, per unordered pair, its deciding event: the max
+    of ``(event_time, event_id, action)``. A late event therefore never
+    overrides a newer one, and redelivered events and replayed batches change
+    nothing. Pairs whose deciding action is 'add' are current.
     """
     out = out or output_path(spark, "friend_graph_stream", root)
-    events = table_stream(spark, root, "friend_edges", max_files_per_trigger)
-    upserts = events.groupBy(
-        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
-    ).agg(F.max(F.struct("event_time", "event_id", "action")).alias("d"))
-    run_available(upserts, out, batch_log_writer(f"{out}/upserts"), output_mode="update")
-    log = read_log(spark, f"{out}/upserts")
-    if log is None:
+    events = table_stream(spark, root, "friend_edges", max_files_per_trigger).select(
+        F.least("src", "dst").alias("a"),
+        F.greatest("src", "dst").alias("b"),
+        F.struct("event_time", "event_id", "action").alias("decided"),
+    )
+    kept = friendship_table(out)
+    run_available(events, out, kept.upsert)
+    pairs = kept.read(spark)
+    if pairs is None:
         return spark.createDataFrame([], "a bigint, b bigint, since timestamp")
-    return _latest_per_pair(log)
+    return pairs.where(F.col("decided.action") == "add").select("a", "b", F.col("decided.event_time").alias("since"))
 
 
 def stream_components(
@@ -127,40 +127,51 @@ def stream_hourly_friendships(
     allowed_lateness_hours: int = 6,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """New friendships per UTC event-time hour, with late arrivals counted apart.
+    """New friendships per UTC event-time hour, with late arrivals counted
+    apart: ``(window_start, n_adds, n_dropped)``.
 
     An add event is on time when its ``ingest_time`` is at most its hour's
     end plus ``allowed_lateness_hours``; lateness is judged per event from its
     own timestamps, so the counts do not depend on batch boundaries.
     Redelivered events (same ``event_id``) count once, through the stream's
-    deduplication state. Each batch emits the hours it changed; the
-    published table takes each hour's newest totals.
+    deduplication state.
+
+    Once the newest ``ingest_time`` seen has passed an hour's bound, the hour
+    is emitted to ``<out>/emitted``. It is emitted again only if files out of
+    order still bring on-time events for it. The returned table holds all
+    hours, also those whose bound lies beyond the input.
     """
     out = out or output_path(spark, "stream_hourly_friendships", root)
-    bound = F.lit((1 + allowed_lateness_hours) * HOUR)
+    bound = F.unix_micros("window_start") + F.lit((1 + allowed_lateness_hours) * HOUR)
     adds = (
         table_stream(spark, root, "friend_edges", max_files_per_trigger)
         .where(F.col("action") == "add")
         .dropDuplicates(["event_id"])
-        .select(
-            utc_hour_start("event_time").alias("window_start"),
-            (F.unix_micros("ingest_time") <= F.unix_micros(utc_hour_start("event_time")) + bound).alias(
-                "on_time"
-            ),
-        )
+        .select(utc_hour_start("event_time").alias("window_start"), F.unix_micros("ingest_time").alias("seen"))
+        .withColumn("on_time", F.col("seen") <= bound)
     )
     hourly = adds.groupBy("window_start").agg(
-        F.count_if("on_time").alias("n_adds"), F.count_if(~F.col("on_time")).alias("n_dropped")
+        F.count_if("on_time").alias("n_adds"), F.count_if(~F.col("on_time")).alias("n_dropped"), F.max("seen").alias("seen")
     )
-    run_available(hourly, out, batch_log_writer(f"{out}/hours"), output_mode="update")
-    log = read_log(spark, f"{out}/hours")
-    if log is None:
+    # totals only grow, so the largest are the newest
+    totals = {name: F.max(name) for name in ("n_adds", "n_dropped", "seen")}
+    hours = UpsertTable(f"{out}/hours", ["window_start"], totals)
+    emitted = UpsertTable(f"{out}/emitted", ["window_start"], {"n_adds": F.max("n_adds")})
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        hours.upsert(batch, batch_id)
+        session = batch.sparkSession
+        known = hours.read(session, batch_id + 1)
+        clock = known.agg(F.max("seen")).first()[0]
+        if clock is not None:
+            due = known.where(bound < clock).select("window_start", "n_adds")
+            before = emitted.read(session, batch_id)
+            if before is not None:
+                due = due.join(before, ["window_start", "n_adds"], "left_anti")
+            emitted.upsert(due, batch_id)
+
+    run_available(hourly, out, on_batch, output_mode="update")
+    known = hours.read(spark)
+    if known is None:
         return spark.createDataFrame([], "window_start timestamp, n_adds bigint, n_dropped bigint")
-    newest = log.groupBy("window_start").agg(
-        F.max(F.struct("batch_id", "n_adds", "n_dropped")).alias("n")
-    )
-    return newest.select(
-        "window_start",
-        F.col("n.n_adds").cast("bigint").alias("n_adds"),
-        F.col("n.n_dropped").cast("bigint").alias("n_dropped"),
-    )
+    return known.select("window_start", "n_adds", "n_dropped")

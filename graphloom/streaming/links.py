@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.sources.sinks import output_path
-from graphloom.streaming.common import read_log, run_available, table_stream
+from graphloom.streaming.common import UpsertTable, run_available, table_stream
 
 
 def stream_link_counts(
@@ -14,48 +14,26 @@ def stream_link_counts(
 ) -> DataFrame:
     """Running in-link counts per target URL: ``(id, n_links, n_sources)``.
 
-    The stream drops redelivered ``link_id`` values with Spark's deduplication
-    state, so every link counts once whatever the batches. For each batch,
-    the new (target, source) pairs are found against the pairs logged by
-    earlier batches, and the batch writes per-target deltas: new links and new
-    sources. Counts are the sums of the deltas. Batch outputs are written by
-    batch id, so a replayed batch rewrites the same rows.
+    Two streams count distinct ``link_id`` values and distinct sources per
+    target. Both keep what they have seen in Spark's deduplication state, so
+    redelivered links count once whatever the batches, and a batch costs what
+    it brings. Each batch upserts the totals of the targets it changed; totals
+    only grow, so the largest is the newest.
     """
     out = out or output_path(spark, "stream_link_counts", root)
-    pairs_path, deltas_path = f"{out}/pairs", f"{out}/deltas"
-    links = (
-        table_stream(spark, root, "crawl_links", max_files_per_trigger)
-        .select("link_id", "src_url", "dst_url")
-        .dropDuplicates(["link_id"])
-        .where(F.col("dst_url").isNotNull() & (F.col("dst_url") != ""))
-    )
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.persist()
-        pairs = batch.select(F.col("dst_url").alias("id"), F.col("src_url").alias("src")).distinct()
-        seen = read_log(session, pairs_path)
-        if seen is not None:
-            pairs = pairs.join(
-                seen.where(F.col("batch_id") < batch_id).select("id", "src"), ["id", "src"], "left_anti"
-            )
-        pairs.write.mode("overwrite").parquet(f"{pairs_path}/batch_id={batch_id}")
-        new_pairs = session.read.parquet(f"{pairs_path}/batch_id={batch_id}")
-        link_delta = batch.groupBy(F.col("dst_url").alias("id")).agg(F.count(F.lit(1)).alias("d_links"))
-        source_delta = new_pairs.groupBy("id").agg(F.count(F.lit(1)).alias("d_sources"))
-        delta = link_delta.join(source_delta, "id", "full").select(
-            "id",
-            F.coalesce("d_links", F.lit(0)).alias("d_links"),
-            F.coalesce("d_sources", F.lit(0)).alias("d_sources"),
+    totals = []
+    for count, seen in (("n_links", "link_id"), ("n_sources", "src_url")):
+        kept = UpsertTable(f"{out}/{count}", ["id"], {count: F.max(count)})
+        links = (
+            table_stream(spark, root, "crawl_links", max_files_per_trigger)
+            .where(F.col("dst_url").isNotNull() & (F.col("dst_url") != ""))
+            .select(F.col("dst_url").alias("id"), seen)
+            .dropDuplicates(["id", seen])
         )
-        delta.write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}")
-        batch.unpersist()
-
-    run_available(links, out, on_batch)
-    log = read_log(spark, deltas_path)
-    if log is None:
+        counts = links.groupBy("id").agg(F.count(F.lit(1)).alias(count))
+        run_available(counts, out, kept.upsert, output_mode="update", name=count)
+        totals.append(kept.read(spark))
+    n_links, n_sources = totals
+    if n_links is None or n_sources is None:
         return spark.createDataFrame([], "id string, n_links bigint, n_sources bigint")
-    return log.groupBy("id").agg(
-        F.sum("d_links").cast("bigint").alias("n_links"),
-        F.sum("d_sources").cast("bigint").alias("n_sources"),
-    )
+    return n_links.join(n_sources, "id").select("id", "n_links", "n_sources")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, duckdb_views
 from graphloom.operators.compare import ComponentMismatch, audit_labels, check_audit
-from graphloom.plans import crawl, ego, generated, labels, link_files
+from graphloom.plans import crawl, ego, friends, generated, labels, link_files
 from graphloom.plans.reference import reference_sql
 from graphloom.sources.generators import generate_edges, rmat_edges
 
@@ -51,15 +51,70 @@ def test_audit_counts(spark):
         check_audit(audit_labels(expected, result))
 
 
-def test_publish_rerun_appends_nothing(spark, root, tmp_path):
-    out = str(tmp_path / "labels")
-    first = labels.publish_component_labels(spark, root, out=out)
-    n = first.count()
-    again = labels.publish_component_labels(spark, root, out=out)
-    assert again.count() == n
-    runs = spark.read.parquet(f"{out}/runs")
-    assert runs.count() == n
-    assert runs.select("run_id").distinct().count() == 1
+def test_daily_labels(spark, tmp_path):
+    # made-up accounts, friendships and one earlier labelling run
+    at = pd.Timestamp("2026-03-01", tz="UTC")
+    root, out = str(tmp_path), str(tmp_path / "labels")
+
+    def write(events, accounts):
+        rows = [(i, a, b, "add", at + pd.Timedelta(i, "h")) for i, (a, b) in enumerate(events)]
+        pd.DataFrame(rows, columns=["event_id", "src", "dst", "action", "event_time"]).to_parquet(
+            tmp_path / "friend_edges.parquet", coerce_timestamps="us"
+        )
+        pd.DataFrame({"account_id": accounts}).to_parquet(tmp_path / "accounts.parquet")
+
+    pd.DataFrame({"vertex_id": [1, 2, 9], "label": [1, 2, 9], "run_id": [4, 4, 4]}).to_parquet(
+        tmp_path / "label_snapshots.parquet"
+    )
+
+    def run():
+        return sorted(tuple(r) for r in labels.publish_component_labels(spark, root, out).collect())
+
+    def drift(r):
+        return tuple(spark.read.parquet(f"{out}/drift/run_id={r}").first())
+
+    write([(1, 2)], [1, 2, 3])
+    first = run()
+    assert first == [(1, 1, 5), (2, 1, 5), (3, 3, 5)]
+    assert drift(5) == (1, 1, 1, 1)  # kept 1, changed 2, gained 3, lost 9
+    assert run() == first
+    write([(1, 2), (2, 3)], [1, 2, 3, 4])
+    assert run() == [(1, 1, 6), (2, 1, 6), (3, 1, 6), (4, 4, 6)]
+    os.remove(f"{out}/drift/run_id=6/_SUCCESS")  # as if the job had stopped while writing it
+    assert len(run()) == 4
+    assert drift(6) == (2, 1, 1, 0)
+    assert {r["run_id"] for r in spark.read.parquet(f"{out}/runs").collect()} == {5, 6}
+
+
+def test_unusable_lines_are_kept_apart(spark, root, tmp_path):
+    for parse, table in ((link_files.parse_link_lines, "link_lines"), (ego.parse_edge_lines, "edge_lines")):
+        bad = {r["line_id"] for r in parse(spark, root, str(tmp_path / table)).where("not valid").collect()}
+        lines = {r["line_id"]: r["line"] for r in spark.read.parquet(f"{root}/{table}.parquet").collect()}
+        kept = {r["line_id"]: r["line"] for r in spark.read.parquet(str(tmp_path / table)).collect()}
+        assert kept == {k: lines[k] for k in bad}
+
+
+def test_skipped_files_are_listed(spark, root, tmp_path):
+    link_files.pagerank_link_file(spark, root, rounds=1, out=str(tmp_path))
+    unreadable = {r["file"] for r in link_files.link_file_audit(spark, root).where("not readable").collect()}
+    assert {r["file"] for r in spark.read.parquet(str(tmp_path / "skipped_files")).collect()} == unreadable
+
+
+def test_join_trace_equals_the_expected_one(spark, root):
+    rows = friends.expected_join_trace(spark, root).orderBy("round").collect()  # fails on a difference
+    assert rows[-1]["n_changed"] == 0 and all(r["n_changed"] > 0 for r in rows[:-1])
+
+
+def test_site_report(spark, tmp_path):
+    # made-up links between three hosts; one URL has no host
+    links = [("http://A.x/1", "http://a.x/2"), ("http://a.x/2", "http://b.x"), ("http://c.x?q", "http://b.x"), ("http://c.x?q", "none")]
+    rows = pd.DataFrame(links, columns=["src_url", "dst_url"])
+    rows["link_id"], rows["crawl_id"], rows["fetched_at"] = range(len(rows)), 1, pd.Timestamp("2026-01-01", tz="UTC")
+    rows.to_parquet(tmp_path / "crawl_links.parquet", index=False, coerce_timestamps="us")
+    crawl.crawl_rank_publish(spark, str(tmp_path))
+    got = {r["host"]: tuple(r)[1:] for r in crawl.site_report(spark, str(tmp_path)).collect()}
+    # after ten rounds only pages that a cycle reaches are ranked, and there is none
+    assert got == {"a.x": (2, 2, 0, 0.0, None), "b.x": (1, 0, 2, 0.0, None), "c.x": (1, 1, 0, 0.0, None)}
 
 
 def test_rank_report_lines(spark, root, tmp_path):

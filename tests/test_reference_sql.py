@@ -26,7 +26,7 @@ JOBS = {
     "components_by_join": friends.components_by_join,
     "components_by_messages": labels.components_by_messages,
     "components_clean_edge_lines": ego.components_clean_edge_lines,
-    "components_edge_file": ego.components_readable_edge_files,
+    "components_edge_file": ego.components_edge_file,
     "connected_components": friends.connected_components,
     "crawl_link_churn": crawl.crawl_link_churn,
     "crawl_pagerank": crawl.crawl_pagerank,
@@ -55,7 +55,7 @@ JOBS = {
     "min_messages": friends.min_messages,
     "neighbor_labels": friends.neighbor_labels,
     "out_degrees": crawl.out_degrees,
-    "pagerank_link_file": link_files.pagerank_readable_link_files,
+    "pagerank_link_file": link_files.pagerank_link_file,
     "pagerank_per_crawl": crawl.pagerank_per_crawl,
     "pagerank_round_trace": crawl.pagerank_round_trace,
     "parse_edge_lines": ego.parse_edge_lines,
@@ -76,13 +76,15 @@ JOBS = {
     "triplets": labels.triplets,
     "undeclared_endpoints": friends.undeclared_endpoints,
     "verify_components": labels.verify_components,
+    "degrees_of_separation": friends.degrees_of_separation,
+    "friendship_history": friends.friendship_history,
+    "generated_edges": generated.generated_edges,
+    "message_superstep_trace": labels.message_superstep_trace,
+    "network_statistics": ego.network_statistics,
+    "suspension_impact": friends.suspension_impact,
     "vertices_from_edges": ego.vertices_from_edges,
 }
 
-# the generated-graph jobs have no exact SQL: which pairs are drawn is open
-assert generated.components_generated
-
-
 def test_every_reference_has_a_job():
     assert set(reference_names()) <= set(JOBS)
 

@@ -4,12 +4,14 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, duckdb_views
 from graphloom.plans import crawl
 from graphloom.plans.reference import reference_sql
 from graphloom.streaming import friends as friend_streams
 from graphloom.streaming import links as link_streams
+from graphloom.streaming.common import UpsertTable
 
 
 def _split(src_root, table, folder, parts, order_by):
@@ -55,6 +57,11 @@ def test_friend_streams_over_batches_and_restart(spark, source, tmp_path):
     assert diff(merged.collect(), con.execute(reference_sql("friend_graph_stream_merge")).fetchall()) is None
     assert diff(comps.collect(), con.execute(reference_sql("stream_components")).fetchall()) is None
     assert diff(hourly.collect(), con.execute(reference_sql("stream_hourly_friendships")).fetchall()) is None
+    # the last hours' lateness bound lies beyond the input, so they are not emitted yet
+    final = {r["window_start"]: r["n_adds"] for r in hourly.collect()}
+    emitted = UpsertTable(f"{out['hourly']}/emitted", ["window_start"], {"n_adds": F.max("n_adds")}).read(spark)
+    emitted = {r["window_start"]: r["n_adds"] for r in emitted.collect()}
+    assert emitted and all(final[hour] == n for hour, n in emitted.items())
     # six batches ran (ids 0-5); each run keeps only the last two label
     # tables it wrote and leaves the other run's tables alone
     kept = {r["batch_id"] for r in spark.read.parquet(f"{out['components']}/labels").select("batch_id").distinct().collect()}
@@ -72,3 +79,16 @@ def test_link_counts_over_batches(spark, source, tmp_path):
     assert diff(got.collect(), con.execute(reference_sql("stream_link_counts")).fetchall()) is None
     # the batch jobs read the same folder layout
     assert crawl.distinct_links(spark, root).count() == crawl.distinct_links(spark, source).count()
+
+
+def test_upsert_table_folds_and_takes_replays(spark, tmp_path):
+    kept = UpsertTable(str(tmp_path / "kept"), ["k"], {"v": F.max("v")}, fold_every=3)
+    want = {}
+    for batch_id in range(8):
+        rows = [(k % 4, batch_id * k) for k in range(batch_id, batch_id + 3)]
+        for k, v in rows:
+            want[k] = max(v, want.get(k, v))
+        for _ in range(2):  # every batch arrives twice
+            kept.upsert(spark.createDataFrame(rows, "k int, v int"), batch_id)
+        assert {r["k"]: r["v"] for r in kept.read(spark).collect()} == want
+    assert sorted(os.listdir(tmp_path / "kept" / "base")) == ["batch_id=5"]
