@@ -195,9 +195,11 @@ class SkipChainField:
 def learn(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = 2000) -> SkipChainField:
     """Fit the field on at most ``sample`` documents that hold a digit, those
     whose ids have the smallest hashes."""
-    own = docs.select(F.xxhash64(doc_id, text).alias("order"), F.col(text).alias("text"))
-    rows = own.where(F.col("text").rlike("[0-9@]")).orderBy("order").limit(sample).collect()
-    texts = [r["text"] for r in rows]
+    own = docs.select(F.xxhash64(doc_id, text).alias("order"), F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
+    # the hashes alone tell the last one to take, so no other text leaves its task
+    last = own.select("order").orderBy("order").limit(sample).agg(F.max("order")).first()[0]
+    rows = own.where(F.col("order") <= last).limit(sample).collect()
+    texts = [r["text"] for r in sorted(rows)]
     return SkipChainField.fit(build(texts, [pattern_spans(t) for t in texts]))
 
 
