@@ -37,11 +37,6 @@ def is_long_token(token: Column) -> Column:
     return token.rlike(r"^[+-]?[0-9]+\z") & token.try_cast("bigint").isNotNull()
 
 
-def parse_long(token: Column) -> Column:
-    """The token's 64-bit value, or null when it is not a plain signed integer."""
-    return F.when(is_long_token(token), token.try_cast("bigint"))
-
-
 def url_host(url: str | Column) -> Column:
     """Lower-cased host of a URL: the text after the first '://' up to the next
     '/', '?', '#' or the end. Null when there is no '://' or the host is empty."""

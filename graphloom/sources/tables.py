@@ -15,7 +15,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def current_friendships(friend_edges: DataFrame, as_of=None) -> DataFrame:
+def current_friendships(friend_edges: DataFrame) -> DataFrame:
     """Apply friendship change events as an upsert keyed by the unordered pair.
 
     For each pair {src, dst} the event with the latest ``event_time`` decides,
@@ -26,12 +26,8 @@ def current_friendships(friend_edges: DataFrame, as_of=None) -> DataFrame:
 
     The reduction is a plain ``max`` over a struct, so Spark aggregates
     partially before the shuffle; a hot account spreads over many pairs.
-    ``as_of`` (a Column predicate on ``event_time``) limits the events used.
     """
-    ev = friend_edges
-    if as_of is not None:
-        ev = ev.where(as_of)
-    decided = ev.groupBy(
+    decided = friend_edges.groupBy(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
     ).agg(F.max(F.struct("event_time", "event_id", "action")).alias("d"))
     return decided.where(F.col("d.action") == "add").select(

@@ -77,13 +77,13 @@ def test_strict_edges_fail_on_bad_line(spark):
 
 def test_text_files_round_trip(spark, tmp_path):
     links = tmp_path / "links.txt"
-    links.write_text("1 2\n1 3\n2 1\n3 4\n4 1\n4 2")
+    links.write_text("a b\nb c\nc a\nc d")
     got = sorted(tuple(r) for r in L.read_links(spark, str(links)).collect())
-    assert got == [("1", "2"), ("1", "3"), ("2", "1"), ("3", "4"), ("4", "1"), ("4", "2")]
-    edges = tmp_path / "0.edges"
-    edges.write_text("236 186\n122 285\n186 236\n")
+    assert got == [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")]
+    edges = tmp_path / "friends.edges"
+    edges.write_text("12 7\n7 12\n40 -3\n")
     got = sorted(tuple(r) for r in L.read_edges(spark, str(edges)).collect())
-    assert got == [(122, 285), (186, 236), (236, 186)]
+    assert got == [(7, 12), (12, 7), (40, -3)]
 
 
 def test_integers_and_powers_of_two(spark):
