@@ -1,9 +1,10 @@
 """Line-level deduplication with overlapping three-line windows.
 
 Lines are compared without the white space around them, and blank lines do
-not count. Every three consecutive lines of a document form a window. The
-first occurrence of a window, by document id and then position, stays; the
-lines of all later ones are removed, overlapping windows merged.
+not count. Every three consecutive lines of a document form a window; a
+document of one or two lines is a single window. The first occurrence of a
+window, by document id and then position, stays; the lines of all later ones
+are removed, overlapping windows merged.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         out = []
         for text in texts:
             lines = [s for _, s in _lines(text)]
-            out.append([xxhash.xxh3_128_digest("\n".join(w)) for w in zip(*(lines[k:] for k in range(window)))])
+            starts = range(max(len(lines) - window, 0) + 1 if lines else 0)
+            out.append([xxhash.xxh3_128_digest("\n".join(lines[k : k + window])) for k in starts])
         return pd.Series(out, dtype=object)
 
     spark = docs.sparkSession
@@ -60,10 +62,10 @@ def drop_repeated_lines(
     """``(doc_id, text, n_lines, n_removed)``: every row's text without lines
     that an earlier window holds. ``n_lines`` counts lines that are not blank.
 
-    Null texts stay null. Documents of fewer than three lines are never
-    changed. Rows equal in id and text count as one document and stay equal;
-    other rows with equal ids are taken in an arbitrary but fixed order, null
-    ids last.
+    Null texts stay null. A document of fewer than ``window`` lines is emptied
+    when an earlier one has exactly the same lines. Rows equal in id and text
+    count as one document and stay equal; other rows with equal ids are taken in
+    an arbitrary but fixed order, null ids last.
     """
 
     @F.pandas_udf("text string, n_lines long, n_removed long")
@@ -71,7 +73,7 @@ def drop_repeated_lines(
         rows = []
         for t, found in zip(texts, starts, strict=True):
             lines = _lines(t)
-            gone = {lines[s + k][0] for s in (found if found is not None else ()) for k in range(window)}
+            gone = {k for s in (found if found is not None else ()) for k, _ in lines[s : s + window]}
             kept = "\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone) if gone else t
             rows.append((kept, len(lines), len(gone)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_removed"])

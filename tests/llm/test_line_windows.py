@@ -8,7 +8,7 @@ def naive(texts):
         raw = (text or "").split("\n")
         lines = [n for n, line in enumerate(raw) if line.strip()]
         gone = set()
-        for a in range(len(lines) - 2):
+        for a in range(max(len(lines) - 2, 1) if lines else 0):
             window = tuple(raw[n].strip() for n in lines[a : a + 3])
             if window in seen:
                 gone.update(lines[a : a + 3])
@@ -32,3 +32,9 @@ def test_odd_tables(make_docs):
     assert [r["text"] for r in same] == [text, text]
     last = drop_repeated_lines(make_docs([text, text], doc_id=[None, 5])).collect()
     assert {r["doc_id"]: r["text"] for r in last} == {None: "", 5: text}
+
+
+def test_short_documents_are_one_window(make_docs):
+    texts = ["one", "one\ntwo", " one \n", "one\n\ntwo", "two", "one\ntwo\nthree", "", None]
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in drop_repeated_lines(make_docs(texts)).collect()}
+    assert found == {0: ("one", 0), 1: ("one\ntwo", 0), 2: ("", 1), 3: ("", 2), 4: ("two", 0), 5: (texts[5], 0), 6: ("", 0), 7: (None, 0)}
