@@ -2,9 +2,10 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 The random field labels every token that holds a digit or an @. Neighbouring
-tokens are linked, and so are repeated or similar ones however far apart, so a
-number that is written out once as a phone number is recognised where it
-stands bare. Loopy message passing makes the labels of a document agree.
+tokens are linked. All tokens with the same value are linked to one shared node
+however far apart they are, so a number that is written out once as a phone
+number is recognised wherever it stands bare. Loopy message passing makes the
+labels of a document agree.
 
 The field learns from the patterns' own matches in a bounded sample of
 documents. Tokens that no pattern matched but that resemble a matched one are
@@ -77,18 +78,22 @@ CHAIN, SKIP = 0, 1
 
 @dataclass
 class Graph:
-    """Tokens of a batch of texts. ``links`` has rows (token, token, CHAIN or SKIP)."""
+    """Tokens of a batch of texts, and a shared node for each value that a text
+    repeats, numbered after the tokens. ``links`` has rows (token, token, CHAIN)
+    and (token, shared node, SKIP)."""
 
     owner: list[int]
     spans: list[tuple[int, int]]
     features: np.ndarray
     labels: np.ndarray  # from the patterns
     unsure: np.ndarray  # unmatched, but like a matched token
+    shared: np.ndarray  # each shared node's label, -1 where fewer than two sure tokens tell it
     links: np.ndarray
 
 
 def build(texts: list[str], matches: list[list[Span]]) -> Graph:
     owner, spans, features, labels, unsure, links = [], [], [], [], [], []
+    repeats, shared = [], []
     for k, text in enumerate(texts):
         last_end, same = -2, defaultdict(list)
         by_start, next_match = matches[k], 0
@@ -117,16 +122,21 @@ def build(texts: list[str], matches: list[list[Span]]) -> Graph:
             last_end = m.end()
         unsure += [False] * (len(spans) - len(unsure))
         for group in same.values():
-            links += [(a, b, SKIP) for a, b in zip(group, group[1:])]
             if any(labels[n] for n in group):
                 for n in group:
                     unsure[n] = not labels[n]
+            if len(group) > 1:
+                sure = [labels[n] for n in group if not unsure[n]]
+                repeats.append(group)
+                shared.append(max(sorted(set(sure)), key=sure.count) if len(sure) > 1 else -1)
+    links += [(n, len(spans) + k, SKIP) for k, group in enumerate(repeats) for n in group]
     return Graph(
         owner,
         spans,
         np.array(features, np.int64).reshape(-1, 4),
         np.array(labels, np.int64),
         np.array(unsure, bool),
+        np.array(shared, np.int64),
         np.array(links, np.int64).reshape(-1, 3),
     )
 
@@ -142,53 +152,74 @@ class SkipChainField:
     @classmethod
     def fit(cls, graph: Graph, steps: int = 300, rate: float = 0.3, decay: float = 1e-3) -> SkipChainField:
         """Maximise the pseudo-likelihood: each token's label given its
-        features and the labels of the tokens it is linked to."""
+        features and the labels of the nodes it is linked to."""
         field = cls(np.zeros((N_FEATURES, LABELS)), np.zeros((2, LABELS, LABELS)))
         known = ~graph.unsure
         if not known.any():
             return field
-        a, b, kind = graph.links[known[graph.links[:, 0]] & known[graph.links[:, 1]]].T
+        told = np.concatenate([known, graph.shared >= 0])
+        a, b, kind = graph.links[told[graph.links[:, 0]] & told[graph.links[:, 1]]].T
+        labels = np.concatenate([graph.labels, graph.shared])
         truth = np.eye(LABELS)[graph.labels]
+        to_token = kind == CHAIN  # shared nodes have no features to learn
+        back, back_kind, back_from = b[to_token], kind[to_token], labels[a[to_token]]
         speed_u, speed_p = np.zeros_like(field.unary), np.zeros_like(field.pair)
         for _ in range(steps):
             score = field.unary[graph.features].sum(axis=1)
-            np.add.at(score, a, field.pair[kind, :, graph.labels[b]])
-            np.add.at(score, b, field.pair[kind, graph.labels[a], :])
+            np.add.at(score, a, field.pair[kind, :, labels[b]])
+            np.add.at(score, back, field.pair[back_kind, back_from, :])
             chance = np.exp(score - score.max(axis=1, keepdims=True))
             error = (truth - chance / chance.sum(axis=1, keepdims=True)) * known[:, None]
             up = np.zeros_like(field.unary)
             for column in graph.features.T:
                 np.add.at(up, column, error)
             across = np.zeros_like(field.pair)
-            np.add.at(across, (kind, slice(None), graph.labels[b]), error[a])
-            np.add.at(across, (kind, graph.labels[a]), error[b])
+            np.add.at(across, (kind, slice(None), labels[b]), error[a])
+            np.add.at(across, (back_kind, back_from), error[back])
             up, across = up - decay * field.unary, across - decay * field.pair
             speed_u, speed_p = speed_u + up**2, speed_p + across**2
             field.unary += rate * up / np.sqrt(speed_u + 1e-8)
             field.pair += rate * across / np.sqrt(speed_p + 1e-8)
         return field
 
-    def chances(self, graph: Graph, rounds: int = 8) -> np.ndarray:
-        """Each token's label probabilities after ``rounds`` of message passing.
-        Tokens that a pattern matched keep that label."""
-        belief0 = self.unary[graph.features].sum(axis=1)
+    def chances(self, graph: Graph, still: float = 1e-3, patience: int = 1000) -> np.ndarray:
+        """Each token's label probabilities once no message of its text changes
+        by more than ``still``. Tokens that a pattern matched keep that label.
+
+        Messages that would swing for ever around a loop are brought to rest by
+        ever smaller steps after ``patience`` rounds.
+        """
+        own = self.unary[graph.features].sum(axis=1)
         fixed = np.flatnonzero(graph.labels)
-        belief0[fixed] = -50.0
-        belief0[fixed, graph.labels[fixed]] = 0.0
-        a, b, kind = graph.links.T
-        source, target = np.concatenate([a, b]), np.concatenate([b, a])
-        weights = np.concatenate([self.pair[kind], self.pair[kind].transpose(0, 2, 1)])
-        back = np.roll(np.arange(len(source)), len(a))
-        message = np.zeros((len(source), LABELS))
-        for _ in range(rounds if len(a) else 0):
-            belief = belief0.copy()
-            np.add.at(belief, target, message)
-            sent = (belief[source] - message[back])[:, :, None] + weights
-            top = sent.max(axis=1, keepdims=True)
-            new = np.log(np.exp(sent - top).sum(axis=1)) + top[:, 0]
-            message = (message + new - new.max(axis=1, keepdims=True)) / 2
-        np.add.at(belief0, target, message)
-        chance = np.exp(belief0 - belief0.max(axis=1, keepdims=True))
+        own[fixed] = -50.0
+        own[fixed, graph.labels[fixed]] = 0.0
+        belief = np.concatenate([own, np.zeros((len(graph.shared), LABELS))])
+        ends, kind = graph.links[:, :2].T, graph.links[:, 2]
+        text = np.array(graph.owner, np.int64)[ends[0]]
+        message = np.zeros((2, len(kind), LABELS))  # to the first and to the second end of each link
+        live, rounds = np.arange(len(kind)), 0
+        while len(live):
+            # only texts whose messages still change, until half of their links are at rest
+            nodes, at = np.unique(ends[:, live].ravel(), return_inverse=True)
+            alone, now, of_text = belief[nodes], message[:, live], text[live]
+            weights = np.stack([self.pair[kind[live]].transpose(0, 2, 1), self.pair[kind[live]]])
+            moving = np.ones(len(live), bool)
+            while 2 * moving.sum() > len(live):
+                together = alone.copy()
+                np.add.at(together, at, now.reshape(-1, LABELS))
+                # what an end believes without the message it got over the link itself
+                sent = (together[at].reshape(now.shape) - now)[::-1, :, :, None] + weights
+                top = sent.max(axis=2, keepdims=True)
+                new = np.log(np.exp(sent - top).sum(axis=2)) + top[:, :, 0]
+                change = (new - new.max(axis=2, keepdims=True) - now) * 0.5 * 0.99 ** max(0, rounds - patience)
+                now = now + change
+                changed = np.zeros(text.max() + 1, bool)
+                changed[of_text[np.abs(change).max(axis=(0, 2)) > still]] = True
+                moving, rounds = changed[of_text], rounds + 1
+            message[:, live] = now
+            live = live[moving]
+        np.add.at(belief, ends.ravel(), message.reshape(-1, LABELS))
+        chance = np.exp(belief - belief.max(axis=1, keepdims=True))[: len(own)]
         return chance / chance.sum(axis=1, keepdims=True)
 
 

@@ -1,7 +1,9 @@
 import random
 import re
 
-from graphloom.llm.personal_data import find_personal_data, learn, pattern_spans
+import numpy as np
+
+from graphloom.llm.personal_data import LABELS, N_FEATURES, SkipChainField, build, find_personal_data, learn, pattern_spans
 
 
 def naive(text):
@@ -54,3 +56,13 @@ def test_repeated_tokens_share_their_label(make_docs):
         assert not any(x.isdigit() for x in own)  # room numbers
     assert added > 180
     assert find_personal_data(docs.limit(0), learn(docs.limit(0))).count() == 0
+
+
+def test_labels_reach_every_repeat_and_the_end_of_a_chain():
+    # made-up numbers; the tokens' own features say nothing
+    field = SkipChainField(np.zeros((N_FEATURES, LABELS)), np.stack([7 * np.eye(LABELS), 5 * np.eye(LABELS)]))
+    for text in ("+12125550143" + " or 12125550143" * 40, "+12125550143 " + " ".join(f"x{k}" for k in range(40))):
+        chance = field.chances(build([text, "no digits", "1 2 1"], [pattern_spans(text), [], []]))
+        assert len(chance) == 44
+        assert (chance[:41, 4] > 0.8).all()
+        assert np.allclose(chance[41:], 1 / LABELS)
