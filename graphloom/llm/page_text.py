@@ -10,8 +10,9 @@ leaves open is clutter when repeated runs cover it, and unique runs are kept.
 Declared article text stays even if another page quotes it.
 
 A host's pages are dealt into arrays of about ``per_array`` pages by a hash of
-the page, so a giant host is spread over many tasks; what stands on a large
-share of a host's pages is repeated within every array.
+the page, so a giant host is spread over many tasks. Runs that stand in
+several arrays of a host are found by their hashes, and each array is given
+its own, so the result is that of one array over the whole host.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from graphloom.state import materialize
 
 #: Words that two pages must share in a row. A power of two.
 RUN = 8
+#: Parts at most into which the run hashes of a host are dealt.
+MOST_PARTS = 2000
 
 #: Elements whose content is not text.
 RAW = "script|style|noscript|template|iframe|object|svg|math|textarea|title|select|canvas|audio|video"
@@ -112,9 +115,24 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
     return found
 
 
-def repeated(words: np.ndarray, page: np.ndarray, run: int = RUN) -> np.ndarray:
+def run_hashes(words: np.ndarray, distinct: np.ndarray, page: np.ndarray, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of ``run`` words within a page start, and a 64-bit hash of
+    each. ``words`` are places in ``distinct``."""
+    n = len(words) - run + 1
+    if n < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    of_word = pd.util.hash_array(distinct, categorize=False)[words]
+    hashes = np.zeros(n, np.uint64)
+    for k in range(run):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + of_word[k : k + n]
+    starts = np.flatnonzero(page[:n] == page[run - 1 :])
+    return starts, hashes[starts]
+
+
+def repeated(words: np.ndarray, page: np.ndarray, run: int = RUN, known: np.ndarray | None = None) -> np.ndarray:
     """Which words lie in a run of at least ``run`` words that stands on two or
-    more pages. ``words`` are numbers, ``page`` tells each word's page."""
+    more pages. ``words`` are numbers, ``page`` tells each word's page, and
+    ``known`` where runs start that other pages are known to hold."""
     # rank of every suffix by its first 1, 2, 4, ... words
     rank, length = words, 1
     while length < run and len(rank) > length:
@@ -133,16 +151,29 @@ def repeated(words: np.ndarray, page: np.ndarray, run: int = RUN) -> np.ndarray:
     shared = np.repeat(page[order[first]] != page[order[last]], last - first + 1)
     np.add.at(covered, order[shared], 1)
     np.add.at(covered, order[shared] + length, -1)
+    if known is not None:
+        np.add.at(covered, known, 1)
+        np.add.at(covered, known + length, -1)
     return np.cumsum(covered[:-1]) > 0
 
 
-def main_texts(pages: list[str | None]) -> list[tuple[str, int]]:
-    """Main text of each page of one host and its number of repeated words."""
-    streams = [blocks(p) for p in pages]
+def _numbered(streams: list[list[tuple[int, str]]]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """All words as places in the distinct ones, these, and each page's number of words."""
     words = [w for stream in streams for _, b in stream for w in b.split(" ")]
-    numbers = pd.factorize(np.array(words, dtype=object))[0]
     sizes = [sum(b.count(" ") + 1 for _, b in stream) for stream in streams]
-    covered = np.concatenate([[0], np.cumsum(repeated(numbers, np.repeat(np.arange(len(pages)), sizes)))])
+    return *pd.factorize(np.array(words, dtype=object)), sizes
+
+
+def main_texts(pages: list[str | None], elsewhere: np.ndarray | None = None) -> list[tuple[str, int]]:
+    """Main text of each page of one host and its number of repeated words.
+    ``elsewhere`` has the hashes of runs that the host's other pages hold."""
+    streams = [blocks(p) for p in pages]
+    numbers, distinct, sizes = _numbered(streams)
+    page, known = np.repeat(np.arange(len(pages)), sizes), None
+    if elsewhere is not None and len(elsewhere):
+        starts, hashes = run_hashes(numbers, distinct, page)
+        known = starts[np.isin(hashes, elsewhere)]
+    covered = np.concatenate([[0], np.cumsum(repeated(numbers, page, known=known))])
     out, at = [], 0
     for stream, size in zip(streams, sizes, strict=True):
         n_repeated = int(covered[at + size] - covered[at])
@@ -184,13 +215,40 @@ def extract_text(
     large = materialize(pages.sparkSession, large.withColumnRenamed("host", "of"), "page-text", "large-hosts")
     arrays = F.coalesce(F.ceil(F.col("count") / per_array), F.lit(1))
     dealt = own.join(large, F.col("host") == F.col("of"), "left").select(
-        "page_id", "url", "html", "host", F.pmod(F.xxhash64("page_id", "url"), arrays).alias("array")
+        "page_id", "url", "html", "host", arrays.alias("arrays"), F.pmod(F.xxhash64("page_id", "url"), arrays).alias("array")
     )
 
-    def extract(group: pd.DataFrame) -> pd.DataFrame:
-        texts = main_texts(group["html"].where(group["html"].notna(), None).tolist())
+    def plain(group: pd.DataFrame) -> list[str | None]:
+        return group["html"].where(group["html"].notna(), None).tolist()
+
+    def hashed(group: pd.DataFrame) -> pd.DataFrame:
+        """The distinct runs of an array, in parts by hash."""
+        parts = min(int(group["arrays"].iloc[0]), MOST_PARTS)
+        if parts == 1:
+            return group[["host", "array"]].iloc[:0].assign(part=0, runs=b"")
+        numbers, distinct, sizes = _numbered([blocks(p) for p in plain(group)])
+        runs = np.unique(run_hashes(numbers, distinct, np.repeat(np.arange(len(sizes)), sizes))[1])
+        part = (runs % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        dealt_runs = np.split(runs[order], np.searchsorted(part[order], np.arange(1, parts)))
+        return pd.DataFrame({"part": range(parts), "runs": [x.tobytes() for x in dealt_runs]}).assign(
+            host=group["host"].iloc[0], array=group["array"].iloc[0]
+        )
+
+    def shared(group: pd.DataFrame) -> pd.DataFrame:
+        """Of each array's runs in one part, those that another array has too."""
+        own = [np.frombuffer(x, np.uint64) for x in group["runs"]]
+        runs, n = np.unique(np.concatenate(own), return_counts=True)
+        both = runs[n > 1]
+        return group[["host", "array"]].assign(runs=[x[np.isin(x, both)].tobytes() for x in own])
+
+    def extract(group: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        texts = main_texts(plain(group), np.frombuffer(b"".join(others["runs"]), np.uint64))
         return group[["page_id", "url"]].assign(text=[t for t, _ in texts], n_repeated=[n for _, n in texts])
 
     schema = "page_id string, url string, text string, n_repeated long"
-    texts = dealt.groupBy("host", "array").applyInPandas(extract, schema)
+    by_array = dealt.groupBy("host", "array")
+    runs = by_array.applyInPandas(hashed, "host string, array long, part long, runs binary")
+    across = runs.groupBy("host", "part").applyInPandas(shared, "host string, array long, runs binary")
+    texts = by_array.cogroup(across.groupBy("host", "array")).applyInPandas(extract, schema)
     return texts.withColumn("page_id", F.col("page_id").cast(pages.schema[page_id].dataType))

@@ -43,3 +43,12 @@ def test_tables(spark):
     expected = [(k, u, f"text {k}") for k, u, _, _ in pages[:50]] + [(60, None, "x"), (61, "nowhere", ""), (61, "nowhere", ""), (None, "http://b.example", "y")]
     assert rows == sorted(expected, key=str)
     assert extract_text(frame.limit(0)).count() == 0
+
+
+def test_repeats_are_found_over_the_whole_host(spark):
+    notice = prose(3, 12).replace("\n", " ")
+    pages = [f"<p>{prose(k, 25, 25)}</p>" + f"<div>{notice}</div>" * (k % 20 == 0) for k in range(100, 160)]
+    frame = spark.createDataFrame([(k, f"http://a.example/{k}", p) for k, p in enumerate(pages)], "page_id long, url string, html string")
+    found = {r["page_id"]: (r["text"], r["n_repeated"]) for r in extract_text(frame, per_array=2).collect()}
+    assert found == dict(enumerate(main_texts(pages)))
+    assert [n for _, n in found.values()].count(12) == 3
