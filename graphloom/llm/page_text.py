@@ -43,6 +43,8 @@ CLUTTER_WORDS = set(
     navigation newsletter notice notices notification popup promo promotion recommended related replies respond search
     share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Parts of names that tell of a page's layout, as in has-sidebar, and not of the element itself.
+LAYOUT_WORDS = {"has", "hide", "is", "no", "non", "not", "with", "without"}
 #: Names of elements that hold the article.
 ARTICLE_NAMES = set(
     """article articlebody article-body article-content article-text content entry entry-content main main-content
@@ -70,17 +72,39 @@ def _declares(tag: str, attributes: str, around: int) -> int:
     if around == CLUTTER or tag in CLUTTER_TAGS:
         return CLUTTER
     names = [n.lower() for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split()]
-    if tag not in ("html", "body", "main") and any(CLUTTER_WORDS.intersection(re.split("[-_]+", n)) for n in names):
+    parts = [set(re.split("[-_]+", n)) for n in names]
+    if tag not in ("html", "body", "main") and any(p & CLUTTER_WORDS and not p & LAYOUT_WORDS for p in parts):
         return CLUTTER
     if tag == "header" and around != ARTICLE:
         return CLUTTER
     return ARTICLE if tag in ("article", "main") or ARTICLE_NAMES.intersection(names) else around
 
 
+def _n_words(found: list[tuple[int, str]], kind: int) -> int:
+    return sum(b.count(" ") + 1 for k, b in found if k == kind)
+
+
 def blocks(page: str | None) -> list[tuple[int, str]]:
-    """The blocks of text in page order, each with what the markup declares."""
+    """The blocks of text in page order, each with what the markup declares.
+
+    Where all declared articles stand inside clutter, the first of those inside
+    the fewest such elements is the page's main article, unless the page has
+    more undeclared text. The elements around it are then no clutter.
+    """
+    found, wrapped = _blocks(page or "", frozenset())
+    if wrapped and not any(kind == ARTICLE for kind, _ in found):
+        unwrapped = _blocks(page or "", frozenset(min(wrapped, key=len)))[0]
+        if _n_words(unwrapped, ARTICLE) > _n_words(found, OPEN):
+            return unwrapped
+    return found
+
+
+def _blocks(page: str, wrappers: frozenset[int]) -> tuple[list[tuple[int, str]], list[list[int]]]:
+    """The blocks of text, and for each article inside clutter where the clutter
+    elements around it start. Elements that start at ``wrappers`` declare nothing."""
     found: list[tuple[int, str]] = []
-    holders: list[tuple[str, int]] = []
+    wrapped: list[list[int]] = []
+    holders: list[tuple[str, int, int | None]] = []
     text, at, around = "", 0, OPEN
 
     def close() -> None:
@@ -89,7 +113,6 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
             found.append((around, " ".join(words)))
         text = ""
 
-    page = page or ""
     for m in _TAG.finditer(page):
         text += page[at : m.start()]
         at = m.end()
@@ -101,18 +124,23 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
         inside = around
         if tag in HOLDERS:
             if not m[2] and not m[4].endswith("/"):
-                inside = _declares(tag, m[4], around)
-                holders.append((tag, around))
-            elif any(t == tag for t, _ in holders):
+                own = _declares(tag, m[4], OPEN if around == CLUTTER else around)
+                if m.start() in wrappers:
+                    own = around
+                elif around == CLUTTER and own == ARTICLE:
+                    wrapped.append([start for _, _, start in holders if start is not None])
+                inside = CLUTTER if around == CLUTTER else own
+                holders.append((tag, around, m.start() if own == CLUTTER and m.start() not in wrappers else None))
+            elif any(t == tag for t, _, _ in holders):
                 while holders:
-                    t, inside = holders.pop()
+                    t, inside, _ = holders.pop()
                     if t == tag:
                         break
         close()
         around = inside
     text += page[at:]
     close()
-    return found
+    return found, wrapped
 
 
 def run_hashes(words: np.ndarray, distinct: np.ndarray, page: np.ndarray, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:

@@ -52,3 +52,13 @@ def test_repeats_are_found_over_the_whole_host(spark):
     found = {r["page_id"]: (r["text"], r["n_repeated"]) for r in extract_text(frame, per_array=2).collect()}
     assert found == dict(enumerate(main_texts(pages)))
     assert [n for _, n in found.values()].count(12) == 3
+
+
+def test_wrappers_of_the_main_article_are_no_clutter():
+    article = "<article><p>The story</p><div class='share'>Share</div></article>"
+    remark = "<div id='comments'><article><p>A long remark by a reader</p></article></div>"
+    for names in ("has-sidebar", "content no-sidebar", "layout sidebar-right", "widget"):
+        assert only(f"{MENU}<div class='{names}'><div class='sidebar'>Links</div>{article}{remark}</div>") == "The story"
+    assert only(f"<form>{article}</form>") == "The story"
+    assert only(f"<p>A story that no element declares</p><div class='related'>{article}</div>") == "A story that no element declares"
+    assert only(f"{article}{remark}") == "The story"
