@@ -33,7 +33,7 @@ RUN = 8
 MOST_PARTS = 2000
 
 #: Elements whose content is not text.
-RAW = "script|style|noscript|template|iframe|object|svg|math|textarea|title|select|canvas|audio|video"
+RAW = "script|style|noscript|template|iframe|object|svg|annotation-xml|annotation|textarea|title|select|canvas|audio|video"
 #: Elements that hold clutter.
 CLUTTER_TAGS = {"head", "nav", "footer", "aside", "form", "button", "dialog", "menu", "fieldset"}
 #: Parts of class names, ids and roles that name clutter.
@@ -55,12 +55,18 @@ INLINE = set(
     """a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q ruby rt rp s samp small
     span strike strong sub sup time tt u var wbr""".split()
 )
+INLINE |= set(
+    """maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow
+    ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics""".split()
+)
+#: Elements that begin a new word: line breaks and the parts of a formula.
+SPACED = {"br", "mi", "mn", "mo", "ms", "mtext"}
 #: Elements tracked for what they declare; others may stay open without harm.
 HOLDERS = CLUTTER_TAGS | {"html", "body", "article", "main", "header", "section", "div", "ul", "ol", "table", "figure", "details"}
 OPEN, ARTICLE, CLUTTER = 0, 1, 2
 
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|annotation(?:-xml)?)\b[^>]*/>|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )
@@ -117,7 +123,7 @@ def _blocks(page: str, wrappers: frozenset[int]) -> tuple[list[tuple[int, str]],
         text += page[at : m.start()]
         at = m.end()
         tag = (m[3] or "").lower()
-        if tag == "br":
+        if tag in SPACED and not m[2]:
             text += " "
         if not tag or tag in INLINE:
             continue

@@ -62,3 +62,9 @@ def test_wrappers_of_the_main_article_are_no_clutter():
     assert only(f"<form>{article}</form>") == "The story"
     assert only(f"<p>A story that no element declares</p><div class='related'>{article}</div>") == "A story that no element declares"
     assert only(f"{article}{remark}") == "The story"
+
+
+def test_formulas_stay_and_self_closed_elements_end():
+    assert only("<article><p>One <svg width='1'/>two <math/>three</p><svg><text>no</text></svg><p>Four</p></article>") == "One two three\nFour"
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>x=\\frac12</annotation></semantics></math>"
+    assert only(f"<main><p>Let {formula} hold</p></main>") == "Let x = 1 2 hold"
