@@ -173,8 +173,14 @@ def near_copy_classes(
     fingerprint 0 and are linked like any other. Rows with equal ids each keep
     their row; a null id is never the smallest unless the class has no other.
     """
-    spark = docs.sparkSession
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return _labelled(own, shingle, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def _labelled(own: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``own`` without ``text``, plus ``fingerprint``, ``component_id`` and
+    ``label``, which tells classes apart even where ids repeat or are null."""
+    spark = own.sparkSession
     marked = materialize(spark, fingerprints(own, "text", shingle).drop("text"), "near-copies", "fingerprints")
     firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     tied = links(firsts.select("fingerprint"), max_bits)
@@ -183,15 +189,23 @@ def near_copy_classes(
         "fingerprint", "first", F.coalesce("label", "fingerprint").alias("label")
     )
     smallest = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
-    of_print = labelled.join(smallest, "label").select("fingerprint", "component_id")
-    return marked.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    of_print = labelled.join(smallest, "label").select("fingerprint", "component_id", "label")
+    return marked.join(of_print, "fingerprint")
 
 
 def drop_near_copies(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2
 ) -> DataFrame:
-    """The document with the smallest id of each near-copy class, all columns kept."""
-    classes = near_copy_classes(docs, doc_id, text, shingle, max_bits)
-    kept = fresh(docs, "kept_id")
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(kept))
-    return docs.join(first.distinct(), F.col(doc_id).eqNullSafe(F.col(kept)), "left_semi").dropDuplicates([doc_id])
+    """The document with the smallest id of each near-copy class, all columns kept.
+
+    Null ids come last. Of different texts with that id in one class, an
+    arbitrary but fixed one is kept.
+    """
+    row, kept_id, kept_row = (fresh(docs, name) for name in ("text_hash", "kept_id", "kept_hash"))
+    text_hash = F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
+    own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), text_hash.alias("row"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
+    first = _labelled(own, shingle, max_bits).groupBy("label").agg(F.min(place).alias("first"))
+    first = first.select(F.col("first.doc_id").alias(kept_id), F.col("first.row").alias(kept_row))
+    same = F.col(doc_id).eqNullSafe(F.col(kept_id)) & (F.col(row) == F.col(kept_row))
+    return docs.withColumn(row, text_hash).join(first, same, "left_semi").dropDuplicates([doc_id, row]).drop(row)

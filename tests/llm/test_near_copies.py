@@ -2,6 +2,7 @@ import numpy as np
 import xxhash
 
 from graphloom.llm.near_copies import drop_near_copies, links, near_copy_classes
+from tests.llm.conftest import prose
 
 
 def naive_fingerprint(text):
@@ -68,3 +69,12 @@ def test_one_document_of_each_class_stays(make_docs, odd_texts):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(naive_classes([naive_fingerprint(t) for t in odd_texts])))
     assert near_copy_classes(docs.limit(0)).count() == 0
     assert near_copy_classes(make_docs(["a b c", "a b c"], doc_id=[None, None])).count() == 2
+
+
+def test_different_texts_with_one_id_stay(make_docs):
+    texts = [prose(k, 60) for k in range(200, 205)]
+    docs = make_docs([*texts, texts[0], texts[3]], doc_id=[5, 5, None, None, 7, 5, 9])
+    found = drop_near_copies(docs)
+    assert found.columns == docs.columns
+    kept = sorted((r["text"], r["doc_id"]) for r in found.collect())
+    assert kept == sorted([(texts[0], 5), (texts[1], 5), (texts[2], None), (texts[3], 9), (texts[4], 7)])
