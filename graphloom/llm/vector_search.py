@@ -69,7 +69,12 @@ class ProjectedTree:
             if len(best) == k:
                 rows, gaps = rows[gaps <= best[-1][0]], gaps[gaps <= best[-1][0]]
             if len(rows):
-                best = sorted(best + list(zip(gaps.tolist(), ids[rows].tolist(), strict=True)))[:k]
+                nearest: dict[int, float] = {}
+                for gap, i in sorted(best + list(zip(gaps.tolist(), ids[rows].tolist(), strict=True))):
+                    nearest.setdefault(i, gap)
+                    if len(nearest) == k:
+                        break
+                best = [(gap, i) for i, gap in nearest.items()]
         return best
 
 
@@ -88,7 +93,9 @@ def search(
     ``k`` nearest found among ``vectors``, other than rows with its own id.
 
     ``score`` is the Euclidean distance in double precision. Ties go to the
-    smaller id. Vectors that are null, all zero or hold a null or non-finite
+    smaller id. Ids that repeat, in either table, stand for all their vectors:
+    each query id gets ``k`` different neighbours, scored by the closest pair.
+    Vectors that are null, all zero or hold a null or non-finite
     component take no part, nor do rows without an id. Only vectors of equal
     length are compared.
     """
@@ -126,6 +133,7 @@ def search(
         .cogroup(dealt(asked, "block", n_blocks, "shard", n_shards).groupBy(*keys))
         .applyInPandas(best, "query_id long, vec_id long, score double")
     )
+    near = near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         near.withColumn("rank", F.row_number().over(order))

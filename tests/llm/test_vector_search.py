@@ -29,3 +29,10 @@ def test_odd_vectors(spark):
     assert found[:2] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0)]
     assert {r[0] for r in found} == {0, 1, 2} and len(found) == 6
     assert search(frame.limit(0), frame).count() == 0
+
+
+def test_repeated_ids_give_different_neighbours(spark):
+    rows = [(k, [1.0, float(k)]) for k in range(30)]
+    frame = spark.createDataFrame([*rows, *rows, (0, [1.0, 29.5])], "vec_id long, embedding array<double>")
+    found = sorted(map(tuple, search(frame, frame.where("vec_id = 0"), k=4).collect()))
+    assert found == [(0, 1, 29, 0.5), (0, 2, 1, 1.0), (0, 3, 28, 1.5), (0, 4, 2, 2.0)]
