@@ -75,8 +75,9 @@ def _upper_tail(z: Column) -> Column:
 
 def _alphabet(value: Column) -> Column:
     """The characters of the encoding a value seems to have, in order; null for
-    values without both a letter and a digit, which no encoding of random
-    bytes would leave out at such lengths."""
+    values without both a letter and a digit. That misses about 3% of random
+    base64 values of 20 characters, but the tests alone would take many long
+    names in program code for random."""
     digits, lower = "0123456789", "abcdefghijklmnopqrstuvwxyz"
     upper = lower.upper()
     return (
