@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from graphloom.llm import (
     benchmark_overlap,
+    dataset_manifest,
     language_id,
     line_windows,
     near_copies,
     page_text,
     personal_data,
+    phrase_mining,
     secret_scan,
     source_mix,
     token_shards,
+    vector_links,
     vector_search,
 )
 from graphloom.llm.common import digest, table
@@ -124,3 +127,34 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of the documents, checked against tampered copies: of a
+    fifth of them, by a hash of their ids, the text is put in lower case."""
+    docs = table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = dataset_manifest.leaf_digest([*map(F.col, fields[:-1]), lower])
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = dataset_manifest.manifest(docs.withColumn("tampered", F.when(chosen, tampered)), fields, carry=["tampered"])
+    root = dataset_manifest.folded(F.coalesce("tampered", "leaf"), F.col("siblings"))
+    return found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        dataset_manifest.siblings_digest(F.col("siblings")).alias("proof_sha256"),
+        root.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together most firmly."""
+    return phrase_mining.collocations(table(spark, folder, "documents"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-copies among the vectors of each label; one of each class is kept."""
+    found = vector_links.link_vectors(table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
