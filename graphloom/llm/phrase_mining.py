@@ -36,7 +36,7 @@ _PLAIN = bytes(10 if c in b".,;:!?\n\x0b\x0c\r" else c | 32 if 65 <= c <= 90 els
 _GAP = b"\xff"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text split into words at a time.
-BLOCK = 16_000_000
+BLOCK = 6_000_000
 #: Bits in one row of Spark's bitmap functions.
 _ROW_BITS = 32_768
 
@@ -161,11 +161,23 @@ def frequent_phrases(
     expected = least * sample
     lowered = max(1, math.ceil(expected - 1.65 * math.sqrt(expected)))
 
-    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, found in _blocks(batches, longest):
-            for k, keys in found.keys.items():
-                key, n = np.unique(keys[found.valid[k]], return_counts=True)
-                yield pd.DataFrame({"key": key.view(np.int64), "n": n})
+    def sampled(name: str, lengths: range, pairs=None) -> DataFrame:
+        """Keys of the sample's phrases of these lengths that are frequent enough.
+        With ``pairs``, only phrases whose word pairs are in that bitmap count."""
+
+        def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for _, found in _blocks(batches, lengths[-1]):
+                for k in lengths:
+                    mask = found.valid[k]
+                    if pairs is not None:
+                        pair = holds(pairs.value, found.keys[2])
+                        for j in range(k - 1):
+                            mask = mask & pair[j : j + len(mask)]
+                    key, n = np.unique(found.keys[k][mask], return_counts=True)
+                    yield pd.DataFrame({"key": key.view(np.int64), "n": n})
+
+        keys = own.sample(sample, 3).mapInPandas(propose, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        return materialize(spark, keys.where(F.col("n") >= lowered).select("key"), "phrases", name)
 
     def counted(name: str, proposed, missed=None) -> DataFrame:
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,9 +194,11 @@ def frequent_phrases(
         kept = totals.where(enough | (F.instr("phrase", " ") == 0)).groupBy("lang", F.when(enough, F.col("phrase")).alias("phrase"))
         return materialize(spark, kept.agg(F.sum("f").alias("f")), "phrases", name)
 
-    keys = own.sample(sample, 3).mapInPandas(propose, "key long, n long")
-    keys = keys.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= lowered).select("key")
-    proposed = spark.sparkContext.broadcast(_bitmap(materialize(spark, keys, "phrases", "proposed"), most_bits))
+    keys = sampled("proposed", range(1, min(longest, 2) + 1))
+    if longest > 2:
+        pairs = spark.sparkContext.broadcast(_bitmap(keys, most_bits))
+        keys = keys.unionByName(sampled("proposed-long", range(3, longest + 1), pairs))
+    proposed = spark.sparkContext.broadcast(_bitmap(keys, most_bits))
     first = counted("first", proposed)
     found = first.where(F.col("phrase").isNotNull())
 
