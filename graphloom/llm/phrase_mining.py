@@ -1,6 +1,6 @@
 """Collocations of each language, found by sampling and exact counting.
 
-Toivonen's method. All phrases of a random sample of the texts are counted, and
+Toivonen's method. The phrases of a random sample of the texts are counted, and
 those above a lowered bound are proposed. One pass over all texts then counts
 the proposed phrases and their negative border: phrases that were not proposed
 although both of their parts were (for a single word there are no parts, so all
@@ -10,10 +10,13 @@ counts every phrase of frequent words that holds a missed one. After that the
 result is closed: a frequent phrase that neither pass counted would need a
 frequent part that neither pass counted, down to a single word.
 
-Proposed and missed phrases travel as bitmaps of bounded size. Two phrases on
-one bit only make a pass count more than it must, never less: which pass counts
-a phrase follows from the bitmaps alone, so no occurrence is lost or counted
-twice.
+These passes count 64-bit keys. Phrases that share a key only make it more
+frequent, so no frequent phrase is lost, and a last pass counts the phrases of
+all frequent keys word by word.
+
+Sets of keys travel as bitmaps of bounded size. Two keys on one bit only make a
+pass count more than it must: which pass counts a key follows from the bitmaps
+alone, so no occurrence is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -180,48 +183,47 @@ def frequent_phrases(
         return materialize(spark, keys.where(F.col("n") >= lowered).select("key"), "phrases", name)
 
     def counted(name: str, proposed, missed=None) -> DataFrame:
+        """Keys that all texts hold often enough, of one pass."""
+
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for language, found in _blocks(batches, longest):
-                again = missed is not None
-                wanted = found.expanded(proposed.value, missed.value) if again else found.bordered(proposed.value)
-                phrase, n = found.counts(wanted)
-                yield pd.DataFrame({"lang": language, "phrase": phrase, "n": n})
-
-        rows = own.mapInPandas(count, "lang string, phrase binary, n long")
-        totals = rows.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("f"))
-        enough = F.col("f") >= least
-        # rare words become one row, without a phrase: they only add to the number of words
-        kept = totals.where(enough | (F.instr("phrase", " ") == 0)).groupBy("lang", F.when(enough, F.col("phrase")).alias("phrase"))
-        return materialize(spark, kept.agg(F.sum("f").alias("f")), "phrases", name)
+            for _, found in _blocks(batches, longest):
+                first = missed is None
+                wanted = found.bordered(proposed.value) if first else found.expanded(proposed.value, missed.value)
+                key, n = np.unique(np.concatenate([found.keys[k][at] for k, at in wanted.items()]), return_counts=True)
+                yield pd.DataFrame({"key": key.view(np.int64), "n": n})
+
+        keys = own.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        return materialize(spark, keys.where(F.col("n") >= least).select("key"), "phrases", name)
 
     keys = sampled("proposed", range(1, min(longest, 2) + 1))
     if longest > 2:
         pairs = spark.sparkContext.broadcast(_bitmap(keys, most_bits))
         keys = keys.unionByName(sampled("proposed-long", range(3, longest + 1), pairs))
     proposed = spark.sparkContext.broadcast(_bitmap(keys, most_bits))
-    first = counted("first", proposed)
-    found = first.where(F.col("phrase").isNotNull())
-
-    @F.pandas_udf("long")
-    def missed_key(language: pd.Series, phrase: pd.Series) -> pd.Series:
-        """The key of a phrase that was not proposed, else null."""
-        out = pd.Series(pd.NA, index=phrase.index, dtype="Int64")
-        for name, group in phrase.groupby(language):
-            of_group = Phrases(name, [p.encode() for p in group], longest)
-            starts = np.concatenate([[0], np.flatnonzero(~of_group.valid[1]) + 1])
-            size = (group.str.count(" ") + 1).to_numpy()
-            key = np.array([of_group.keys[k][s] for k, s in zip(size.tolist(), starts.tolist(), strict=True)], np.uint64)
-            new = ~holds(proposed.value, key)
-            out[group.index[new]] = key[new].view(np.int64)
-        return out
-
-    failures = found.select(missed_key("lang", "phrase").alias("key")).where(F.col("key").isNotNull())
-    failures = materialize(spark, failures, "phrases", "missed")
+    frequent = counted("first", proposed)
+
+    @F.pandas_udf("boolean")
+    def is_proposed(key: pd.Series) -> pd.Series:
+        return pd.Series(holds(proposed.value, key.to_numpy().view(np.uint64)))
+
+    failures = materialize(spark, frequent.where(~is_proposed("key")), "phrases", "missed")
     if not failures.isEmpty():
         missed = spark.sparkContext.broadcast(_bitmap(failures, most_bits))
-        found = found.unionByName(counted("expansion", proposed, missed))
-    words = first.where(F.col("phrase").isNull() | (F.instr("phrase", " ") == 0))
-    return found, words.groupBy("lang").agg(F.sum("f").alias("n"))
+        frequent = frequent.unionByName(counted("expansion", proposed, missed))
+    wanted = spark.sparkContext.broadcast(_bitmap(frequent, most_bits))
+
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for language, found in _blocks(batches, longest):
+            phrase, n = found.counts({k: found.valid[k] & holds(wanted.value, keys) for k, keys in found.keys.items()})
+            yield pd.DataFrame({"lang": language, "phrase": phrase, "n": n})
+            # a row without a phrase counts all words
+            yield pd.DataFrame({"lang": [language], "phrase": [None], "n": [int(found.valid[1].sum())]})
+
+    spelled = own.mapInPandas(spell, "lang string, phrase binary, n long")
+    spelled = spelled.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("f"))
+    is_total = F.col("phrase").isNull()
+    spelled = materialize(spark, spelled.where(F.col("f") >= F.when(is_total, 1).otherwise(least)), "phrases", "spelled")
+    return spelled.where(~is_total), spelled.where(is_total).select("lang", F.col("f").alias("n"))
 
 
 def collocations(
