@@ -39,7 +39,7 @@ _PLAIN = bytes(10 if c in b".,;:!?\n\x0b\x0c\r" else c | 32 if 65 <= c <= 90 els
 _GAP = b"\xff"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text split into words at a time.
-BLOCK = 6_000_000
+BLOCK = 2_500_000
 #: Bits in one row of Spark's bitmap functions.
 _ROW_BITS = 32_768
 
@@ -189,8 +189,9 @@ def frequent_phrases(
             for _, found in _blocks(batches, longest):
                 first = missed is None
                 wanted = found.bordered(proposed.value) if first else found.expanded(proposed.value, missed.value)
-                key, n = np.unique(np.concatenate([found.keys[k][at] for k, at in wanted.items()]), return_counts=True)
-                yield pd.DataFrame({"key": key.view(np.int64), "n": n})
+                for k, at in wanted.items():
+                    key, n = np.unique(found.keys[k][at], return_counts=True)
+                    yield pd.DataFrame({"key": key.view(np.int64), "n": n})
 
         keys = own.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
         return materialize(spark, keys.where(F.col("n") >= least).select("key"), "phrases", name)
