@@ -76,7 +76,11 @@ def propagate(
     by = list(by)
     v0 = vertices.select(*by, "id", "label")
     e0 = edges.select(*by, "src", "dst")
-    key = fingerprint(plan_key(v0), plan_key(e0), by, job)
+    sv, dv, msg = F.col("sv"), F.col("dv"), F.col("msg")
+    # what the functions build tells them apart: two of them never share rounds
+    sent = [send(sv, dv) for send in (to_dst, to_src) if send is not None]
+    rules = [to_dst is None, to_src is None, *sent, merge(msg), update(F.col("label"), msg)]
+    key = fingerprint(plan_key(v0), plan_key(e0), by, *rules)
     cached: dict[str, DataFrame] = {}
     n_salts = salt_count(spark)
     hot: dict[str, DataFrame | None] = {}

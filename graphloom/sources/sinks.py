@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.state import fingerprint, output_base, try_read_parquet
+from graphloom.state import fingerprint, output_base, try_read_parquet, write_traced
 
 
 def output_path(spark: SparkSession, name: str, scope: str | None = None) -> str:
@@ -64,7 +64,7 @@ def read_published(spark: SparkSession, path: str, source: str | None = None) ->
 
 def write_table(df: DataFrame, path: str) -> None:
     """Overwrite a plain parquet table (used for quarantines and audit rows)."""
-    df.write.mode("overwrite").parquet(path)
+    write_traced(df, path)
 
 
 def write_text(lines: DataFrame, path: str, column: str = "line") -> None:

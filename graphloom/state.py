@@ -24,9 +24,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from graphloom import claims
+from graphloom.files import (
+    file_system,
+    folder_names,
+    path_exists,
+    read_small,
+    remove_own_folder,
+    write_small,
+)
+
 STATE_FOLDER = "graphloom-state"
 OUTPUT_FOLDER = "graphloom-output"
 OUTPUT_CONF = "graphloom.output.dir"
+#: File beside a written table that names what the table was computed from.
+SOURCE_FILE = "_source"
 
 
 def checkpoint_base(spark: SparkSession) -> str:
@@ -58,40 +70,6 @@ def output_base(spark: SparkSession) -> str:
     return f"{checkpoint_base(spark)}/{OUTPUT_FOLDER}"
 
 
-def _file_system(spark: SparkSession, path: str):
-    """The cluster file system holding ``path`` and the path object for it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> bool:
-    """Delete a folder this run wrote (a finished loop round), through the
-    cluster's file system. Returns False when the session gives no access to
-    it (the folder is then simply left in place)."""
-    try:
-        fs, hadoop_path = _file_system(spark, path)
-        return bool(fs.delete(hadoop_path, True))
-    except Exception:
-        return False
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the cluster file system (True when that
-    cannot be asked, so the caller's read decides)."""
-    try:
-        fs, hadoop_path = _file_system(spark, path)
-        return bool(fs.exists(hadoop_path))
-    except Exception:
-        return True
-
-
-def folder_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files and folders in ``path``; none when it does not exist."""
-    fs, hadoop_path = _file_system(spark, path)
-    return [s.getPath().getName() for s in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
-
-
 def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a parquet folder, or None when it does not exist or never committed.
 
@@ -112,31 +90,57 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def plan_key(df: DataFrame) -> str:
-    """Identifies what a DataFrame computes and from which input.
-
-    The key of a query over files is made of its logical plan and each file's
-    path, size and modification time, so it is the same after a restart and
-    another one once the input changes. Data that is not in files (rows handed
-    over by the program) is only known within the session.
-    """
+def _plan_text(df: DataFrame) -> str:
+    """The logical plan without the numbers that differ between sessions."""
     spark = df.sparkSession
     fields = "spark.sql.debug.maxToStringFields"
     before = spark.conf.get(fields, None)
     spark.conf.set(fields, "100000")
     try:
-        plan = df._jdf.queryExecution().analyzed().toString()
+        return re.sub(r"#\d+L?", "", df._jdf.queryExecution().analyzed().toString())
     finally:
         spark.conf.unset(fields) if before is None else spark.conf.set(fields, before)
+
+
+def plan_key(df: DataFrame) -> str:
+    """Identifies what a DataFrame computes and from which input.
+
+    The key of a query over files is made of its logical plan and each file's
+    path, size and modification time, so it is the same after a restart and
+    another one once the input changes. A table that this library wrote on the
+    way counts as what it was computed from (see :func:`write_traced`), so
+    writing it anew changes nothing. Data that is not in files (rows handed over
+    by the program) is only known within the session.
+    """
+    spark = df.sparkSession
+    plan = _plan_text(df)
     files = sorted(df.inputFiles())
     if not files or re.search(r"LocalRelation|LogicalRDD|LogicalQueryStage", plan):
         return str(df.semanticHash())
-    versions = []
+    folders = {posixpath.dirname(path) for path in files}
+    sources = {folder: read_small(spark, f"{folder}/{SOURCE_FILE}") for folder in folders}
+    versions = {source for source in sources.values() if source is not None}
     for path in files:
-        fs, hadoop_path = _file_system(spark, path)
-        status = fs.getFileStatus(hadoop_path)
-        versions.append((path, status.getLen(), status.getModificationTime()))
-    return fingerprint(re.sub(r"#\d+L?", "", plan), versions)
+        if sources[posixpath.dirname(path)] is None:
+            fs, hadoop_path = file_system(spark, path)
+            status = fs.getFileStatus(hadoop_path)
+            versions.add(f"{path} {status.getLen()} {status.getModificationTime()}")
+    return fingerprint(plan, sorted(versions))
+
+
+def write_traced(df: DataFrame, path: str) -> None:
+    """Write a parquet table together with the key of its plan.
+
+    Plans that need not give the same rows again, and plans with Python
+    functions (whose text does not tell what they do), leave no key.
+    """
+    known = df._jdf.queryExecution().analyzed().deterministic() and not re.search(
+        r"InPandas|InArrow|Python", df._jdf.queryExecution().optimizedPlan().toString()
+    )
+    source = plan_key(df) if known else None
+    df.write.mode("overwrite").parquet(path)
+    if source is not None:
+        write_small(df.sparkSession, f"{path}/{SOURCE_FILE}", source)
 
 
 @dataclass
@@ -154,51 +158,66 @@ class RoundResult:
 class RoundStore:
     """Persists the rounds of one loop under ``<checkpoint>/graphloom-state/<job>/<key>``.
 
-    Layout: ``rounds/attempt=<a>/round=<k>`` holds each round's rows,
-    ``prepared/attempt=<a>/<name>`` the loop's fixed inputs and ``progress``
-    one row per finished attempt. A round counts as committed once Spark's
-    output commit has left its ``_SUCCESS`` file.
-    An attempt that finished is never resumed: running the loop again starts
-    the next attempt. An attempt that stopped part-way resumes from its last
-    committed round.
+    A run works on an attempt that it has claimed (see :mod:`graphloom.claims`):
+    the newest one that stopped part-way and that no other run holds, else a new
+    one. So runs at the same time never share an attempt, and a stopped one is
+    resumed. Whatever a run writes lies in a folder of its own turn,
+    ``attempt=<a>/turn=<t>``: ``round=<k>`` holds each round's rows and
+    ``prepared/<name>`` the loop's fixed inputs. A table counts as committed once
+    Spark's output commit has left its ``_SUCCESS`` file. ``finished/<a>`` has the
+    statistics of a finished attempt, which is never resumed.
     """
 
     def __init__(self, spark: SparkSession, job: str, key: str):
         self.spark = spark
         self.root = f"{checkpoint_base(spark)}/{STATE_FOLDER}/{job}/{key}"
-        self.progress_path = f"{self.root}/progress"
-        progress = try_read_parquet(spark, self.progress_path)
-        finished = [] if progress is None else [r["attempt"] for r in progress.select("attempt").collect()]
-        self.attempt = max(finished, default=-1) + 1
-        self.committed = self._committed_rounds()
+        finished = set(folder_names(spark, f"{self.root}/finished"))
+        attempts = sorted(int(n) for n in folder_names(spark, f"{self.root}/claims"))
+        claim = None
+        for self.attempt in [a for a in reversed(attempts) if str(a) not in finished]:
+            claim = claims.take(spark, f"{self.root}/claims/{self.attempt}")
+            if claim is not None:
+                break
+        self.attempt = self.attempt if claim else max(attempts, default=-1)
+        while claim is None:
+            self.attempt += 1
+            claim = claims.take(spark, f"{self.root}/claims/{self.attempt}")
+        self.claim = claim
         self.token = uuid.uuid4().hex[:8]
+        self.written = self._committed("round=")
+        self.committed = self._committed_rounds()
+
+    def _committed(self, start: str) -> dict[int | str, str]:
+        """Paths of the committed tables whose names begin with ``start``, by the
+        rest of their names; of several turns the newest one's."""
+        found = {}
+        folder = f"{self.root}/attempt={self.attempt}"
+        for turn in sorted(folder_names(self.spark, folder), key=lambda n: int(n.split("=")[1])):
+            parent = f"{folder}/{turn}" if start else f"{folder}/{turn}/prepared"
+            for name in folder_names(self.spark, parent):
+                if name.startswith(start) and path_exists(self.spark, f"{parent}/{name}/_SUCCESS"):
+                    rest = name[len(start):]
+                    found[int(rest) if start else rest] = f"{parent}/{name}"
+        return found
 
     def _committed_rounds(self) -> list[int]:
-        """Rounds of this attempt still on disk whose output committed: the
-        newest one and the unbroken run of rounds before it."""
-        attempt_dir = f"{self.root}/rounds/attempt={self.attempt}"
-        listing = try_read_parquet(self.spark, attempt_dir)
-        if listing is None:
-            return []
-        found = set()
-        for path in listing.inputFiles():
-            for part in path.split("/"):
-                if part.startswith("round="):
-                    found.add(int(part[len("round="):]))
-        found = {k for k in found if path_exists(self.spark, f"{self.round_path(k)}/_SUCCESS")}
-        if not found:
-            return []
-        newest = max(found)
-        rounds = [newest]
-        while rounds[0] - 1 in found:
+        """Rounds of this attempt still on disk: the newest one and the unbroken
+        run of rounds before it."""
+        found = self._committed("round=")
+        rounds = [max(found)] if found else []
+        while rounds and rounds[0] - 1 in found:
             rounds.insert(0, rounds[0] - 1)
         return rounds
 
+    def _own(self, name: str) -> str:
+        return f"{self.root}/attempt={self.attempt}/turn={self.claim.turn}/{name}"
+
     def round_path(self, k: int) -> str:
-        return f"{self.root}/rounds/attempt={self.attempt}/round={k}"
+        """Where round ``k`` is, or where this run will write it."""
+        return self.written.get(k, self._own(f"round={k}"))
 
     def prepared_path(self, name: str) -> str:
-        return f"{self.root}/prepared/attempt={self.attempt}/{name}"
+        return self._own(f"prepared/{name}")
 
     def read_round(self, k: int, schema=None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -208,7 +227,10 @@ class RoundStore:
         """Write one round, collecting its statistics in the same pass."""
         obs = Observation(f"round_{self.token}_{k}")
         observed = df.observe(obs, *[c.alias(n) for n, c in metrics.items()])
-        observed.write.mode("overwrite").parquet(self.round_path(k))
+        self.claim.check()
+        path = self._own(f"round={k}")
+        observed.write.mode("overwrite").parquet(path)
+        self.written[k] = path
         return {n: _plain(v) for n, v in obs.get.items()}
 
     def restat(self, k: int, metrics: Mapping[str, Column]) -> dict:
@@ -218,11 +240,8 @@ class RoundStore:
 
     def finish(self, trace: list[dict]) -> None:
         """Record that this attempt finished; a later run starts a new attempt."""
-        row = self.spark.range(1).select(
-            F.lit(self.attempt).cast("int").alias("attempt"),
-            F.lit(json.dumps(trace)).alias("trace"),
-        )
-        row.coalesce(1).write.mode("append").parquet(self.progress_path)
+        self.claim.check()
+        write_small(self.spark, f"{self.root}/finished/{self.attempt}", json.dumps(trace))
 
 
 def _plain(v):
@@ -264,18 +283,27 @@ def run_rounds(
     ``'all'`` keeps every round, for callers that report the whole trace.
     """
     store = RoundStore(spark, job, key)
+    try:
+        return _run(store, initial, step, metrics, stop, max_rounds, prepare or {}, fail_at_limit, confirm, keep_rounds)
+    finally:
+        store.claim.release()
+
+
+def _run(store, initial, step, metrics, stop, max_rounds, prepare, fail_at_limit, confirm, keep_rounds) -> RoundResult:
+    """The rounds of :func:`run_rounds` on a claimed attempt."""
+    spark = store.spark
     trace = [dict(store.restat(k, metrics(k)), round=k) for k in store.committed]
     resumed_from = trace[-1]["round"] if trace else None
     prepared: dict[str, DataFrame] = {}
     own: list[str] = []
-    for name, build in (prepare or {}).items():
-        path = store.prepared_path(name)
-        df = try_read_parquet(spark, path) if trace and path_exists(spark, f"{path}/_SUCCESS") else None
-        if df is None:
+    earlier = store._committed("") if trace else {}
+    for name, build in prepare.items():
+        path = earlier.get(name)
+        if path is None:
+            path = store.prepared_path(name)
             build().write.mode("overwrite").parquet(path)
             own.append(path)
-            df = spark.read.parquet(path)
-        prepared[name] = df
+        prepared[name] = spark.read.parquet(path)
     if not trace:
         stats = store.write_round(0, initial(prepared), metrics(0))
         trace.append(dict(stats, round=0))
@@ -286,7 +314,7 @@ def run_rounds(
     while not (stop(trace, k) and (confirm is None or confirm(state))):
         if max_rounds is not None and k >= max_rounds:
             if fail_at_limit:
-                raise RuntimeError(f"{job}: no convergence after {max_rounds} rounds")
+                raise RuntimeError(f"{store.root}: no convergence after {max_rounds} rounds")
             break
         k += 1
         stats = store.write_round(k, step(state, k, prepared), metrics(k))
@@ -325,5 +353,5 @@ def materialize(spark: SparkSession, df: DataFrame, job: str, name: str) -> Data
     by every round: the loop then starts from files, not from the source plan.
     """
     path = f"{checkpoint_base(spark)}/{STATE_FOLDER}/{job}/tmp-{uuid.uuid4().hex}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    write_traced(df, path)
     return spark.read.parquet(path)

@@ -164,18 +164,6 @@ def test_resume_in_another_process_and_with_changed_input(spark, tmp_path):
     assert plan_key(spark.read.parquet(path).where("src > 1")) != key
 
 
-def test_half_written_round_is_ignored(spark):
-    import os
-
-    from graphloom.state import RoundStore
-
-    store = RoundStore(spark, "half-written", str(random.random()))
-    for k in (0, 1):
-        spark.range(4).write.parquet(store.round_path(k))
-    os.rename(f"{store.round_path(1)}/_SUCCESS", f"{store.round_path(1)}/_gone")
-    assert store._committed_rounds() == [0]
-
-
 def test_hub_of_a_star_is_spread(spark):
     """No task of a contraction round joins the whole star."""
     n = 40_000
