@@ -15,6 +15,7 @@ from graphloom.operators import components as C
 from graphloom.operators import messages as M
 from graphloom.operators.graph import complete_vertices, endpoints, pairs_as_edges, symmetrize
 from graphloom.functions.columns import utc_date
+from graphloom.operators.proof import check_proof, spanning_forest
 from graphloom.operators.sketches import top_k
 from graphloom.operators.timeline import components_over_time
 from graphloom.sources.sinks import output_path, publish_table
@@ -200,6 +201,23 @@ def connected_components(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(target)
 
 
+def component_proof(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish component labels with a proof, ``(id, label, parent, depth)``, and
+    audit the written table; the job fails on any fault.
+
+    Readers can repeat the audit with :func:`graphloom.operators.proof.check_proof`.
+    """
+    edges = materialize(spark, _edges(spark, root), "component-proof", "edges")
+    ids = _all_vertices(spark, root, edges)
+    labels = materialize(
+        spark, C.connected_components(spark, edges, ids, job="component-proof-labels"), "component-proof", "labels"
+    )
+    forest = spanning_forest(spark, labels, edges, job="component-proof-forest")
+    proof = spark.read.parquet(publish_table(forest, out or output_path(spark, "component_proof", root)))
+    check_proof(proof, ids, edges)
+    return proof
+
+
 def component_members(spark: SparkSession, root: str) -> DataFrame:
     """Members and size of every component."""
     return C.component_members(friend_components(spark, root))
