@@ -101,7 +101,7 @@ def components_by_join_rounds(
         if "mirrored" not in cached:
             hot["src"] = hot_senders(prep["mirrored"], by, "src", n_salts)
             salted = salt_edges(prep["mirrored"], hot["src"], by, "src", "dst", n_salts)
-            cached["mirrored"] = salted.repartition(*by, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+            cached["mirrored"] = salted.repartition(n_salts, *by, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
         v = salt_senders(
             senders.select(*by, F.col("id").alias("src"), "label"), hot["src"], by, "src", n_salts
         )

@@ -6,6 +6,11 @@ superstep, sends
 messages built from Column expressions, merges them per vertex with an
 aggregate, and updates the receivers. It stops when a superstep sends nothing.
 
+All values lie in a base table, cached by vertex. A superstep writes only the
+values that changed since the base was made, and shuffles only these and the
+edges of the vertices that just changed. Once the changes reach a quarter of the
+vertices, the next superstep writes all values as a new base.
+
 ``components_by_messages`` uses it with the smallest-seed rule: along an edge
 whose ends carry different labels, the smaller label goes to the other end;
 each vertex keeps the smaller of its label and its smallest message. Unlike
@@ -71,7 +76,8 @@ def propagate(
     triplet (null means no message). ``merge`` aggregates a vertex's messages
     (for example ``F.min``); ``update(value, merged)`` gives the new value.
     The first superstep considers every edge; later ones only edges with an
-    end that received a message. The state holds ``id, label, active``.
+    end that received a message. The final state holds ``id, label``, and the
+    trace ``n_vertices`` and ``n_active`` of each superstep.
     """
     by = list(by)
     v0 = vertices.select(*by, "id", "label")
@@ -84,6 +90,7 @@ def propagate(
     cached: dict[str, DataFrame] = {}
     n_salts = salt_count(spark)
     hot: dict[str, DataFrame | None] = {}
+    last: dict = {}
 
     def edges_by(prep: dict, end: str) -> DataFrame:
         # the edge list is read every superstep: keep one copy hash-partitioned
@@ -93,60 +100,100 @@ def propagate(
             other = "dst" if end == "src" else "src"
             hot[end] = hot_senders(prep["edges"], by, end, n_salts)
             salted = salt_edges(prep["edges"], hot[end], by, end, other, n_salts)
-            cached[end] = salted.repartition(*by, end, "salt").persist(StorageLevel.MEMORY_AND_DISK)
+            cached[end] = salted.repartition(n_salts, *by, end, "salt").persist(StorageLevel.MEMORY_AND_DISK)
         return cached[end]
 
-    def touching(prep: dict, vertices: DataFrame, end: str) -> DataFrame:
-        """Edges whose ``end`` is one of ``vertices`` (by..., id)."""
+    def base_values(prep: dict) -> DataFrame:
+        """All vertices with their values as of the base, the hot ones once per salt."""
+        at = f"base {last['base']}"
+        if at not in cached:
+            for name in [n for n in cached if n.startswith("base ")]:
+                cached.pop(name).unpersist()
+            edges_by(prep, "src"), edges_by(prep, "dst")
+            found = [h.toDF(*by, "id") for h in (hot["src"], hot["dst"]) if h is not None]
+            hot["any"] = found[0].unionByName(found[-1]).distinct() if found else None
+            values = salt_senders(prep["base"].select(*by, "id", F.col("label").alias("old")), hot["any"], by, "id", n_salts)
+            cached[at] = values.repartition(n_salts, *by, "id", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+            last["n_vertices"] = prep["base"].count()
+        return cached[at]
+
+    def with_values(prep: dict, rows: DataFrame, log: DataFrame | None, name: str) -> DataFrame:
+        """``rows`` (by..., id, salt, ...) with the current value of ``id`` as ``name``."""
+        keys = [*by, "id", "salt"]
+        known = rows.join(base_values(prep), keys)
+        if log is None:
+            return known.withColumnRenamed("old", name)
+        changed = log.select(*by, "id", F.col("label").alias("new"), F.lit(True).alias("changed"))
+        known = known.join(salt_senders(changed, hot["any"], by, "id", n_salts), keys, "left")
+        return known.withColumn(name, F.when(F.col("changed"), F.col("new")).otherwise(F.col("old"))).drop("old", "new", "changed")
+
+    def from_active(prep: dict, active: DataFrame, end: str) -> DataFrame:
+        """Edges whose ``end`` is active, with its value, seen from there."""
+        other = "dst" if end == "src" else "src"
         edges = edges_by(prep, end)
-        keys = salt_senders(vertices.withColumnRenamed("id", end), hot[end], by, end, n_salts)
-        return edges.join(keys, [*by, end, "salt"], "left_semi").drop("salt")
-
-    def initial(prep: dict) -> DataFrame:
-        return prep["vertices"].withColumn("active", F.lit(True))
+        senders = salt_senders(active.select(*by, F.col("id").alias(end), F.col("label").alias("mine")), hot[end], by, end, n_salts)
+        return edges.join(senders, [*by, end, "salt"]).select(
+            *by, F.col(end).alias("me"), F.col(other).alias("id"), "mine", F.lit(end == "src").alias("forward")
+        )
 
     def step(state: DataFrame, k: int, prep: dict) -> DataFrame:
-        vs = state.select(*by, F.col("id").alias("src"), F.col("label").alias("sv"))
-        vd = state.select(*by, F.col("id").alias("dst"), F.col("label").alias("dv"))
-        if k == 1:
-            edges = edges_by(prep, "src").drop("salt")
-        else:
-            # only edges touching a vertex that received a message last superstep
-            active = state.where("active").select(*by, "id")
-            edges = touching(prep, active, "src").unionByName(
-                touching(prep, active, "dst").join(
-                    active.withColumnRenamed("id", "src"), [*by, "src"], "left_anti"
-                )
-            )
-        trip = edges.join(vs, [*by, "src"]).join(vd, [*by, "dst"])
-        parts = []
-        if to_dst is not None:
-            parts.append(trip.select(*by, F.col("dst").alias("id"), to_dst(F.col("sv"), F.col("dv")).alias("msg")))
-        if to_src is not None:
-            parts.append(trip.select(*by, F.col("src").alias("id"), to_src(F.col("sv"), F.col("dv")).alias("msg")))
-        msgs = parts[0]
-        for p in parts[1:]:
-            msgs = msgs.unionByName(p)
-        merged = msgs.where(F.col("msg").isNotNull()).groupBy(*by, "id").agg(merge(F.col("msg")).alias("msg"))
-        return state.select(*by, "id", "label").join(merged, [*by, "id"], "left").select(
+        base_values(prep)
+        log = None if last["base"] == k - 1 else state.select(*by, "id", "label")
+        active = state.where("active").select(*by, "id", "label")
+        sent = from_active(prep, active, "src")
+        if k > 1:  # at first every edge is seen from its source
+            # edges between two active ends are seen once; no anti join, which the
+            # optimizer would move down to all edges
+            seen = active.select(*by, "id", F.lit(True).alias("seen"))
+            back = from_active(prep, active, "dst").join(seen, [*by, "id"], "left")
+            sent = sent.unionByName(back.where(F.col("seen").isNull()).drop("seen"))
+        trip = with_values(prep, salt_edges(sent, hot["any"], by, "id", "me", n_salts), log, "theirs").select(
+            *by,
+            F.when(F.col("forward"), F.col("me")).otherwise(F.col("id")).alias("src"),
+            F.when(F.col("forward"), F.col("id")).otherwise(F.col("me")).alias("dst"),
+            F.when(F.col("forward"), F.col("mine")).otherwise(F.col("theirs")).alias("sv"),
+            F.when(F.col("forward"), F.col("theirs")).otherwise(F.col("mine")).alias("dv"),
+        )
+        messages = F.array(
+            *[F.struct(F.col(end).alias("id"), send(sv, dv).alias("msg")) for end, send in (("dst", to_dst), ("src", to_src)) if send]
+        )
+        received = trip.select(*by, F.inline(messages)).where(F.col("msg").isNotNull())
+        merged = received.groupBy(*by, "id").agg(merge(msg).alias("msg"))
+        changes = with_values(prep, salt_senders(merged, None, by, "id", n_salts), log, "label").select(
+            *by, "id", update(F.col("label"), msg).alias("new"), F.lit(True).alias("active")
+        )
+        if log is None:
+            return changes.select(*by, "id", F.col("new").alias("label"), "active", F.lit(last["base"]).alias("base"))
+        held, now, how = log, last["base"], "full"
+        if 4 * last["n_rows"] > last["n_vertices"]:
+            # a new base, made of the old one and all changes
+            every = salt_senders(prep["base"].select(*by, "id"), None, by, "id", n_salts)
+            held, now, how = with_values(prep, every, log, "label"), k, "left"
+        return held.join(changes, [*by, "id"], how).select(
             *by,
             "id",
-            F.when(F.col("msg").isNull(), F.col("label")).otherwise(update(F.col("label"), F.col("msg"))).alias("label"),
-            F.col("msg").isNotNull().alias("active"),
+            F.when(F.col("active"), F.col("new")).otherwise(F.col("label")).alias("label"),
+            F.coalesce("active", F.lit(False)).alias("active"),
+            F.lit(now).alias("base"),
         )
 
     def metrics(k: int) -> dict:
-        return {"n_vertices": F.count(F.lit(1)), "n_active": F.count_if("active")}
+        return {"n_rows": F.count(F.lit(1)), "n_active": F.count_if("active"), "base": F.max("base")}
+
+    def base(trace: list[dict]) -> int:
+        # a round without rows has changed nothing since the base of the round before
+        return next((t["base"] for t in reversed(trace) if t["base"] is not None), 0)
 
     def stop(trace: list[dict], k: int) -> bool:
+        last.update(n_rows=trace[-1]["n_rows"], base=base(trace))
         return k >= 1 and trace[-1]["n_active"] == 0
 
     try:
-        return run_rounds(
+        result = run_rounds(
             spark,
             job,
             key,
-            initial,
+            lambda prep: prep["vertices"].select("*", F.lit(True).alias("active"), F.lit(0).alias("base")),
             step,
             metrics,
             stop,
@@ -156,10 +203,22 @@ def propagate(
                 "edges": lambda: e0,
             },
             keep_rounds=keep_rounds,
+            base=base,
         )
     finally:
         for df in cached.values():
             df.unpersist()
+    values = result.extra["base"].select(*by, "id", "label")
+    n_vertices = values.count()
+    for t in result.trace:
+        t["n_vertices"] = n_vertices
+    if result.extra["base_round"] != result.rounds:
+        changed = result.state.select(*by, "id", F.col("label").alias("new"), F.lit(True).alias("changed"))
+        values = values.join(changed, [*by, "id"], "left").select(
+            *by, "id", F.when(F.col("changed"), F.col("new")).otherwise(F.col("label")).alias("label")
+        )
+    result.state = values
+    return result
 
 
 def _smaller_to_larger(mine: Column, other: Column) -> Column:

@@ -132,14 +132,14 @@ def pagerank_rounds(
             per_source = prep["degrees"].select(*by, F.col("id").alias("src"), F.col("deg").alias("n"))
             hot["src"] = hot_keys(per_source, by, "src", n_salts)
             salted = salt_edges(prep["links"], hot["src"], by, "src", "dst", n_salts)
-            cached["links"] = salted.repartition(*by, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+            cached["links"] = salted.repartition(n_salts, *by, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
         return cached["links"]
 
     def degrees(prep: dict) -> DataFrame:
         # partitioned like the per-target sums, so joining them needs no shuffle of this side
         if "degrees" not in cached:
             cached["degrees"] = (
-                prep["degrees"].repartition(*by, "id").persist(StorageLevel.MEMORY_AND_DISK)
+                prep["degrees"].repartition(n_salts, *by, "id").persist(StorageLevel.MEMORY_AND_DISK)
             )
         return cached["degrees"]
 

@@ -21,14 +21,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Keys = Sequence[str]
 
 
 def salt_count(spark) -> int:
-    """Salts per hot sender: the session's shuffle partition count."""
+    """Salts per hot sender: the session's shuffle partition count.
+
+    Tables kept partitioned for a loop are dealt into as many partitions by
+    number, since adaptive execution merges small partitions otherwise, and a
+    join would then shuffle the table again.
+    """
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
@@ -57,12 +62,18 @@ def _flag(df: DataFrame, hot: DataFrame, by: Keys, key: str) -> DataFrame:
     return df.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), [*by, key], "left")
 
 
+def _no_salt(key: str) -> Column:
+    """Always 0, but no literal: the optimizer would take a literal out of the join
+    keys, and edges kept partitioned by key and salt would be shuffled again."""
+    return F.pmod(F.hash(key), F.lit(1))
+
+
 def salt_edges(
     edges: DataFrame, hot: DataFrame | None, by: Keys, key: str, other: str, n_salts: int
 ) -> DataFrame:
     """``edges`` plus ``salt``: a hash of ``other`` for hot senders, else 0."""
     if hot is None:
-        return edges.withColumn("salt", F.lit(0))
+        return edges.withColumn("salt", _no_salt(key))
     spread = F.pmod(F.xxhash64(other), F.lit(n_salts)).cast("int")
     return _flag(edges, hot, by, key).select(
         *edges.columns, F.when(F.col("_hot"), spread).otherwise(F.lit(0)).alias("salt")
@@ -74,9 +85,7 @@ def salt_senders(
 ) -> DataFrame:
     """``senders`` plus ``salt``: hot senders once per salt, the rest with 0."""
     if hot is None:
-        # always 0, but no literal: the optimizer would take a literal out of the
-        # join keys, and edges kept partitioned by key and salt would be shuffled again
-        return senders.withColumn("salt", F.pmod(F.hash(key), F.lit(1)))
+        return senders.withColumn("salt", _no_salt(key))
     every = F.sequence(F.lit(0), F.lit(n_salts - 1))
     return _flag(senders, hot, by, key).select(
         *senders.columns,

@@ -263,6 +263,7 @@ def run_rounds(
     fail_at_limit: bool = True,
     confirm: Callable[[DataFrame], bool] | None = None,
     keep_rounds: str = "last",
+    base: Callable[[list[dict]], int] | None = None,
 ) -> RoundResult:
     """Run ``step`` until ``stop`` holds, one committed parquet round at a time.
 
@@ -281,15 +282,19 @@ def run_rounds(
     three rounds whatever the round count; a restart then recomputes the
     statistics of the rounds still present (enough for every stop test here).
     ``'all'`` keeps every round, for callers that report the whole trace.
+
+    Rounds may hold only what has changed since an earlier one. ``base(trace)``
+    then names that round, which stays on disk and is given to ``step`` and in
+    the result's ``extra`` as ``base``.
     """
     store = RoundStore(spark, job, key)
     try:
-        return _run(store, initial, step, metrics, stop, max_rounds, prepare or {}, fail_at_limit, confirm, keep_rounds)
+        return _run(store, initial, step, metrics, stop, max_rounds, prepare or {}, fail_at_limit, confirm, keep_rounds, base)
     finally:
         store.claim.release()
 
 
-def _run(store, initial, step, metrics, stop, max_rounds, prepare, fail_at_limit, confirm, keep_rounds) -> RoundResult:
+def _run(store, initial, step, metrics, stop, max_rounds, prepare, fail_at_limit, confirm, keep_rounds, base) -> RoundResult:
     """The rounds of :func:`run_rounds` on a claimed attempt."""
     spark = store.spark
     trace = [dict(store.restat(k, metrics(k)), round=k) for k in store.committed]
@@ -308,9 +313,13 @@ def _run(store, initial, step, metrics, stop, max_rounds, prepare, fail_at_limit
         stats = store.write_round(0, initial(prepared), metrics(0))
         trace.append(dict(stats, round=0))
     k = trace[-1]["round"]
-    first_own = k if resumed_from is None else k + 1
+    removable = set() if trace and resumed_from is not None else {k}
     state = store.read_round(k)
     schema = state.schema
+    on = None
+    if base is not None:
+        on = base(trace)
+        prepared["base"] = store.read_round(on, schema)
     while not (stop(trace, k) and (confirm is None or confirm(state))):
         if max_rounds is not None and k >= max_rounds:
             if fail_at_limit:
@@ -320,15 +329,26 @@ def _run(store, initial, step, metrics, stop, max_rounds, prepare, fail_at_limit
         stats = store.write_round(k, step(state, k, prepared), metrics(k))
         trace.append(dict(stats, round=k))
         state = store.read_round(k, schema)
-        if k - 2 >= first_own and keep_rounds == "last":
-            # round k is committed: this run's round k - 2 is needed neither by
-            # the next step nor by a restart (which restats the last two)
-            remove_own_folder(spark, store.round_path(k - 2))
+        removable.add(k)
+        if base is not None and base(trace) != on:
+            on = base(trace)
+            prepared["base"] = store.read_round(on, schema)
+        if keep_rounds == "last":
+            # round k is committed: what this run wrote before round k - 1 is needed neither
+            # by the next step nor by a restart (which restats the last two)
+            for old in [r for r in removable if r <= k - 2 and r != on]:
+                remove_own_folder(spark, store.round_path(old))
+                removable.remove(old)
     store.finish(trace)
     for path in own:  # only the loop itself reads them
         remove_own_folder(spark, path)
     return RoundResult(
-        state=state, trace=trace, rounds=k, resumed_from=resumed_from, folder=store.root
+        state=state,
+        trace=trace,
+        rounds=k,
+        resumed_from=resumed_from,
+        folder=store.root,
+        extra={} if base is None else {"base": prepared["base"], "base_round": on},
     )
 
 
