@@ -2,12 +2,13 @@
 
 A page becomes a stream of blocks (headings, paragraphs, list items...), each
 marked by the elements around it: declared article text, declared clutter
-(menus, footers, forms, adverts, comments...) or neither. The word streams of
-a host's pages are concatenated and their suffixes sorted by the first
+(menus, footers, forms, adverts, comments...), article text in an element whose
+name only hints at clutter, or none of these. The word streams of the undecided
+blocks of a host's pages are concatenated and their suffixes sorted by the first
 ``RUN`` words. Suffixes that agree there stand side by side; where they come
-from different pages, their words are a repeated run. Text that the markup
-leaves open is clutter when repeated runs cover it, and unique runs are kept.
-Declared article text stays even if another page quotes it.
+from different pages, their words are a repeated run. Undecided text is clutter
+when repeated runs cover it, and unique runs are kept. Declared article text
+stays even if another page quotes it.
 
 A host's pages are dealt into arrays of about ``per_array`` pages by a hash of
 the page, so a giant host is spread over many tasks. Runs that stand in
@@ -29,8 +30,6 @@ from graphloom.state import materialize
 
 #: Words that two pages must share in a row. A power of two.
 RUN = 8
-#: Parts at most into which the run hashes of a host are dealt.
-MOST_PARTS = 2000
 
 #: Elements whose content is not text.
 RAW = "script|style|noscript|template|iframe|object|svg|annotation-xml|annotation|textarea|title|select|canvas|audio|video"
@@ -43,6 +42,15 @@ CLUTTER_WORDS = set(
     navigation newsletter notice notices notification popup promo promotion recommended related replies respond search
     share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Those that name text by readers, which is not repeated elsewhere.
+READER_WORDS = {"comment", "comments", "disqus", "replies", "respond"}
+#: Parts that say nothing of an element's content. A name made of these and of clutter words
+#: alone names clutter; with any other part, as in related-work, it only hints at it.
+PLAIN_WORDS = set(
+    """area block body bottom box button buttons col column container content entry group header inner item items
+    left link links list main middle page panel post posts right row section site slot text thread title top unit user
+    widget widgets wrap wrapper""".split()
+)
 #: Parts of names that tell of a page's layout, as in has-sidebar, and not of the element itself.
 LAYOUT_WORDS = {"has", "hide", "is", "no", "non", "not", "with", "without"}
 #: Names of elements that hold the article.
@@ -63,11 +71,12 @@ INLINE |= set(
 SPACED = {"br", "mi", "mn", "mo", "ms", "mtext"}
 #: Elements tracked for what they declare; others may stay open without harm.
 HOLDERS = CLUTTER_TAGS | {"html", "body", "article", "main", "header", "section", "div", "ul", "ol", "table", "figure", "details"}
-OPEN, ARTICLE, CLUTTER = 0, 1, 2
+OPEN, ARTICLE, CLUTTER, SUSPECT = 0, 1, 2, 3
 
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?:svg|annotation(?:-xml)?)\b[^>]*/>|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
+    # a quote opens a value only after an equals sign; elsewhere it is an apostrophe
+    r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -79,9 +88,13 @@ def _declares(tag: str, attributes: str, around: int) -> int:
         return CLUTTER
     names = [n.lower() for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split()]
     parts = [set(re.split("[-_]+", n)) for n in names]
-    if tag not in ("html", "body", "main") and any(p & CLUTTER_WORDS and not p & LAYOUT_WORDS for p in parts):
-        return CLUTTER
-    if tag == "header" and around != ARTICLE:
+    if tag not in ("html", "body", "main"):
+        named = [p for p in parts if p & CLUTTER_WORDS and not p & LAYOUT_WORDS]
+        if any(p & READER_WORDS or all(w in CLUTTER_WORDS or w in PLAIN_WORDS or not w or w.isdigit() for w in p) for p in named):
+            return CLUTTER
+        if around == SUSPECT or named and around == ARTICLE:
+            return SUSPECT
+    if tag == "header" and around not in (ARTICLE, SUSPECT):
         return CLUTTER
     return ARTICLE if tag in ("article", "main") or ARTICLE_NAMES.intersection(names) else around
 
@@ -111,20 +124,20 @@ def _blocks(page: str, wrappers: frozenset[int]) -> tuple[list[tuple[int, str]],
     found: list[tuple[int, str]] = []
     wrapped: list[list[int]] = []
     holders: list[tuple[str, int, int | None]] = []
-    text, at, around = "", 0, OPEN
+    text: list[str] = []
+    at, around = 0, OPEN
 
     def close() -> None:
-        nonlocal text
-        if words := html.unescape(text).split():
+        if words := html.unescape("".join(text)).split():
             found.append((around, " ".join(words)))
-        text = ""
+        text.clear()
 
     for m in _TAG.finditer(page):
-        text += page[at : m.start()]
+        text.append(page[at : m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
         if tag in SPACED and not m[2]:
-            text += " "
+            text.append(" ")
         if not tag or tag in INLINE:
             continue
         inside = around
@@ -144,7 +157,7 @@ def _blocks(page: str, wrappers: frozenset[int]) -> tuple[list[tuple[int, str]],
                         break
         close()
         around = inside
-    text += page[at:]
+    text.append(page[at:])
     close()
     return found, wrapped
 
@@ -191,39 +204,42 @@ def repeated(words: np.ndarray, page: np.ndarray, run: int = RUN, known: np.ndar
     return np.cumsum(covered[:-1]) > 0
 
 
-def _numbered(streams: list[list[tuple[int, str]]]) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """All words as places in the distinct ones, these, and each page's number of words."""
-    words = [w for stream in streams for _, b in stream for w in b.split(" ")]
-    sizes = [sum(b.count(" ") + 1 for _, b in stream) for stream in streams]
-    return *pd.factorize(np.array(words, dtype=object)), sizes
+Blocks = list[tuple[int, str]]
+
+
+def _undecided(page: Blocks) -> list[str]:
+    return [text for kind, text in page if kind in (OPEN, SUSPECT)]
 
 
-def main_texts(pages: list[str | None], elsewhere: np.ndarray | None = None) -> list[tuple[str, int]]:
-    """Main text of each page of one host and its number of repeated words.
-    ``elsewhere`` has the hashes of runs that the host's other pages hold."""
-    streams = [blocks(p) for p in pages]
-    numbers, distinct, sizes = _numbered(streams)
-    page, known = np.repeat(np.arange(len(pages)), sizes), None
+def _numbered(pages: list[Blocks]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all undecided blocks as places in the distinct ones, these,
+    and each word's page."""
+    words = [[w for text in _undecided(page) for w in text.split(" ")] for page in pages]
+    flat = np.array([w for own in words for w in own], dtype=object)
+    return *pd.factorize(flat), np.repeat(np.arange(len(pages)), [len(own) for own in words])
+
+
+def main_texts(pages: list[Blocks], elsewhere: np.ndarray | None = None) -> list[tuple[str, int]]:
+    """Main text of each page of one host, and how many of its undecided words are
+    repeated. ``elsewhere`` has the hashes of runs that the host's other pages hold."""
+    numbers, distinct, page, known = *_numbered(pages), None
     if elsewhere is not None and len(elsewhere):
         starts, hashes = run_hashes(numbers, distinct, page)
         known = starts[np.isin(hashes, elsewhere)]
     covered = np.concatenate([[0], np.cumsum(repeated(numbers, page, known=known))])
     out, at = [], 0
-    for stream, size in zip(streams, sizes, strict=True):
-        n_repeated = int(covered[at + size] - covered[at])
-        if any(kind == ARTICLE for kind, _ in stream):
-            kept = [b for kind, b in stream if kind == ARTICLE]
-        else:
-            unique, place = [], at
-            for kind, block in stream:
-                end = place + block.count(" ") + 1
-                if kind == OPEN and 2 * (covered[end] - covered[place]) < end - place:
-                    unique.append(block)
-                place = end
-            # a page that repeats as a whole is a copy, not clutter
-            kept = unique or [b for kind, b in stream if kind == OPEN]
-        out.append(("\n".join(kept), n_repeated))
-        at += size
+    for found in pages:
+        before, declared = int(covered[at]), any(kind in (ARTICLE, SUSPECT) for kind, _ in found)
+        kept = []
+        for kind, text in found:
+            end = at + text.count(" ") + 1 if kind in (OPEN, SUSPECT) else at
+            unique = 2 * (covered[end] - covered[at]) < end - at
+            if kind == ARTICLE or unique and kind == (SUSPECT if declared else OPEN):
+                kept.append(text)
+            at = end
+        # a page that repeats as a whole is a copy, not clutter
+        kept = kept or [text for kind, text in found if kind == (SUSPECT if declared else OPEN)]
+        out.append(("\n".join(kept), int(covered[at]) - before))
     return out
 
 
@@ -238,6 +254,12 @@ def extract_text(
     own; repeated rows each keep their row.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^\w+://([^/?#]*)", 1)), F.lit(""))
+
+    @F.pandas_udf("kinds array<int>, texts array<string>")
+    def parsed(found: pd.Series) -> pd.DataFrame:
+        rows = [[b for b in blocks(p) if b[0] != CLUTTER] for p in found]
+        return pd.DataFrame({"kinds": [[k for k, _ in r] for r in rows], "texts": [[t for _, t in r] for r in rows]})
+
     own = pages.select(
         F.col(page_id).cast("string").alias("page_id"),  # pandas would turn numbers beside a null into floats
         F.col(url).alias("url"),
@@ -251,17 +273,18 @@ def extract_text(
     dealt = own.join(large, F.col("host") == F.col("of"), "left").select(
         "page_id", "url", "html", "host", arrays.alias("arrays"), F.pmod(F.xxhash64("page_id", "url"), arrays).alias("array")
     )
+    # parsed before the shuffle, so that no markup travels
+    dealt = dealt.withColumn("page", parsed("html")).select("page_id", "url", "host", "arrays", "array", "page.kinds", "page.texts")
 
-    def plain(group: pd.DataFrame) -> list[str | None]:
-        return group["html"].where(group["html"].notna(), None).tolist()
+    def plain(group: pd.DataFrame) -> list[Blocks]:
+        return [list(zip(k.tolist(), t, strict=True)) for k, t in zip(group["kinds"], group["texts"], strict=True)]
 
     def hashed(group: pd.DataFrame) -> pd.DataFrame:
         """The distinct runs of an array, in parts by hash."""
-        parts = min(int(group["arrays"].iloc[0]), MOST_PARTS)
+        parts = int(group["arrays"].iloc[0])
         if parts == 1:
             return group[["host", "array"]].iloc[:0].assign(part=0, runs=b"")
-        numbers, distinct, sizes = _numbered([blocks(p) for p in plain(group)])
-        runs = np.unique(run_hashes(numbers, distinct, np.repeat(np.arange(len(sizes)), sizes))[1])
+        runs = np.unique(run_hashes(*_numbered(plain(group)))[1])
         part = (runs % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         dealt_runs = np.split(runs[order], np.searchsorted(part[order], np.arange(1, parts)))

@@ -1,9 +1,19 @@
-from graphloom.llm.page_text import extract_text, main_texts
+import random
+import time
+
+import numpy as np
+
+from graphloom.llm import page_text
+from graphloom.llm.page_text import blocks, extract_text, repeated
 from tests.llm.conftest import prose
 
 MENU = "<nav><ul><li><a href='/a'>Home</a></li><li>News</li></ul></nav>"
 
 
+def main_texts(pages):
+    return page_text.main_texts([blocks(p) for p in pages])
+
+
 def only(page):
     return main_texts([page])[0][0]
 
@@ -68,3 +78,46 @@ def test_formulas_stay_and_self_closed_elements_end():
     assert only("<article><p>One <svg width='1'/>two <math/>three</p><svg><text>no</text></svg><p>Four</p></article>") == "One two three\nFour"
     formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>x=\\frac12</annotation></semantics></math>"
     assert only(f"<main><p>Let {formula} hold</p></main>") == "Let x = 1 2 hold"
+
+
+def test_apostrophes_in_tags_open_no_quote():
+    page = "<article><p title=Bob's>First</p><p>It's fine</p><p it's data-x = 'a > b'>Third</p></article>"
+    assert only(page) == "First\nIt's fine\nThird"
+
+
+def test_repeats_decide_on_elements_whose_names_only_hint_at_clutter():
+    own = [prose(k, 20, 20) for k in range(40, 44)]
+    same = prose(9, 15, 15)
+    pages = [
+        f"<article><p>Story</p><section id='related-work'>{t}</section><div class='share-prices'>{same}</div>"
+        f"<div class='comment-by-reader'>{t}</div></article>"
+        for t in own
+    ]
+    assert [t for t, _ in main_texts(pages)] == [f"Story\n{t}" for t in own]
+    assert only(pages[0]) == f"Story\n{own[0]}\n{same}"
+
+
+def test_time_grows_with_the_length_of_a_block():
+    def seconds(n):
+        start = time.process_time()
+        assert only("<article><p>" + "<b>word</b> " * n + "</p></article>").count("word") == n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(160_000) < 16 * seconds(20_000)
+
+
+def test_repeated_runs_match_a_plain_search():
+    rng = random.Random(2)
+    for _ in range(60):
+        passage = [rng.randrange(4) for _ in range(12)]
+        pages = [[rng.randrange(4) for _ in range(rng.randrange(14))] + passage[: rng.randrange(13)] for _ in range(5)]
+        runs = [{tuple(p[i : i + 8]) for i in range(len(p) - 7)} for p in pages]
+        expected = []
+        for k, p in enumerate(pages):
+            elsewhere = set().union(*runs[:k], *runs[k + 1 :])
+            starts = [i for i in range(len(p) - 7) if tuple(p[i : i + 8]) in elsewhere]
+            expected += [any(i <= at < i + 8 for i in starts) for at in range(len(p))]
+        words = np.array([w for p in pages for w in p], np.int64)
+        found = repeated(words, np.repeat(np.arange(5), [len(p) for p in pages]))
+        assert found.tolist() == expected
