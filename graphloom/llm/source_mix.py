@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.llm.common import fresh, running_total
@@ -66,6 +66,20 @@ def mix(
     is a hash of the id, so reruns agree. Rows with equal ids are told apart
     and counted each.
     """
+    return _mix(docs, F.monotonically_increasing_id(), doc_id, text, source, weights, share, repeats).drop("row")
+
+
+def _mix(
+    docs: DataFrame,
+    row: Column,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: Sequence[int] = (5, 2, 1),
+    share: float = 1.5,
+    repeats: int = 2,
+) -> DataFrame:
+    """:func:`mix` with the column ``row``, a number of each row."""
     spark = docs.sparkSession
     sizes = materialize(
         spark,
@@ -73,7 +87,7 @@ def mix(
             F.col(doc_id).alias("doc_id"),
             F.col(source).alias("source"),
             F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.monotonically_increasing_id().alias("row"),
+            row.alias("row"),
         ),
         "source-mix",
         "sizes",
@@ -94,15 +108,15 @@ def mix(
     ordered = running_total(timed, ["finish", "row", "turn"], "size", "total", "source-mix")
     taken = ordered.where(F.col("total") - F.col("size") / 2 <= budget).groupBy("row").agg(F.count("*").alias("copies"))
     return known.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("copies", F.lit(0)).alias("copies")
+        "row", "doc_id", "size", "source_size", "target", F.coalesce("copies", F.lit(0)).alias("copies")
     )
 
 
 def apply_mix(docs: DataFrame, doc_id: str = "doc_id", **how) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as the mix takes it.
-    Of rows with equal ids, each is repeated as often as the first one is taken."""
-    key, copies = fresh(docs, "mix_id"), fresh(docs, "copies")
-    taken = mix(docs, doc_id, **how).groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(copies))
-    joined = docs.join(taken.where(F.col(copies) > 0), F.col(doc_id).eqNullSafe(F.col(key)))
-    repeated = F.explode(F.sequence(F.lit(1), F.col(copies).cast("int")))
-    return joined.withColumn(key, repeated).select(*[docs[c] for c in docs.columns])
+    """The mixed corpus: each row of ``docs`` as often as the mix takes it."""
+    row, copies = fresh(docs, "mix_row"), fresh(docs, "copies")
+    # numbered once and written, since ids may be null or repeated
+    numbered = materialize(docs.sparkSession, docs.withColumn(row, F.monotonically_increasing_id()), "source-mix", "rows")
+    taken = _mix(numbered, F.col(row), doc_id, **how).where(F.col("copies") > 0)
+    joined = numbered.join(taken.select(F.col("row").alias(row), F.col("copies").cast("int").alias(copies)), row)
+    return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(row, copies)

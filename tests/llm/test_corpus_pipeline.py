@@ -22,3 +22,9 @@ def test_stages_take_effect(spark, data_dir, make_docs, odd_texts):
 
 def test_whole_run(spark, data_dir):
     assert corpus_pipeline.run(spark, f"{data_dir}/sf0.001").count() > 100
+
+
+def test_stages_take_an_empty_table(spark, data_dir, make_docs):
+    docs = make_docs(["a"]).limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, f"{data_dir}/sf0.001").count() == 0

@@ -1,8 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from graphloom.llm.source_mix import apply_mix, mix
+from graphloom.llm.source_mix import apply_mix, mix, targets
 
 
 def naive_targets(sizes, weights=(5, 2, 1)):
@@ -47,3 +48,19 @@ def test_odd_tables(make_docs):
     assert mix(make_docs(["a"]).limit(0)).count() == 0
     assert [r["size"] for r in mix(make_docs(["", None])).collect()] == [0, 0]
     assert mix(make_docs(["a b", "a b"], doc_id=[None, None])).count() == 2
+
+
+def test_null_and_repeated_ids_are_mixed_by_row(make_docs):
+    """Each source gives as many words as the mix takes, whatever the ids."""
+    texts = ["w " * 10] * 400
+    sources = [("a", "b", "c")[k % 3] for k in range(400)]
+    ids = [None if k % 4 else k % 7 for k in range(400)]
+    docs = make_docs(texts, doc_id=ids, source=sources).withColumnRenamed("size", "a.b`c")
+    found = mix(docs)
+    expected = {r["source_size"]: r["n"] for r in found.groupBy("source_size").agg(F.sum(F.col("size") * F.col("copies")).alias("n")).collect()}
+    mixed = apply_mix(docs)
+    assert mixed.columns == docs.columns
+    words = {r["source"]: 10 * r["count"] for r in mixed.groupBy("source").count().collect()}
+    aims = {r["source"]: r["target"] for r in targets(docs.select("source", F.lit(10).alias("size"))).collect()}
+    assert sum(words.values()) == sum(expected.values()) == 6000
+    assert all(abs(words[s] - aims[s]) <= 20 for s in aims)
