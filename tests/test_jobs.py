@@ -35,11 +35,21 @@ def test_edge_file_job_fails_on_bad_lines(spark, root):
         ego.components_edge_file(spark, root, files=bad)
 
 
-def test_strict_verification_raises(spark, root):
-    audit = labels.verify_components(spark, root).first()
-    if audit["n_mismatched"] or audit["n_missing"] or audit["n_extra"]:
-        with pytest.raises(ComponentMismatch):
-            labels.verify_components(spark, root, strict=True)
+def test_strict_verification_raises(spark, tmp_path):
+    # made-up friendships 1-2-3 and two published runs: the first is right, the second has 3 by itself
+    root, at = str(tmp_path), pd.Timestamp("2026-03-01")
+    events = [(k, k, k + 1, "add", at.to_pydatetime()) for k in (1, 2)]
+    spark.createDataFrame(events, "event_id long, src long, dst long, action string, event_time timestamp").write.parquet(
+        f"{root}/friend_edges.parquet"
+    )
+    spark.createDataFrame([(1,), (4,)], "account_id long").write.parquet(f"{root}/accounts.parquet")
+    runs = [(v, label, 1) for v, label in ((1, 1), (2, 1), (3, 1), (4, 4))]
+    runs += [(v, label, 2) for v, label in ((1, 1), (2, 1), (3, 3), (4, 4))]
+    spark.createDataFrame(runs, "vertex_id long, label long, run_id int").write.parquet(f"{root}/label_snapshots.parquet")
+    labels.verify_components(spark, root, run=1, strict=True)
+    assert labels.verify_components(spark, root, run=2).first()["n_mismatched"] == 1
+    with pytest.raises(ComponentMismatch):
+        labels.verify_components(spark, root, run=2, strict=True)
 
 
 def test_audit_counts(spark):
