@@ -2,21 +2,21 @@
 
 Words are runs of ASCII letters, digits and non-ASCII characters, in ASCII
 lower case. Every 13 consecutive words of a benchmark item form a window; a
-shorter item is one window of all its words. The windows travel to the
-executors as a hash set. Each document is scanned once: runs of words that
-occur in the benchmark at all are hashed window by window, and every hash hit
-is verified word for word.
-
-The set is bounded: a benchmark of more than ``max_words`` words is split into
-blocks of items, and each block scans the documents in the same pass.
+shorter item is one window of all its words. The hashes of all windows travel
+to the executors as one set of bits. Each document is scanned once, and the
+windows whose hash is in the set are verified word for word by a join with the
+windows of the items.
+
+The set has a fixed largest size, so a task's memory does not grow with the
+benchmark. Beyond that size more windows reach the join in vain, and the result
+stays the same.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.llm.common import fresh
+from graphloom.state import materialize
 
 WINDOW = 13
 #: Bytes that separate words become spaces, A-Z become a-z.
@@ -31,73 +32,115 @@ _PLAIN = bytes(
     c | 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: Words of documents scanned at a time.
-BLOCK = 1_000_000
-
-
-def words_of(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(_PLAIN).split()
-
-
-def _hashes(ids: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    total = np.zeros(len(starts), np.uint64)
-    for k in range(length):
-        total = (total + ids[starts + k].astype(np.uint64)) * _FACTOR
-        total ^= total >> np.uint64(31)
-    return total
-
-
-class WindowSet:
-    """The windows of a block of benchmark items."""
-
-    def __init__(self, items: Iterable[tuple[str | None, bytes | None]], window: int = WINDOW):
-        self.number: dict[bytes, int] = {}
-        self.items: dict[int, dict[bytes, set]] = defaultdict(lambda: defaultdict(set))
-        hashes = defaultdict(list)
-        for item, text in items:
-            words = words_of(text)
-            ids = np.array([self.number.setdefault(w, len(self.number) + 1) for w in words], np.int64)
-            length = min(window, len(ids))
-            if length:
-                starts = np.arange(len(ids) - length + 1)
-                hashes[length].append(_hashes(ids, starts, length))
-                for s in starts:
-                    self.items[length][ids[s : s + length].tobytes()].add(item)
-        self.items = {length: dict(found) for length, found in self.items.items()}
-        self.hashes = {length: np.unique(np.concatenate(h)) for length, h in hashes.items()}
-
-    def scan(self, texts: list[bytes | None]) -> list[tuple[int, list[tuple[int, int]], set]]:
-        """Per text: its number of words, the word ranges that windows cover
-        (merged, end exclusive) and the items they come from."""
-        out: list = []
-        words, sizes = [], []
-        for k, text in enumerate(texts):
-            own = words_of(text)
-            words += own
-            words.append(b"")  # no benchmark word: windows never cross texts
-            sizes.append(len(own))
-            if len(words) >= BLOCK or k == len(texts) - 1:
-                out += self._scan(words, sizes)
-                words, sizes = [], []
-        return out
-
-    def _scan(self, words: list[bytes], sizes: list[int]) -> list[tuple[int, list[tuple[int, int]], set]]:
-        ids = np.fromiter((self.number.get(w, 0) for w in words), np.int64, len(words))
-        begins = np.concatenate([[0], np.cumsum(np.array(sizes) + 1)])
-        ends = np.flatnonzero(ids == 0)  # the last word is one
-        known = ends[np.searchsorted(ends, np.arange(len(ids)))] - np.arange(len(ids))
-        spans: dict[int, list] = defaultdict(list)
-        items: dict[int, set] = defaultdict(set)
-        for length, hashes in self.hashes.items():
-            starts = np.flatnonzero(known >= length)
-            starts = starts[np.isin(_hashes(ids, starts, length), hashes)]
-            owners = np.searchsorted(begins, starts, "right") - 1
-            for s, d in zip(starts.tolist(), owners.tolist(), strict=True):
-                if found := self.items[length].get(ids[s : s + length].tobytes()):
-                    spans[d].append((s - int(begins[d]), s - int(begins[d]) + length))
-                    items[d] |= found
-        return [(n, merged(spans.get(d, [])), items.get(d, set())) for d, n in enumerate(sizes)]
+#: Words hashed at a time.
+BLOCK = 250_000
+#: Bits in a bitmap of Spark's bitmap functions.
+BITMAP = 32_768
+#: Largest set of window hashes: 64 MB.
+MOST_BITS = 1 << 29
+_BASE = 0x9E3779B97F4A7C15
+_VALUES = np.random.default_rng(13).integers(1, 1 << 63, 256, np.uint64)
+
+
+@lru_cache(maxsize=8)
+def _powers(base: int, size: int) -> np.ndarray:
+    """1, base, base^2... modulo 2^64."""
+    steps = np.full(size, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps)
+
+
+class Words:
+    """The words of several texts in one row of bytes, one space behind each. A
+    zero byte, which no word holds, stands as a word behind each text."""
+
+    def __init__(self, texts: list[bytes | None]):
+        raw = np.frombuffer(b"".join((t or b"").translate(_PLAIN) + b" \0 " for t in texts), np.uint8)
+        gap = raw == 32
+        self.raw = raw[~(gap & np.append(True, gap[:-1]))]
+        self.ends = np.flatnonzero(self.raw == 32)
+        self.starts = np.append(0, self.ends + 1)[:-1]
+        self.marks = np.flatnonzero(self.raw[self.starts] == 0)
+        self.firsts = np.append(0, self.marks + 1)[:-1]
+
+    def hashes(self, lengths: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Hashes of all windows of each length, in blocks: length, first word
+        of the block's first window, hashes.
+
+        A prefix sum of bytes times powers gives any window's polynomial by one
+        subtraction, and dividing by the power at its start makes it the same
+        wherever the window stands.
+        """
+        for a in range(0, len(self.starts) if lengths else 0, BLOCK):
+            base, last = self.starts[a], min(a + BLOCK + max(lengths), len(self.starts)) - 1
+            raw = self.raw[base : self.ends[last]]
+            size = 1 << len(raw).bit_length()
+            back = _powers(pow(_BASE, -1, 1 << 64), size)
+            sums = np.append(np.uint64(0), np.cumsum(_VALUES[raw] * _powers(_BASE, size)[: len(raw)]))
+            for n in lengths:
+                b = min(a + BLOCK, len(self.starts) - n + 1)
+                if a < b:
+                    starts = self.starts[a:b] - base
+                    found = (sums[self.ends[a + n - 1 : b + n - 1] - base] - sums[starts]) * back[starts]
+                    yield n, a, (found ^ (found >> np.uint64(29))) * np.uint64(_BASE)
+
+    def window(self, start: int, length: int) -> bytes:
+        return self.raw[self.starts[start] : self.ends[start + length - 1]].tobytes()
+
+
+def _windows_of(texts: pd.Series, window: pd.Series) -> pd.Series:
+    """Every window of each text."""
+    out = []
+    for text, most in zip(texts, window, strict=True):
+        words = Words([text])
+        length = min(int(most), int(words.marks[0]))
+        own = []
+        for n, first, hashes in words.hashes([length] if length else []):
+            inside = hashes[: max(0, int(words.marks[0]) - n + 1 - first)].view(np.int64).tolist()
+            own += [{"length": n, "hash": h, "words": words.window(first + k, n)} for k, h in enumerate(inside)]
+        out.append(own)
+    return pd.Series(out, dtype=object)
+
+
+def hash_set(windows: DataFrame, most_bits: int = MOST_BITS) -> np.ndarray:
+    """The hashes of ``windows`` as a set of bits, two for each hash, packed in
+    bytes. It has 128 bits or more for each window, but never more than
+    ``most_bits`` (a power of two from 32,768). Spark gathers it in bitmaps of
+    4 KB, so no more than the set itself reaches the driver."""
+    bits = min(most_bits, max(BITMAP, 1 << (128 * windows.count()).bit_length()))
+    places = F.array(*[F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(bits - 1)) + 1 for k in (0, 32)])
+    bit = F.col("bit")
+    maps = (
+        windows.select(F.explode(places).alias("bit"))
+        .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    )
+    out = np.zeros((bits // BITMAP, BITMAP // 8), np.uint8)
+    for bucket, found in maps.collect():
+        out[bucket - 1] = np.frombuffer(found, np.uint8)
+    return out.ravel()
+
+
+def _in_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Positions of the hashes that are in the set."""
+    at = np.arange(len(hashes))
+    for shift in (0, 32):
+        place = (hashes[at] >> np.uint64(shift)) & np.uint64(len(bits) * 8 - 1)
+        at = at[(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+    return at
+
+
+def candidates(texts: list[bytes | None], bits: np.ndarray, lengths: list[int]) -> list[tuple[int, list[dict]]]:
+    """Per text its number of words and the windows whose hash is in the set."""
+    words = Words(texts)
+    found: list[list[dict]] = [[] for _ in texts]
+    for n, first, hashes in words.hashes(lengths):
+        starts = first + _in_set(bits, hashes)
+        owners = np.searchsorted(words.marks, starts)
+        inside = starts + n <= words.marks[owners]
+        for s, d in zip(starts[inside].tolist(), owners[inside].tolist(), strict=True):
+            found[d].append({"start": s - int(words.firsts[d]), "length": n, "words": words.window(s, n)})
+    return list(zip((words.marks - words.firsts).tolist(), found, strict=True))
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -110,32 +153,9 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _scan_for(windows: WindowSet, text: Column) -> Column:
-    """What :meth:`WindowSet.scan` finds in each text."""
-
-    @F.pandas_udf("n_words long, spans array<struct<start:int,end:int>>, items array<string>")
-    def scan(texts: pd.Series) -> pd.DataFrame:
-        rows = windows.scan(texts.tolist())
-        return pd.DataFrame(
-            {
-                "n_words": [n for n, _, _ in rows],
-                "spans": [[{"start": a, "end": b} for a, b in spans] for _, spans, _ in rows],
-                "items": [[i for i in found if i is not None] for _, _, found in rows],
-            }
-        )
-
-    return scan(text)
-
-
-def _covered(spans: Column) -> Column:
-    """Number of words in the union of word ranges."""
-    start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
-
-    def add(seen: Column, span: Column) -> Column:
-        new = F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], seen["end"]))
-        return F.struct(F.greatest(seen["end"], span["end"]).alias("end"), (seen["n"] + new).alias("n"))
-
-    return F.aggregate(F.array_sort(spans), start, add, lambda seen: seen["n"])
+def _merged(spans: pd.Series) -> pd.Series:
+    own = [merged([(s["start"], s["end"]) for s in found]) for found in spans]
+    return pd.Series([[{"start": a, "end": b} for a, b in found] for found in own], dtype=object)
 
 
 def find_overlap(
@@ -146,33 +166,63 @@ def find_overlap(
     item_text: str = "text",
     into: str = "overlap",
     window: int = WINDOW,
-    max_words: int = 5_000_000,
+    most_bits: int = MOST_BITS,
+    keep_text: bool = True,
 ) -> DataFrame:
     """``docs`` plus the struct ``into``: ``n_words``, ``n_hit`` (words inside
-    any occurring window), ``spans`` (word ranges, end exclusive) and ``items``
-    (ids of the items with an occurring window, as sorted strings).
+    any occurring window), ``spans`` (merged word ranges, end exclusive) and
+    ``items`` (ids of the items with an occurring window, as sorted strings).
 
     Null texts have no words, and items without words match nothing. Items
     with equal ids count as one; an item with a null id covers words but is
-    not listed.
+    not listed. The scanned rows are written once to the checkpoint folder,
+    without their text if ``keep_text`` is false; only rows with a candidate are
+    joined, so the others are never shuffled.
     """
+    spark = docs.sparkSession
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).cast("binary").alias("text"))
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_blocks = max(1, math.ceil(size / 2 / max_words))  # a word takes two bytes or more
-    block = F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks))
-    parts = []
-    for k in range(n_blocks):
-        windows = WindowSet([tuple(r) for r in items.where(block == k).collect()], window)
-        parts.append(fresh(docs, f"block_{k}"))
-        docs = docs.withColumn(parts[-1], _scan_for(windows, F.col(text).cast("binary")))
-    spans = F.concat(*[F.col(p)["spans"] for p in parts])
-    found = F.struct(
-        F.col(parts[0])["n_words"].alias("n_words"),
-        _covered(spans).cast("long").alias("n_hit"),
-        F.array_sort(spans).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(p)["items"] for p in parts])))).alias("items"),
+    windows_of = F.pandas_udf(_windows_of, "array<struct<length:int,hash:long,words:binary>>")
+    merge = F.pandas_udf(_merged, "array<struct<start:int,end:int>>")
+    windows = items.select("item", F.inline(windows_of("text", F.lit(window))))
+    windows = materialize(spark, windows, "benchmark-overlap", "windows")
+    lengths = sorted(r[0] for r in windows.select("length").distinct().collect())  # at most one per window size
+    shared = spark.sparkContext.broadcast(hash_set(windows, most_bits))
+
+    @F.pandas_udf("n_words long, found array<struct<start:int,length:int,words:binary>>")
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        rows = candidates(texts.tolist(), shared.value, lengths)
+        return pd.DataFrame({"n_words": [n for n, _ in rows], "found": [found for _, found in rows]})
+
+    row, scanned = fresh(docs, "row_key"), fresh(docs, "scanned")
+    kept = docs.withColumn(scanned, scan(F.col(text).cast("binary"))).withColumn(row, F.monotonically_increasing_id())
+    kept = materialize(spark, kept if keep_text else kept.drop(text), "benchmark-overlap", "scanned")
+
+    of_window = windows.groupBy("words").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    hits = (
+        kept.select(F.col(row).alias("hit_row"), F.inline(F.col(scanned)["found"]))
+        .join(of_window, "words")
+        .groupBy("hit_row")
+        .agg(
+            F.collect_list(F.struct("start", (F.col("start") + F.col("length")).alias("end"))).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        )
+        .select("hit_row", merge("spans").alias("spans"), "items")
     )
-    return docs.withColumn(into, found).drop(*parts)
+    hits = hits.select("hit_row", F.struct("spans", "items").alias(fresh(docs, "hit")))
+    hit = F.col(hits.columns[1])
+
+    def reported(spans: Column, found_items: Column) -> Column:
+        n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+        return F.struct(
+            F.col(scanned)["n_words"].alias("n_words"), n_hit.alias("n_hit"), spans.alias("spans"), found_items.alias("items")
+        )
+
+    no_spans, no_items = F.array().cast("array<struct<start:int,end:int>>"), F.array().cast("array<string>")
+    some = F.size(F.col(scanned)["found"]) > 0
+    clean = kept.where(~some).withColumn(into, reported(no_spans, no_items))
+    suspect = kept.where(some).join(hits, F.col(row) == F.col("hit_row"), "left")
+    suspect = suspect.withColumn(into, reported(F.coalesce(hit["spans"], no_spans), F.coalesce(hit["items"], no_items)))
+    return clean.drop(row, scanned).unionByName(suspect.drop(row, scanned, "hit_row", hits.columns[1]))
 
 
 def contaminated(overlap: Column) -> Column:

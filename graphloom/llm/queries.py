@@ -76,7 +76,7 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in benchmark items, and in which."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    found = benchmark_overlap.find_overlap(docs, table(spark, folder, "benchmark"))
+    found = benchmark_overlap.find_overlap(docs, table(spark, folder, "benchmark"), keep_text=False)
     overlap = F.col("overlap")
     return found.select(
         "doc_id",

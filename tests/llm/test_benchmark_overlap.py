@@ -1,9 +1,10 @@
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from graphloom.llm.benchmark_overlap import contaminated, find_overlap, without_spans
+from graphloom.llm.benchmark_overlap import Words, candidates, contaminated, find_overlap, hash_set, without_spans
 from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -27,8 +28,8 @@ def naive(text, items):
     return len(own), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("max_words", [5_000_000, 60])
-def test_hits_match_a_naive_scan(spark, make_docs, odd_texts, max_words):
+@pytest.mark.parametrize("most_bits", [1 << 29, 1 << 15])
+def test_hits_match_a_naive_scan(spark, make_docs, odd_texts, most_bits):
     items = [(2, prose(50, 30)), (10, prose(51, 14)), (11, "Tiny ÉÜ item"), (10, prose(52, 20)), (None, prose(53, 20)), (12, None), (13, " -- ")]
     texts = [
         *odd_texts,
@@ -39,7 +40,7 @@ def test_hits_match_a_naive_scan(spark, make_docs, odd_texts, max_words):
         prose(52, 20) * 3,
     ]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = find_overlap(make_docs(texts), benchmark, max_words=max_words)
+    found = find_overlap(make_docs(texts), benchmark, most_bits=most_bits)
     for r in found.withColumn("bad", contaminated(F.col("overlap"))).collect():
         expected = naive(texts[r["doc_id"]], items)
         assert (r["overlap"]["n_words"], r["overlap"]["n_hit"], r["overlap"]["items"]) == expected
@@ -54,3 +55,30 @@ def test_spans_can_be_cut_and_tables_can_be_empty(spark, make_docs):
     assert {r["doc_id"]: r["t"] for r in cut} == {0: "before , after", 1: None}
     assert find_overlap(make_docs([item]), benchmark.limit(0)).first()["overlap"]["n_hit"] == 0
     assert find_overlap(make_docs([item]).limit(0), benchmark).count() == 0
+
+
+def test_the_set_of_hashes_does_not_grow_with_the_benchmark(spark):
+    hashes = F.xxhash64("id").alias("hash")
+    small, large = (hash_set(spark.range(n).select(hashes), 1 << 20) for n in (20_000, 200_000))
+    assert small.nbytes == large.nbytes == 1 << 17
+    assert 0 < np.bitwise_count(small).sum() < np.bitwise_count(large).sum()
+
+
+def test_a_full_set_only_adds_candidates():
+    texts = [b"One two, three", None, b"four", b"a b c d e"]
+    every = np.full(1 << 12, 255, np.uint8)
+    found = candidates(texts, every, [1, 3])
+    assert [n for n, _ in found] == [3, 0, 1, 5]
+    assert [len(own) for _, own in found] == [4, 0, 1, 8]
+    assert found[0][1][-1] == {"start": 0, "length": 3, "words": b"one two three"}
+
+
+def test_a_window_has_one_hash_wherever_it_stands(monkeypatch):
+    monkeypatch.setattr("graphloom.llm.benchmark_overlap.BLOCK", 7)
+    words = Words([prose(4, 100).encode(), b"x " * 30, prose(4, 100).encode()])
+    by_window: dict = {}
+    for n, first, hashes in words.hashes([2, 13]):
+        for k, h in enumerate(hashes.tolist()):
+            by_window.setdefault(words.window(first + k, n), set()).add(h)
+    assert all(len(h) == 1 for h in by_window.values())
+    assert len(set.union(*by_window.values())) == len(by_window)
