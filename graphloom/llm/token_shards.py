@@ -15,7 +15,9 @@ across shards.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -33,6 +35,8 @@ VOCABULARY = "word_bpe_49k.json"
 SHARD_IDS = 2_000_000
 #: What may follow a word directly and is encoded apart from it.
 PUNCTUATION = ".,;:!?%#&$*)]}"
+#: Letters whose normal form and lower case are single letters of this range too.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-Þß-öø-ÿ]+").fullmatch
 SHARD = "first_doc long, seq int, n_ids long, doc_ids array<long>, lengths array<long>, planes binary, ones binary"
 
 
@@ -126,51 +130,52 @@ class Encoder:
     letter and the punctuation behind it. So a text's ids are those of its
     words one after another, and each distinct word is encoded once and
     remembered, as the bytes of its ids.
+
+    Words of Latin letters need none of the vocabulary's normalizing and
+    splitting but lower case. They go straight to its merge table, which takes a
+    third of the time; most distinct words are of this kind and rare.
     """
 
     def __init__(self, path: str, remembered: int = 600_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        words = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(words.values(), default=0) + 1, bool)
-        self.ends_word[[i for token, i in words.items() if token.endswith("</w>")]] = True
-
-    def _encode_parts(self, parts: list[str]) -> Iterator[bytes]:
-        """The ids of each part. Plain words are encoded as one text, whose
-        ids tell where words end: that takes half the time."""
-        if all(map(str.isalpha, parts)):
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(parts):  # some letters fall apart in lower case
-                raw, at = ids.tobytes(), [0, *(4 * ends).tolist()]
-                yield from (raw[a:b] for a, b in zip(at, at[1:]))
-                return
-        for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False):
-            yield np.array(found.ids, np.uint32).tobytes()
+        self.endings: dict[str, bytes] = {}
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        # how the merge table spells letters of more than one byte
+        self.spelling = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100) if chr(c).isalpha()}
+
+    def _encode_all(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", f.ids).tobytes() for f in found]
+
+    def _encode_latin(self, word: str) -> bytes:
+        word = word.lower()
+        tokens = self.model.tokenize(word if word.isascii() else word.translate(self.spelling))
+        return array("I", [t.id for t in tokens]).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        """Make sure that all ``words`` are known. Their parts are remembered
-        too: words without the punctuation behind them, and the punctuation."""
+        """Make sure that all ``words`` are known."""
         if len(self.known) > self.remembered:  # frequent words are among the present ones
             self.known = {w: self.known[w] for w in words.intersection(self.known)}
-        missing = words.difference(self.known)
-        # a last letter like the dotted capital I ends in a mark once in lower case, which joins the punctuation
-        bare = {w: b for w in missing if (b := w.rstrip(PUNCTUATION)) != w and b[-1:].lower()[-1:].isalpha()}
-        parts = missing.difference(bare).union(bare.values(), (w[len(b) :] for w, b in bare.items()))
-        if len(self.parts) > self.remembered:
-            self.parts = {}
-        new = sorted((p for p in parts if p not in self.parts and p not in self.known), key=str.isalpha)
-        other = sum(not p.isalpha() for p in new)
-        for a, b in [(0, other), *((k, k + 2000) for k in range(other, len(new), 2000))]:
-            self.parts.update(zip(new[a:b], self._encode_parts(new[a:b]), strict=True))
-
-        def ids(part: str) -> bytes:
-            return self.parts[part] if part in self.parts else self.known[part]
-
-        self.known |= {w: ids(bare[w]) + ids(w[len(bare[w]) :]) if w in bare else ids(w) for w in missing}
+        known, other = self.known, []
+        for word in words.difference(known):
+            bare = word.rstrip(PUNCTUATION)
+            if not LATIN(bare):
+                other.append(word)
+                continue
+            ids = known.get(bare) or self._encode_latin(bare)
+            if ending := word[len(bare) :]:
+                if ending not in self.endings:
+                    if len(self.endings) > self.remembered:
+                        self.endings = {}
+                    self.endings[ending] = self._encode_all([ending])[0]
+                ids += self.endings[ending]
+            known[word] = ids
+        known.update(zip(other, self._encode_all(other), strict=True))
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text."""

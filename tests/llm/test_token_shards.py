@@ -47,13 +47,23 @@ def test_words_split_where_the_vocabulary_splits_them():
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    texts = ["aİ! İ, Aß#", "well%%% (really)] it's) <|endoftext|>. x'", "क़* ΑΣ; 3) é&", "plain Words, only"]
+    texts = ["aİ! İ, Aß#", "well%%% (really)] it's) <|endoftext|>. x'", "क़* ΑΣ; 3) é&", "plain Words, only", "ÀÉÎÕÜ Þÿß, ×a÷ Straße. e\u0301a naïve).", "слово, ΣΑΣ ǅ ﬁn"]
     expected = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
     assert [i.tolist() for i in Encoder(path).encode(texts)] == expected
 
 
-def test_forgetting_parts_changes_nothing():
+def test_forgetting_words_changes_nothing():
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     small, large = Encoder(path, remembered=2), Encoder(path)
     for texts in (["one two three", None], ["four two one", ""], ["one"]):
         assert [i.tolist() for i in small.encode(texts)] == [i.tolist() for i in large.encode(texts)]
+
+
+def test_every_latin_letter_is_spelled_as_the_vocabulary_does():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    letters = [chr(c) for c in range(0x250) if chr(c).isalpha()]
+    texts = [f"{a}{b} x{a}. {b}" for a, b in zip(letters, letters[::-1], strict=True)]
+    expected = [found.ids for found in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [i.tolist() for i in Encoder(path).encode(texts)] == expected
