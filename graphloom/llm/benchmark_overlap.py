@@ -193,23 +193,22 @@ def find_overlap(
         rows = candidates(texts.tolist(), shared.value, lengths)
         return pd.DataFrame({"n_words": [n for n, _ in rows], "found": [found for _, found in rows]})
 
-    row, scanned = fresh(docs, "row_key"), fresh(docs, "scanned")
+    taken = docs.withColumn(into, F.lit(None))
+    row, scanned, hit = (fresh(taken, name) for name in ("row_key", "scanned", "hit"))
     kept = docs.withColumn(scanned, scan(F.col(text).cast("binary"))).withColumn(row, F.monotonically_increasing_id())
     kept = materialize(spark, kept if keep_text else kept.drop(text), "benchmark-overlap", "scanned")
 
     of_window = windows.groupBy("words").agg(F.array_sort(F.collect_set("item")).alias("items"))
     hits = (
-        kept.select(F.col(row).alias("hit_row"), F.inline(F.col(scanned)["found"]))
+        kept.select(F.col(row).alias("row"), F.inline(F.col(scanned)["found"]))
         .join(of_window, "words")
-        .groupBy("hit_row")
+        .groupBy("row")
         .agg(
             F.collect_list(F.struct("start", (F.col("start") + F.col("length")).alias("end"))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
         )
-        .select("hit_row", merge("spans").alias("spans"), "items")
+        .select(F.col("row").alias(row), F.struct(merge("spans").alias("spans"), "items").alias(hit))
     )
-    hits = hits.select("hit_row", F.struct("spans", "items").alias(fresh(docs, "hit")))
-    hit = F.col(hits.columns[1])
 
     def reported(spans: Column, found_items: Column) -> Column:
         n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
@@ -220,9 +219,10 @@ def find_overlap(
     no_spans, no_items = F.array().cast("array<struct<start:int,end:int>>"), F.array().cast("array<string>")
     some = F.size(F.col(scanned)["found"]) > 0
     clean = kept.where(~some).withColumn(into, reported(no_spans, no_items))
-    suspect = kept.where(some).join(hits, F.col(row) == F.col("hit_row"), "left")
-    suspect = suspect.withColumn(into, reported(F.coalesce(hit["spans"], no_spans), F.coalesce(hit["items"], no_items)))
-    return clean.drop(row, scanned).unionByName(suspect.drop(row, scanned, "hit_row", hits.columns[1]))
+    suspect = kept.where(some).join(hits, row, "left")
+    spans, found_items = F.col(hit)["spans"], F.col(hit)["items"]
+    suspect = suspect.withColumn(into, reported(F.coalesce(spans, no_spans), F.coalesce(found_items, no_items)))
+    return clean.drop(row, scanned).unionByName(suspect.drop(row, scanned, hit))
 
 
 def contaminated(overlap: Column) -> Column:

@@ -82,3 +82,12 @@ def test_a_window_has_one_hash_wherever_it_stands(monkeypatch):
             by_window.setdefault(words.window(first + k, n), set()).add(h)
     assert all(len(h) == 1 for h in by_window.values())
     assert len(set.union(*by_window.values())) == len(by_window)
+
+
+def test_columns_with_the_names_used_inside_stay(spark, make_docs):
+    names = ["row_key", "scanned", "hit", "row", "words", "start"]
+    docs = make_docs(["one two three", "other"]).select("doc_id", "text", *[F.lit(n).alias(n) for n in names])
+    benchmark = spark.createDataFrame([(1, "two three")], "item_id long, text string")
+    rows = {r["doc_id"]: r for r in find_overlap(docs, benchmark).collect()}
+    assert [rows[k]["overlap"]["n_hit"] for k in (0, 1)] == [2, 0]
+    assert all(r[n] == n for r in rows.values() for n in names)
