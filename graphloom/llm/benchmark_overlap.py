@@ -33,7 +33,9 @@ _PLAIN = bytes(
 )
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Words hashed at a time.
-BLOCK = 250_000
+BLOCK = 50_000
+#: Bytes of text split into words at a time; a longer text is split alone.
+TEXT_BYTES = 2_000_000
 #: Bits in a bitmap of Spark's bitmap functions.
 BITMAP = 32_768
 #: Largest set of window hashes: 64 MB.
@@ -130,17 +132,36 @@ def _in_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return at
 
 
+def _blocks(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
+    """Consecutive texts of at most ``TEXT_BYTES`` together, or a longer one alone."""
+    start = size = 0
+    for k, text in enumerate(texts):
+        own = len(text or b"")
+        if k > start and size + own > TEXT_BYTES:
+            yield texts[start:k]
+            start, size = k, 0
+        size += own
+    if texts:
+        yield texts[start:]
+
+
 def candidates(texts: list[bytes | None], bits: np.ndarray, lengths: list[int]) -> list[tuple[int, list[dict]]]:
-    """Per text its number of words and the windows whose hash is in the set."""
-    words = Words(texts)
-    found: list[list[dict]] = [[] for _ in texts]
-    for n, first, hashes in words.hashes(lengths):
-        starts = first + _in_set(bits, hashes)
-        owners = np.searchsorted(words.marks, starts)
-        inside = starts + n <= words.marks[owners]
-        for s, d in zip(starts[inside].tolist(), owners[inside].tolist(), strict=True):
-            found[d].append({"start": s - int(words.firsts[d]), "length": n, "words": words.window(s, n)})
-    return list(zip((words.marks - words.firsts).tolist(), found, strict=True))
+    """Per text its number of words and the windows whose hash is in the set.
+
+    The arrays made on the way take several times the bytes they describe, so
+    they are made for a block of texts at a time, however large the batch is."""
+    out: list[tuple[int, list[dict]]] = []
+    for block in _blocks(texts):
+        words = Words(block)
+        found: list[list[dict]] = [[] for _ in block]
+        for n, first, hashes in words.hashes(lengths):
+            starts = first + _in_set(bits, hashes)
+            owners = np.searchsorted(words.marks, starts)
+            inside = starts + n <= words.marks[owners]
+            for s, d in zip(starts[inside].tolist(), owners[inside].tolist(), strict=True):
+                found[d].append({"start": s - int(words.firsts[d]), "length": n, "words": words.window(s, n)})
+        out += zip((words.marks - words.firsts).tolist(), found, strict=True)
+    return out
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -73,6 +74,32 @@ def test_a_full_set_only_adds_candidates():
     assert found[0][1][-1] == {"start": 0, "length": 3, "words": b"one two three"}
 
 
+def test_memory_of_a_scan_does_not_grow_with_the_batch():
+    text = prose(3, 2000).encode()
+
+    def peak(n):
+        texts = [text] * n
+        tracemalloc.start()
+        found = candidates(texts, np.zeros(1 << 12, np.uint8), [5, 13])
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert [words for words, _ in found] == [2000] * n
+        return most
+
+    peak(400)  # fills the tables that are kept
+    assert peak(1600) < 1.5 * peak(400)
+
+
+@pytest.mark.parametrize("most", [1, 15, 40])
+def test_blocks_of_texts_change_nothing(monkeypatch, most):
+    texts = [b"One two, three", None, b"", b"four", b"a b c d e", b"one two three"]
+    every = np.full(1 << 12, 255, np.uint8)
+    whole = candidates(texts, every, [1, 3])
+    monkeypatch.setattr("graphloom.llm.benchmark_overlap.TEXT_BYTES", most)
+    assert candidates(texts, every, [1, 3]) == whole
+    assert candidates([], every, [1, 3]) == []
+
+
 def test_a_window_has_one_hash_wherever_it_stands(monkeypatch):
     monkeypatch.setattr("graphloom.llm.benchmark_overlap.BLOCK", 7)
     words = Words([prose(4, 100).encode(), b"x " * 30, prose(4, 100).encode()])
