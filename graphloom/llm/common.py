@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,25 @@ def fresh(df: DataFrame, stem: str) -> str:
     return stem if stem not in taken else f"{stem}_{uuid.uuid4().hex[:8]}"
 
 
+def numbered(df: DataFrame, into: str, job: str) -> DataFrame:
+    """``df`` plus the sortable column ``into``, which tells all rows apart, equal
+    ones too, and is the same each time the result is read.
+
+    A row of a plain Parquet table is known by its file and its place there, so
+    the table is not copied. Other rows are numbered and written once.
+    """
+    plain = df._jdf.queryExecution().analyzed().children().isEmpty() and "_metadata" not in df.columns
+    if plain:
+        place = F.struct(
+            F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")
+        )
+        try:
+            return df.select("*", place.alias(into))
+        except AnalysisException:  # not read from Parquet files
+            pass
+    return materialize(df.sparkSession, df.withColumn(into, F.monotonically_increasing_id()), job, "rows")
+
+
 def running_total(df: DataFrame, order: Sequence[str], value: str, name: str, job: str) -> DataFrame:
     """``df`` plus ``name``: the sum of ``value`` over all rows up to and with
     this one in the global order of the columns ``order`` (which must tell all

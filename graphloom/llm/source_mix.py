@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphloom.llm.common import fresh, running_total
+from graphloom.llm.common import fresh, numbered, running_total
 from graphloom.state import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -79,7 +79,7 @@ def _mix(
     share: float = 1.5,
     repeats: int = 2,
 ) -> DataFrame:
-    """:func:`mix` with the column ``row``, a number of each row."""
+    """:func:`mix` with the column ``row``, which tells all rows apart."""
     spark = docs.sparkSession
     sizes = materialize(
         spark,
@@ -115,8 +115,7 @@ def _mix(
 def apply_mix(docs: DataFrame, doc_id: str = "doc_id", **how) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it."""
     row, copies = fresh(docs, "mix_row"), fresh(docs, "copies")
-    # numbered once and written, since ids may be null or repeated
-    numbered = materialize(docs.sparkSession, docs.withColumn(row, F.monotonically_increasing_id()), "source-mix", "rows")
-    taken = _mix(numbered, F.col(row), doc_id, **how).where(F.col("copies") > 0)
-    joined = numbered.join(taken.select(F.col("row").alias(row), F.col("copies").cast("int").alias(copies)), row)
+    rows = numbered(docs, row, "source-mix")  # ids may be null or repeated
+    taken = _mix(rows, F.col(row), doc_id, **how).where(F.col("copies") > 0)
+    joined = rows.join(taken.select(F.col("row").alias(row), F.col("copies").cast("int").alias(copies)), row)
     return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(row, copies)

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from graphloom.llm.common import numbered
 from graphloom.llm.source_mix import apply_mix, mix, targets
 
 
@@ -64,3 +65,34 @@ def test_null_and_repeated_ids_are_mixed_by_row(make_docs):
     aims = {r["source"]: r["target"] for r in targets(docs.select("source", F.lit(10).alias("size"))).collect()}
     assert sum(words.values()) == sum(expected.values()) == 6000
     assert all(abs(words[s] - aims[s]) <= 20 for s in aims)
+
+
+def test_a_stored_table_is_mixed_without_a_copy_of_its_texts(spark, make_docs, tmp_path):
+    texts = [f"{k % 50} " + "w " * (k % 9) for k in range(600)]
+    ids = [None if k % 5 == 0 else k % 100 for k in range(600)]
+    sources = [("a", "b", None)[k % 3] for k in range(600)]
+    path = str(tmp_path / "docs")
+    make_docs(texts, doc_id=ids, source=sources).write.parquet(path)
+    stored = spark.read.parquet(path)
+    mixed = apply_mix(stored)
+    assert mixed.columns == stored.columns
+    files = [spark.read.parquet(f) for f in mixed.inputFiles()]
+    assert path in " ".join(mixed.inputFiles()) and all("text" not in f.columns for f in files if path not in f.inputFiles()[0])
+    words = {r["source"]: r["n"] for r in mixed.groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("n")).collect()}
+    sizes = stored.select("source", F.regexp_count("text", F.lit(r"\S+")).alias("size"))
+    aims = {r["source"]: r["target"] for r in targets(sizes).collect()}
+    assert all(abs(words[s] - aims[s]) <= 20 for s in aims)
+    assert sorted(map(str, apply_mix(stored).collect())) == sorted(map(str, mixed.collect()))
+
+
+def test_only_rows_of_plain_files_are_known_by_their_place(spark, make_docs, tmp_path):
+    """A row that a query repeats has one place in the files, but counts each time."""
+    path = str(tmp_path / "docs")
+    make_docs(["a b", "c"]).write.parquet(path)
+    stored = spark.read.parquet(path)
+    repeated = stored.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(3))))
+    for docs, n in ((stored, 2), (repeated, 6), (stored.union(stored), 4)):
+        rows = numbered(docs, "nth", "test")
+        assert rows.count() == rows.select("nth").distinct().count() == n
+    stored.write.json(str(tmp_path / "json"))
+    assert numbered(spark.read.json(str(tmp_path / "json")), "nth", "test").select("nth").distinct().count() == 2
