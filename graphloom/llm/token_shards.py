@@ -20,10 +20,12 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 #: A shard is closed once it holds this many ids.
 SHARD_IDS = 2_000_000
+#: Texts are split into words about this many bytes at a time.
+PART_BYTES = 4_000_000
 #: What may follow a word directly and is encoded apart from it.
 PUNCTUATION = ".,;:!?%#&$*)]}"
 #: Letters whose normal form and lower case are single letters of this range too.
@@ -59,7 +63,7 @@ class WaveletMatrix:
             packed = np.packbits(bit, bitorder="little")
             planes[level, : len(packed)] = packed
             np.cumsum(np.bitwise_count(planes[level].view(np.uint64)), out=ones[level, 1:])
-            ids = np.concatenate([ids[~bit], ids[bit]])
+            ids = np.concatenate([ids.compress(~bit), ids.compress(bit)])
         return cls(n, planes, ones)
 
     @classmethod
@@ -117,8 +121,8 @@ class WaveletMatrix:
         for level in reversed(range(len(self.planes))):
             bit = np.unpackbits(self.planes[level], count=self.n, bitorder="little").view(bool)
             previous = np.empty_like(values)
-            previous[~bit] = values[: self.zeros[level]]
-            previous[bit] = values[self.zeros[level] :] | kind(1 << (len(self.planes) - 1 - level))
+            previous[np.flatnonzero(~bit)] = values[: self.zeros[level]]
+            previous[np.flatnonzero(bit)] = values[self.zeros[level] :] | kind(1 << (len(self.planes) - 1 - level))
             values = previous
         return values.astype(np.uint32)
 
@@ -128,15 +132,15 @@ class Encoder:
 
     The vocabulary splits at white space before anything else, and between a
     letter and the punctuation behind it. So a text's ids are those of its
-    words one after another, and each distinct word is encoded once and
-    remembered, as the bytes of its ids.
+    words one after another. Arrow splits the texts and finds the distinct words
+    of some megabytes at a time; only those become Python strings.
 
     Words of Latin letters need none of the vocabulary's normalizing and
-    splitting but lower case. They go straight to its merge table, which takes a
-    third of the time; most distinct words are of this kind and rare.
+    splitting but lower case. They go straight to its merge table, once for all
+    their capitals and endings, and are remembered as the bytes of their ids.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 200_000):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
@@ -153,37 +157,60 @@ class Encoder:
         return [array("I", f.ids).tobytes() for f in found]
 
     def _encode_latin(self, word: str) -> bytes:
-        word = word.lower()
+        """The ids of a word of Latin letters in lower case."""
         tokens = self.model.tokenize(word if word.isascii() else word.translate(self.spelling))
         return array("I", [t.id for t in tokens]).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        """Make sure that all ``words`` are known."""
+    def _ending(self, ending: str) -> bytes:
+        if ending not in self.endings:
+            if len(self.endings) > self.remembered:
+                self.endings = {}
+            self.endings[ending] = self._encode_all([ending])[0]
+        return self.endings[ending]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words."""
         if len(self.known) > self.remembered:  # frequent words are among the present ones
-            self.known = {w: self.known[w] for w in words.intersection(self.known)}
-        known, other = self.known, []
-        for word in words.difference(known):
-            bare = word.rstrip(PUNCTUATION)
-            if not LATIN(bare):
-                other.append(word)
-                continue
-            ids = known.get(bare) or self._encode_latin(bare)
-            if ending := word[len(bare) :]:
-                if ending not in self.endings:
-                    if len(self.endings) > self.remembered:
-                        self.endings = {}
-                    self.endings[ending] = self._encode_all([ending])[0]
-                ids += self.endings[ending]
-            known[word] = ids
-        known.update(zip(other, self._encode_all(other), strict=True))
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        known, found, other = self.known, [], []
+        for word in words:
+            ids = known.get(word)
+            if ids is None:
+                bare = word.rstrip(PUNCTUATION)
+                if LATIN(bare):
+                    lower = bare.lower()
+                    ids = known.get(lower)
+                    if ids is None:
+                        ids = known[lower] = self._encode_latin(lower)
+                    if len(bare) < len(word):
+                        ids += self._ending(word[len(bare) :])
+                else:
+                    other.append(len(found))
+            found.append(ids)
+        for k, ids in zip(other, self._encode_all([words[k] for k in other]), strict=True):
+            found[k] = known[words[k]] = ids
+        return found
+
+    def encode(self, texts: pa.Array | list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        for k in range(0, len(texts), 1000):
-            split = [(text or "").replace("\n", " ").split(" ") for text in texts[k : k + 1000]]
-            self._learn(set(chain.from_iterable(split)))
-            for words in split:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+        texts = pc.fill_null(pa.array(texts, pa.string()) if isinstance(texts, list) else texts, "")
+        part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // PART_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        for start, end in pairwise(cuts):
+            yield from self._encode_part(texts[start:end])
+
+    def _encode_part(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        ids = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        # word k of the dictionary has the ids table[first[k] : first[k] + size[k]]
+        table, size = np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        first, word = np.cumsum(size) - size, words.indices.to_numpy()
+        words_before = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())]).tolist()
+        for start, end in pairwise(words_before):
+            own = word[start:end]
+            n, through = size[own], np.cumsum(size[own])
+            yield table[np.repeat(first[own] - through + n, n) + np.arange(through[-1])]
 
 
 @lru_cache(maxsize=1)
@@ -209,26 +236,25 @@ def write_shards(
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
-    def pack(seq: int, doc_ids: list, parts: list[np.ndarray]) -> pd.DataFrame:
+    def pack(seq: int, doc_ids: list, parts: list[np.ndarray]) -> pa.RecordBatch:
         matrix = WaveletMatrix.build(np.concatenate(parts))
         row = {
-            "first_doc": doc_ids[0],
-            "seq": seq,
-            "n_ids": matrix.n,
-            "doc_ids": doc_ids,
-            "lengths": [len(p) for p in parts],
-            "planes": matrix.planes.tobytes(),
-            "ones": matrix.ones.tobytes(),
+            "first_doc": pa.array(doc_ids[:1], pa.int64()),
+            "seq": pa.array([seq], pa.int32()),
+            "n_ids": pa.array([matrix.n], pa.int64()),
+            "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+            "lengths": pa.array([[len(p) for p in parts]], pa.list_(pa.int64())),
+            "planes": pa.array([matrix.planes.tobytes()], pa.binary()),
+            "ones": pa.array([matrix.ones.tobytes()], pa.binary()),
         }
-        return pd.DataFrame({k: pd.Series([v], dtype=object) for k, v in row.items()})
+        return pa.RecordBatch.from_pydict(row)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(vocabulary), np.array([end_id], np.uint32)
         seq, size, doc_ids, parts = 0, 0, [], []
         for batch in batches:
-            texts = batch["text"].where(batch["text"].notna(), None).tolist()
-            for own, ids in zip(batch["doc_id"].astype(object), encoder.encode(texts), strict=True):
-                doc_ids.append(None if pd.isna(own) else int(own))
+            for own, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+                doc_ids.append(own)
                 parts.append(np.concatenate([ids, end]))
                 size += len(parts[-1])
                 if size >= shard_ids:
@@ -239,7 +265,7 @@ def write_shards(
 
     own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     in_order = own.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    in_order.mapInPandas(encode, SHARD).write.mode("overwrite").option("compression", "zstd").parquet(path)
+    in_order.mapInArrow(encode, SHARD).write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:

@@ -59,6 +59,21 @@ def test_forgetting_words_changes_nothing():
         assert [i.tolist() for i in small.encode(texts)] == [i.tolist() for i in large.encode(texts)]
 
 
+def test_a_word_is_remembered_once_for_all_its_capitals_and_endings():
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    list(encoder.encode(["Word word. WORD,", "word\nWord!?"]))
+    assert set(encoder.known) == {"word"}
+
+
+def test_texts_in_several_parts(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    texts = ["", prose(1, 300), None, "a b", prose(2, 20), ""]
+    whole = [i.tolist() for i in Encoder(path).encode(texts)]
+    monkeypatch.setattr("graphloom.llm.token_shards.PART_BYTES", 50)
+    assert [i.tolist() for i in Encoder(path).encode(texts)] == whole
+    assert list(Encoder(path).encode([])) == []
+
+
 def test_every_latin_letter_is_spelled_as_the_vocabulary_does():
     from tokenizers import Tokenizer
 
