@@ -36,7 +36,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: A shard is closed once it holds this many ids.
 SHARD_IDS = 2_000_000
 #: Texts are split into words about this many bytes at a time.
-PART_BYTES = 4_000_000
+PART_BYTES = 8_000_000
 #: What may follow a word directly and is encoded apart from it.
 PUNCTUATION = ".,;:!?%#&$*)]}"
 #: Letters whose normal form and lower case are single letters of this range too.
@@ -140,7 +140,7 @@ class Encoder:
     their capitals and endings, and are remembered as the bytes of their ids.
     """
 
-    def __init__(self, path: str, remembered: int = 200_000):
+    def __init__(self, path: str, remembered: int = 400_000):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
@@ -193,20 +193,22 @@ class Encoder:
 
     def encode(self, texts: pa.Array | list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        texts = pc.fill_null(pa.array(texts, pa.string()) if isinstance(texts, list) else texts, "")
-        part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // PART_BYTES
+        texts = pa.array(texts, pa.string()) if isinstance(texts, list) else texts
+        part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // PART_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
         for start, end in pairwise(cuts):
             yield from self._encode_part(texts[start:end])
 
     def _encode_part(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words_before = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())]).tolist()
         words = split.flatten().dictionary_encode()
+        del split  # as large as the texts
         ids = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         # word k of the dictionary has the ids table[first[k] : first[k] + size[k]]
         table, size = np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int32, len(ids)) // 4
         first, word = np.cumsum(size) - size, words.indices.to_numpy()
-        words_before = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())]).tolist()
+        del ids
         for start, end in pairwise(words_before):
             own = word[start:end]
             n, through = size[own], np.cumsum(size[own])
