@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from graphloom.functions.columns import report_line, url_host
 from graphloom.operators import pagerank as P
 from graphloom.operators.graph import edges_from_table
+from graphloom.operators.pagerank_blocks import stable_pagerank
 from graphloom.operators.sketches import approx_distinct, frequent_values, in_degrees, quantiles, top_k
 from graphloom.sources.sinks import output_path, publish_table, read_published, write_table, write_text
 from graphloom.sources.tables import crawl_edges, table
@@ -115,14 +116,8 @@ def pagerank_until_stable(
 ) -> DataFrame:
     """PageRank run until the ranked set and every rank stop moving:
     ``(id, rank, rounds)``."""
-    result = P.pagerank_rounds(
-        spark,
-        crawl_edges(spark, root),
-        iterations=None,
-        tolerance=tolerance,
-        max_iterations=max_rounds,
-        job="crawl-pagerank-stable",
-        compact_ids=True,
+    result = stable_pagerank(
+        spark, crawl_edges(spark, root), tolerance, max_iterations=max_rounds, job="crawl-pagerank-stable"
     )
     return result.state.select("id", "rank", F.lit(result.rounds).cast("int").alias("rounds"))
 

@@ -263,6 +263,7 @@ def run_rounds(
     confirm: Callable[[DataFrame], bool] | None = None,
     keep_rounds: str = "last",
     base: Callable[[list[dict]], int] | None = None,
+    keep_prepared: bool = False,
 ) -> RoundResult:
     """Run ``step`` until ``stop`` holds, one committed parquet round at a time.
 
@@ -285,15 +286,18 @@ def run_rounds(
     Rounds may hold only what has changed since an earlier one. ``base(trace)``
     then names that round, which stays on disk and is given to ``step`` and in
     the result's ``extra`` as ``base``.
+
+    With ``keep_prepared`` the fixed inputs stay on disk after the loop, for callers
+    whose result needs them; ``extra`` then holds them as ``prepared``.
     """
     store = RoundStore(spark, job, key)
     try:
-        return _run(store, initial, step, metrics, stop, max_rounds, prepare or {}, fail_at_limit, confirm, keep_rounds, base)
+        return _run(store, initial, step, metrics, stop, max_rounds, prepare or {}, fail_at_limit, confirm, keep_rounds, base, keep_prepared)
     finally:
         store.claim.release()
 
 
-def _run(store, initial, step, metrics, stop, max_rounds, prepare, fail_at_limit, confirm, keep_rounds, base) -> RoundResult:
+def _run(store, initial, step, metrics, stop, max_rounds, prepare, fail_at_limit, confirm, keep_rounds, base, keep_prepared) -> RoundResult:
     """The rounds of :func:`run_rounds` on a claimed attempt."""
     spark = store.spark
     trace = [dict(store.restat(k, metrics(k)), round=k) for k in store.committed]
@@ -339,7 +343,7 @@ def _run(store, initial, step, metrics, stop, max_rounds, prepare, fail_at_limit
                 remove_own_folder(spark, store.round_path(old))
                 removable.remove(old)
     store.finish(trace)
-    for path in own:  # only the loop itself reads them
+    for path in [] if keep_prepared else own:  # only the loop itself reads them
         remove_own_folder(spark, path)
     return RoundResult(
         state=state,
@@ -347,7 +351,8 @@ def _run(store, initial, step, metrics, stop, max_rounds, prepare, fail_at_limit
         rounds=k,
         resumed_from=resumed_from,
         folder=store.root,
-        extra={} if base is None else {"base": prepared["base"], "base_round": on},
+        extra=({} if base is None else {"base": prepared["base"], "base_round": on})
+        | ({"prepared": prepared} if keep_prepared else {}),
     )
 
 
